@@ -39,7 +39,7 @@ def _airport() -> Column:
 
 
 def _date(text: Column) -> Column:
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _count(text: Column) -> Column:

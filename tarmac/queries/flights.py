@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.flags import flag_is_set
-from tarmac.operators import stats
+from tarmac.operators import estimates, history, profiling, reports, stats
+from tarmac.queries import reference_sql as sql
 from tarmac.schemas import STAT_INPUT_COLUMNS
 from tarmac.sources.tables import read_table
 
@@ -75,3 +76,235 @@ def national_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airport_overall_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.airport_overall_stats(raw_flights(spark, tables_dir))
+
+
+def transform_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post-transform audit: input rows and set flags counted straight from
+    the raw rows, next to the sums of the airport-day statistics.
+
+    Both sides are unioned into one stream of partial counts and summed by a
+    single global aggregate, so the check needs no join.
+    """
+    flights = raw_flights(spark, tables_dir)
+    zero = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    as_count = lambda c: flag_is_set(c).cast("bigint")
+    names = ["flights", "delays", "cancellations", "diversions"]
+    inputs = flights.select(
+        *[e.alias(f"input_{n}") for n, e in zip(names, [one, as_count("DepDel15"), as_count("Cancelled"), as_count("Diverted")])],
+        *[zero.alias(f"stats_{n}") for n in names],
+        zero.alias("groups"),
+    )
+    daily = stats.airport_daily_stats(flights)
+    sums = daily.select(
+        *[zero.alias(f"input_{n}") for n in names],
+        *[F.col(c).alias(f"stats_{n}") for n, c in zip(names, ["total_flights", "total_delays", "total_cancellations", "total_diversions"])],
+        one.alias("groups"),
+    )
+    total = inputs.unionByName(sums).agg(*[F.sum(c).alias(c) for c in inputs.columns])
+    ok = (
+        (F.col("input_flights") == F.col("stats_flights"))
+        & (F.col("input_delays") == F.col("stats_delays"))
+        & (F.col("input_cancellations") == F.col("stats_cancellations"))
+        & (F.col("input_diversions") == F.col("stats_diversions"))
+    )
+    return total.select(
+        F.col("input_flights").alias("input_rows"),
+        "stats_flights",
+        "input_delays",
+        "stats_delays",
+        "input_cancellations",
+        "stats_cancellations",
+        "input_diversions",
+        "stats_diversions",
+        F.col("groups").alias("airport_days"),
+        F.when(ok, F.lit("ok")).otherwise(F.lit("mismatch")).alias("status"),
+    )
+
+
+def latest_airport_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_airport_days(airport_daily_stats(spark, tables_dir), k=20)
+
+
+def top_delay_airport_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_delay_airport_days(airport_daily_stats(spark, tables_dir), k=20, min_flights=50)
+
+
+def airport_rolling_7day_delay_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rolling_delay_rate(raw_flights(spark, tables_dir), days=7)
+
+
+# Cutoff of the as-of and restatement queries (UTC).
+AS_OF_CUTOFF_UTC = "2020-07-01 00:00:00"
+
+
+def airport_daily_stats_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.airport_daily_stats_as_of(raw_flights(spark, tables_dir), AS_OF_CUTOFF_UTC)
+
+
+def restated_airport_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.restated_airport_days(raw_flights(spark, tables_dir), AS_OF_CUTOFF_UTC)
+
+
+def late_arriving_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.late_arriving_flights(raw_flights(spark, tables_dir), lag_days=45)
+
+
+def flag_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.flag_encoding_profile(raw_flights(spark, tables_dir))
+
+
+def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.duplicate_raw_rows(raw_flights(spark, tables_dir))
+
+
+def origin_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.origin_code_variants(raw_flights(spark, tables_dir))
+
+
+def flight_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.flight_file_audit(raw_flights(spark, tables_dir))
+
+
+def approx_airport_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_airport_day_count(raw_flights(spark, tables_dir))
+
+
+def approx_delay_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_delay_rate_quantiles(raw_flights(spark, tables_dir))
+
+
+def sampled_national_delay_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.sampled_national_delay_rate(raw_flights(spark, tables_dir), fraction=0.01)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# queries above return.
+AIRPORT_DAILY_STATS_SQL = sql.AIRPORT_DAILY_SQL
+
+FLIGHT_INDICATORS_SQL = (
+    "SELECT FlightDate, Origin, Carrier, FlightNumber, src_file, "
+    f"{sql.flag_set_sql('DepDel15')} AS delayed, {sql.flag_set_sql('Cancelled')} AS cancelled, "
+    f"{sql.flag_set_sql('Diverted')} AS diverted FROM raw_flights"
+)
+
+AIRPORT_DAY_COUNT_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS airport_days, CAST(sum(n) AS BIGINT) AS flights "
+    "FROM (SELECT Origin, FlightDate, count(*) AS n FROM raw_flights GROUP BY ALL)"
+)
+
+AIRPORT_MONTHLY_STATS_SQL = sql.stats_sql(
+    [("Origin", "airport"), ("CAST(year(FlightDate) AS INTEGER)", "year"), ("CAST(month(FlightDate) AS INTEGER)", "month")]
+)
+AIRPORT_YEARLY_STATS_SQL = sql.stats_sql([("Origin", "airport"), ("CAST(year(FlightDate) AS INTEGER)", "year")])
+AIRPORT_WEEKDAY_STATS_SQL = sql.stats_sql([("Origin", "airport"), ("CAST(isodow(FlightDate) AS INTEGER)", "weekday")])
+CARRIER_DAILY_STATS_SQL = sql.stats_sql([("Carrier", "carrier"), ("FlightDate", "date")])
+ROUTE_STATS_SQL = sql.stats_sql([("Origin", "origin"), ("Dest", "dest")])
+ARRIVAL_AIRPORT_DAILY_STATS_SQL = sql.stats_sql([("Dest", "airport"), ("FlightDate", "date")], measures=sql.ARRIVAL)
+
+NATIONAL_DAILY_STATS_SQL = (
+    "SELECT date, CAST(count(airport) AS BIGINT) AS airports, CAST(sum(total_flights) AS BIGINT) AS total_flights, "
+    "CAST(sum(total_delays) AS BIGINT) AS total_delays, CAST(sum(total_cancellations) AS BIGINT) AS total_cancellations, "
+    "CAST(sum(total_diversions) AS BIGINT) AS total_diversions, "
+    "round(sum(total_delays) / sum(total_flights) * 100, 2) AS delay_percentage, "
+    "round(sum(total_cancellations) / sum(total_flights) * 100, 2) AS cancellation_percentage, "
+    "round(sum(total_diversions) / sum(total_flights) * 100, 2) AS diversion_percentage "
+    f"FROM ({sql.AIRPORT_DAILY_SQL}) AS d GROUP BY date"
+)
+
+AIRPORT_OVERALL_STATS_SQL = (
+    "SELECT airport, CAST(count(date) AS BIGINT) AS days, CAST(sum(total_flights) AS BIGINT) AS total_flights, "
+    "CAST(sum(total_delays) AS BIGINT) AS total_delays, CAST(sum(total_cancellations) AS BIGINT) AS total_cancellations, "
+    "CAST(sum(total_diversions) AS BIGINT) AS total_diversions, "
+    "round(sum(total_delays) / sum(total_flights) * 100, 2) AS delay_percentage, "
+    "round(sum(total_cancellations) / sum(total_flights) * 100, 2) AS cancellation_percentage, "
+    "round(sum(total_diversions) / sum(total_flights) * 100, 2) AS diversion_percentage "
+    f"FROM ({sql.AIRPORT_DAILY_SQL}) AS d GROUP BY airport"
+)
+
+TRANSFORM_TOTALS_RECONCILIATION_SQL = (
+    "SELECT i.input_rows, s.stats_flights, i.input_delays, s.stats_delays, i.input_cancellations, "
+    "s.stats_cancellations, i.input_diversions, s.stats_diversions, s.airport_days, "
+    "CASE WHEN i.input_rows = s.stats_flights AND i.input_delays = s.stats_delays "
+    "AND i.input_cancellations = s.stats_cancellations AND i.input_diversions = s.stats_diversions "
+    "THEN 'ok' ELSE 'mismatch' END AS status FROM "
+    "(SELECT CAST(count(*) AS BIGINT) AS input_rows, "
+    f"CAST(count(*) FILTER (WHERE {sql.flag_set_sql('DepDel15')}) AS BIGINT) AS input_delays, "
+    f"CAST(count(*) FILTER (WHERE {sql.flag_set_sql('Cancelled')}) AS BIGINT) AS input_cancellations, "
+    f"CAST(count(*) FILTER (WHERE {sql.flag_set_sql('Diverted')}) AS BIGINT) AS input_diversions FROM raw_flights) AS i, "
+    "(SELECT CAST(sum(total_flights) AS BIGINT) AS stats_flights, CAST(sum(total_delays) AS BIGINT) AS stats_delays, "
+    "CAST(sum(total_cancellations) AS BIGINT) AS stats_cancellations, CAST(sum(total_diversions) AS BIGINT) AS stats_diversions, "
+    f"CAST(count(*) AS BIGINT) AS airport_days FROM ({sql.AIRPORT_DAILY_SQL}) AS d) AS s"
+)
+
+LATEST_AIRPORT_DAYS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY date DESC NULLS LAST, airport ASC NULLS FIRST) AS INTEGER) AS rank, * "
+    f"FROM ({sql.AIRPORT_DAILY_SQL}) AS d ORDER BY date DESC NULLS LAST, airport ASC NULLS FIRST LIMIT 20"
+)
+
+TOP_DELAY_AIRPORT_DAYS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY delay_percentage DESC NULLS LAST, total_flights DESC, "
+    "date DESC NULLS LAST, airport ASC NULLS FIRST) AS INTEGER) AS rank, airport, date, total_flights, total_delays, "
+    f"delay_percentage FROM ({sql.AIRPORT_DAILY_SQL}) AS d WHERE total_flights >= 50 "
+    "ORDER BY rank LIMIT 20"
+)
+
+AIRPORT_ROLLING_7DAY_DELAY_RATE_SQL = (
+    "SELECT a.airport, a.date, CAST(sum(b.flights) AS BIGINT) AS flights_7d, CAST(sum(b.delays) AS BIGINT) AS delays_7d, "
+    "round(sum(b.delays) / sum(b.flights) * 100, 2) AS delay_percentage_7d FROM "
+    "(SELECT Origin AS airport, FlightDate AS date FROM raw_flights WHERE FlightDate IS NOT NULL GROUP BY ALL) AS a "
+    "JOIN (SELECT Origin AS airport, FlightDate AS date, count(*) AS flights, "
+    f"count(*) FILTER (WHERE {sql.flag_set_sql('DepDel15')}) AS delays FROM raw_flights "
+    "WHERE FlightDate IS NOT NULL GROUP BY ALL) AS b "
+    "ON a.airport IS NOT DISTINCT FROM b.airport AND b.date BETWEEN a.date - INTERVAL 6 DAY AND a.date "
+    "GROUP BY a.airport, a.date"
+)
+
+AIRPORT_DAILY_STATS_AS_OF_SQL = sql.stats_sql(
+    [("Origin", "airport"), ("FlightDate", "date")], where="loaded_at <= TIMESTAMPTZ '2020-07-01 00:00:00+00'"
+)
+
+RESTATED_AIRPORT_DAYS_SQL = (
+    "SELECT * FROM (SELECT Origin AS airport, FlightDate AS date, "
+    "CAST(count(*) FILTER (WHERE e) AS BIGINT) AS flights_before, CAST(count(*) AS BIGINT) AS flights_after, "
+    f"CAST(count(*) FILTER (WHERE e AND {sql.flag_set_sql('DepDel15')}) AS BIGINT) AS delays_before, "
+    f"CAST(count(*) FILTER (WHERE {sql.flag_set_sql('DepDel15')}) AS BIGINT) AS delays_after, "
+    f"CAST(count(*) FILTER (WHERE e AND {sql.flag_set_sql('Cancelled')}) AS BIGINT) AS cancellations_before, "
+    f"CAST(count(*) FILTER (WHERE {sql.flag_set_sql('Cancelled')}) AS BIGINT) AS cancellations_after, "
+    f"CAST(count(*) FILTER (WHERE e AND {sql.flag_set_sql('Diverted')}) AS BIGINT) AS diversions_before, "
+    f"CAST(count(*) FILTER (WHERE {sql.flag_set_sql('Diverted')}) AS BIGINT) AS diversions_after "
+    "FROM (SELECT *, coalesce(loaded_at <= TIMESTAMPTZ '2020-07-01 00:00:00+00', false) AS e FROM raw_flights) AS r "
+    "GROUP BY 1, 2) AS g WHERE flights_before <> flights_after OR delays_before <> delays_after "
+    "OR cancellations_before <> cancellations_after OR diversions_before <> diversions_after"
+)
+
+LATE_ARRIVING_FLIGHTS_SQL = (
+    "SELECT Origin AS airport, CAST(year(FlightDate) AS INTEGER) AS year, CAST(month(FlightDate) AS INTEGER) AS month, "
+    "CAST(count(*) AS BIGINT) AS flights, CAST(count(*) FILTER (WHERE lag > 45) AS BIGINT) AS late_flights, "
+    "CAST(max(lag) AS INTEGER) AS max_lag_days FROM (SELECT *, "
+    "date_diff('day', FlightDate, CAST(timezone('UTC', loaded_at) AS DATE)) AS lag FROM raw_flights "
+    "WHERE FlightDate IS NOT NULL) AS r GROUP BY 1, 2, 3"
+)
+
+FLAG_ENCODING_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS flag_column, {c} AS raw_value, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(DISTINCT src_file) AS BIGINT) AS files, {sql.flag_set_sql(c)} AS is_set FROM raw_flights GROUP BY {c}"
+    for c in ["DepDel15", "ArrDel15", "Cancelled", "Diverted"]
+)
+
+DUPLICATE_RAW_ROWS_SQL = "SELECT *, CAST(count(*) AS BIGINT) AS copies FROM raw_flights GROUP BY ALL HAVING count(*) > 1"
+
+ORIGIN_CODE_VARIANTS_SQL = (
+    "SELECT normalized, origin, rows FROM (SELECT upper(regexp_replace(Origin, '^\\s+|\\s+$', '', 'g')) AS normalized, "
+    "Origin AS origin, CAST(count(*) AS BIGINT) AS rows, "
+    "count(*) OVER (PARTITION BY upper(regexp_replace(Origin, '^\\s+|\\s+$', '', 'g'))) AS spellings "
+    "FROM raw_flights WHERE Origin IS NOT NULL GROUP BY Origin) AS o WHERE spellings > 1"
+)
+
+FLIGHT_FILE_AUDIT_SQL = (
+    "SELECT src_file, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM raw_flights AS d WHERE d.src_file = r.src_file)) AS BIGINT) AS distinct_rows, "
+    "min(FlightDate) AS min_flight_date, max(FlightDate) AS max_flight_date, "
+    "CAST(count(*) FILTER (WHERE FlightDate IS NULL) AS BIGINT) AS missing_dates, "
+    "min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at FROM raw_flights AS r GROUP BY src_file"
+)

@@ -42,7 +42,7 @@ def _typed(name: str, text) -> F.Column:
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.DateType):
-        return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        return F.try_to_date(text, "yyyy-MM-dd")
     if isinstance(dtype, T.TimestampType):
         return F.trim(text).try_cast("timestamp")
     return F.trim(text).try_cast(dtype)
