@@ -246,19 +246,27 @@ def upsert_by_key(
     report.source_rows = loadable.count()
     report.quarantine_reasons = _quarantine(spark, quarantined, quarantine_dir, load_id)
     report.quarantined_rows = quarantined.count()
-    batch = _with_load_id(loadable, load_id)
+    details = merge_rows_by_key(spark, target, _with_load_id(loadable, load_id))
+    report.details.update(details)
+    report.expected_rows = details["rows_untouched"] + report.source_rows
+    report.rows_after = target.count(spark)
+    report.status = "match" if report.rows_after == report.expected_rows else "mismatch"
+    return report
+
+
+def merge_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFrame) -> dict[str, int]:
+    """Replace every table row whose key (exact airport text, date) occurs in
+    ``rows`` by the row given for it and keep all other rows, in one snapshot
+    switch; creates the table when absent.  ``rows`` must hold each key once
+    and carry the load id column.  Applying the same rows again changes
+    nothing."""
+    keys = rows.select(*KEY_COLUMNS)
+    if not target.exists(spark):
+        publish_snapshot(spark, target, rows)
+        return {"keys_inserted": rows.count(), "keys_updated": 0, "rows_untouched": 0}
     current = target.read_all(spark)
-    keys = batch.select(*KEY_COLUMNS)
     matched_keys = current.select(*KEY_COLUMNS).distinct().join(keys, on=KEY_COLUMNS, how="left_semi").count()
     kept = current.join(keys, on=KEY_COLUMNS, how="left_anti")
     kept_rows = kept.count()
-    report.details.update(
-        keys_inserted=report.source_rows - matched_keys,
-        keys_updated=matched_keys,
-        rows_untouched=kept_rows,
-    )
-    publish_snapshot(spark, target, kept.unionByName(batch))
-    report.expected_rows = kept_rows + report.source_rows
-    report.rows_after = target.count(spark)
-    report.status = "match" if report.rows_after == report.expected_rows else "mismatch"
-    return report
+    publish_snapshot(spark, target, kept.unionByName(rows))
+    return {"keys_inserted": rows.count() - matched_keys, "keys_updated": matched_keys, "rows_untouched": kept_rows}
