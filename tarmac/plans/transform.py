@@ -30,10 +30,14 @@ class TransformReport:
     output_folder: str
 
 
-def stage_statistics(stats: DataFrame, location: str) -> str:
+def stage_statistics(stats: DataFrame, location: str, keep_surrounding_spaces: bool = True) -> str:
     """Write statistics as a staged CSV run, newest date first (missing
-    last), then airport (missing first)."""
-    return write_staged_csv(order_recent_first(stats), location)
+    last), then airport (missing first).  Airport text is staged exactly by
+    default, so a code such as 'ABC ' stays distinct from 'ABC' and is
+    caught by the key checks of the load instead of silently merging keys;
+    ``keep_surrounding_spaces=False`` gives the plain CSV writer behaviour,
+    which trims them."""
+    return write_staged_csv(order_recent_first(stats), location, keep_surrounding_spaces)
 
 
 def run_transform(spark: SparkSession, input_location: str | list[str], staging_location: str) -> TransformReport:

@@ -75,3 +75,21 @@ LOADABLE_BATCH_SQL = (
     + ", ".join(f"TRY_CAST(round({c}, 2) AS DECIMAL(5,2)) AS {c}" for c in ["delay_percentage", "cancellation_percentage", "diversion_percentage"])
     + f" FROM ({STAGED_TYPED_SQL}) AS t WHERE airport IS NOT NULL AND date IS NOT NULL AND length(airport) <= 3"
 )
+
+
+# Airport-day statistics staged with exact text and reloaded: 32-bit counts.
+STAGED_STATS_SQL = (
+    "SELECT airport, date, CAST(total_flights AS INTEGER) AS total_flights, CAST(total_delays AS INTEGER) AS total_delays, "
+    "CAST(total_cancellations AS INTEGER) AS total_cancellations, CAST(total_diversions AS INTEGER) AS total_diversions, "
+    f"delay_percentage, cancellation_percentage, diversion_percentage FROM ({AIRPORT_DAILY_SQL}) AS s"
+)
+
+# Loadable statistics groups in warehouse types.
+LOADABLE_STATS_SQL = (
+    "SELECT airport, date, CAST(total_flights AS INTEGER) AS total_flights, CAST(total_delays AS INTEGER) AS total_delays, "
+    "CAST(total_cancellations AS INTEGER) AS total_cancellations, CAST(total_diversions AS INTEGER) AS total_diversions, "
+    + ", ".join(f"TRY_CAST(round({c}, 2) AS DECIMAL(5,2)) AS {c}" for c in ["delay_percentage", "cancellation_percentage", "diversion_percentage"])
+    + f" FROM ({AIRPORT_DAILY_SQL}) AS s WHERE airport IS NOT NULL AND date IS NOT NULL AND length(airport) <= 3"
+)
+
+WAREHOUSE_ROWS_SQL = "SELECT * FROM warehouse_stats"

@@ -31,6 +31,10 @@ LANDING_FILE_COLUMNS = FLIGHT_FILE_COLUMNS + ["loaded_at"]
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Partition folder prefix of the one-folder-per-file layout.
 FILE_FOLDER_PREFIX = "src_file="
+# Text no field holds, given to the CSV reader as its NULL marker: an empty
+# unquoted field then reads as NULL (a missing value) while a quoted empty
+# field ("") stays empty text, so the two remain distinguishable.
+NO_NULL_TEXT = "\u0000"
 
 
 def _text_schema(columns: list[str]) -> T.StructType:
@@ -73,6 +77,7 @@ def read_flight_files(
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("nullValue", NO_NULL_TEXT)
         .option("multiLine", False)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", False)

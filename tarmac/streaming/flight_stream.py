@@ -12,7 +12,7 @@ from tarmac.functions.rates import percentage
 from tarmac.operators.quality import conform_to_warehouse, is_loadable
 from tarmac.operators.stats import airport_daily_stats
 from tarmac.plans.warehouse import LOAD_ID_COLUMN, WarehouseTarget, merge_rows_by_key
-from tarmac.sources.flight_files import LANDING_FILE_COLUMNS, conform_flight_columns
+from tarmac.sources.flight_files import LANDING_FILE_COLUMNS, NO_NULL_TEXT, conform_flight_columns
 from tarmac.streaming.sinks import KeyedTable
 
 
@@ -23,7 +23,12 @@ def read_flight_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in LANDING_FILE_COLUMNS] + [T.StructField("src_file", T.StringType())]
     )
-    reader = spark.readStream.schema(schema).option("header", True).option("latestFirst", False)
+    reader = (
+        spark.readStream.schema(schema)
+        .option("header", True)
+        .option("nullValue", NO_NULL_TEXT)
+        .option("latestFirst", False)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return conform_flight_columns(reader.csv(landing_dir))
