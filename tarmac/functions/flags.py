@@ -19,27 +19,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _text(c: Column | str) -> Column:
+# The encodings the delivered files use almost always, in the exact text
+# written.  They are decided by a plain comparison; only other text takes
+# the general rule, whose numeric parse is far costlier on words such as
+# 'False'.  Both paths give the same answer for these values.
+COMMON_SET_TEXTS = ("1.0", "1.00", "True", "true", "1", "TRUE")
+COMMON_UNSET_TEXTS = ("0.0", "0.00", "False", "false", "0", "FALSE", "")
+
+
+def _raw(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(col.cast("string"))
+    return col.cast("string")
+
+
+def _general_is_set(raw: Column) -> Column:
+    text = F.trim(raw)
+    return F.coalesce((F.lower(text) == F.lit("true")) | (text.try_cast("double") == F.lit(1.0)), F.lit(False))
 
 
 def flag_is_set(c: Column | str) -> Column:
     """True when the flag text is 'true' (any case, surrounding spaces) or a
     number equal to 1; never NULL."""
-    text = _text(c)
-    return F.coalesce((F.lower(text) == F.lit("true")) | (text.try_cast("double") == F.lit(1.0)), F.lit(False))
+    raw = _raw(c)
+    return (
+        F.when(raw.isin(*COMMON_SET_TEXTS), F.lit(True))
+        .when(raw.isNull() | raw.isin(*COMMON_UNSET_TEXTS), F.lit(False))
+        .otherwise(_general_is_set(raw))
+    )
 
 
 def flag_is_recognised(c: Column | str) -> Column:
     """True when the flag text is a known encoding: 'true', 'false', a number
     equal to 0 or 1, empty text or a missing value."""
-    text = _text(c)
-    number = text.try_cast("double")
-    return F.coalesce(
-        text.isNull()
-        | (text == F.lit(""))
-        | F.lower(text).isin("true", "false")
-        | number.isin(0.0, 1.0),
+    raw = _raw(c)
+    text = F.trim(raw)
+    general = F.coalesce(
+        (text == F.lit("")) | F.lower(text).isin("true", "false") | text.try_cast("double").isin(0.0, 1.0),
         F.lit(False),
     )
+    return F.when(raw.isNull() | raw.isin(*COMMON_SET_TEXTS, *COMMON_UNSET_TEXTS), F.lit(True)).otherwise(general)
