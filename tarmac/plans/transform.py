@@ -40,10 +40,14 @@ def stage_statistics(stats: DataFrame, location: str, keep_surrounding_spaces: b
     return write_staged_csv(order_recent_first(stats), location, keep_surrounding_spaces)
 
 
-def run_transform(spark: SparkSession, input_location: str | list[str], staging_location: str) -> TransformReport:
+def run_transform(
+    spark: SparkSession, input_location: str | list[str], staging_location: str, columns: list[str] | None = None
+) -> TransformReport:
     """Read every delivered flight file, compute airport-day statistics and
-    stage them, replacing the previous output only once complete."""
-    flights = read_flight_files(spark, input_location)
+    stage them, replacing the previous output only once complete.
+    ``columns`` is the files' expected header (the landing columns by
+    default); files with another header fail the read."""
+    flights = read_flight_files(spark, input_location, columns=columns)
     folder = stage_statistics(airport_daily_stats(flights), staging_location)
     staged = read_staged_csv(spark, folder)
     totals = staged.agg(F.count(F.lit(1)).alias("days"), F.sum("total_flights").alias("rows")).first()
