@@ -5,9 +5,11 @@ A landing folder holds flight CSV files with a header row, either directly
 (``landing/src_file=<name>/part-*.csv``).  The reader binds columns **by
 name**: it gives Spark the expected header and sets ``enforceSchema=false``,
 so a file whose header differs (reordered or renamed columns) fails the read
-instead of being silently misread by position.  All fields are read as text
-and converted by name afterwards, which needs no inference pass over the data
-and keeps the flag columns as the text they were delivered as.
+instead of being silently misread by position.  A malformed line inside a
+file does not stop the job: its fields read as NULL (permissive mode).  All
+fields are read as text and converted by name afterwards, which needs no
+inference pass over the data and keeps the flag columns as the text they
+were delivered as.
 
 Each row carries ``src_file`` (the delivered file name) and ``loaded_at``
 (its arrival time).  When the files do not hold them as columns they come
@@ -76,7 +78,7 @@ def read_flight_files(
         spark.read.schema(_text_schema(cols))
         .option("header", True)
         .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
         .option("nullValue", NO_NULL_TEXT)
         .option("multiLine", False)
         .option("pathGlobFilter", "*.csv")
