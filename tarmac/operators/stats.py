@@ -96,6 +96,22 @@ def airport_weekday_stats(flights: DataFrame) -> DataFrame:
     return flag_counts_and_rates(flights, {"airport": F.col("Origin"), "weekday": iso_weekday})
 
 
+def airport_hourly_delay_profile(flights: DataFrame) -> DataFrame:
+    """Per origin airport and scheduled departure hour (0-23, from CRSDepTime
+    hhmm; NULL when missing): flights and shares delayed, cancelled and
+    diverted.  Shows how delays build up over the day."""
+    hour = F.floor(F.col("CRSDepTime") / F.lit(100)).cast("int")
+    return flag_counts_and_rates(flights, {"airport": F.col("Origin"), "dep_hour": hour})
+
+
+def carrier_monthly_stats(flights: DataFrame) -> DataFrame:
+    """Per operating carrier, year and month of the flight day."""
+    return flag_counts_and_rates(
+        flights,
+        {"carrier": F.col("Carrier"), "year": F.year("FlightDate"), "month": F.month("FlightDate")},
+    )
+
+
 def carrier_daily_stats(flights: DataFrame) -> DataFrame:
     return flag_counts_and_rates(flights, {"carrier": F.col("Carrier"), "date": F.col("FlightDate")})
 

@@ -62,6 +62,14 @@ def carrier_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.carrier_daily_stats(raw_flights(spark, tables_dir))
 
 
+def airport_hourly_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.airport_hourly_delay_profile(raw_flights(spark, tables_dir))
+
+
+def carrier_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.carrier_monthly_stats(raw_flights(spark, tables_dir))
+
+
 def route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.route_stats(raw_flights(spark, tables_dir))
 
@@ -200,6 +208,12 @@ AIRPORT_YEARLY_STATS_SQL = sql.stats_sql([("Origin", "airport"), ("CAST(year(Fli
 AIRPORT_WEEKDAY_STATS_SQL = sql.stats_sql([("Origin", "airport"), ("CAST(isodow(FlightDate) AS INTEGER)", "weekday")])
 CARRIER_DAILY_STATS_SQL = sql.stats_sql([("Carrier", "carrier"), ("FlightDate", "date")])
 ROUTE_STATS_SQL = sql.stats_sql([("Origin", "origin"), ("Dest", "dest")])
+AIRPORT_HOURLY_DELAY_PROFILE_SQL = sql.stats_sql(
+    [("Origin", "airport"), ("CAST(floor(CRSDepTime / 100) AS INTEGER)", "dep_hour")]
+)
+CARRIER_MONTHLY_STATS_SQL = sql.stats_sql(
+    [("Carrier", "carrier"), ("CAST(year(FlightDate) AS INTEGER)", "year"), ("CAST(month(FlightDate) AS INTEGER)", "month")]
+)
 ARRIVAL_AIRPORT_DAILY_STATS_SQL = sql.stats_sql([("Dest", "airport"), ("FlightDate", "date")], measures=sql.ARRIVAL)
 
 NATIONAL_DAILY_STATS_SQL = (

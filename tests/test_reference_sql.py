@@ -15,6 +15,8 @@ CASES = [
     (flights.airport_weekday_stats, flights.AIRPORT_WEEKDAY_STATS_SQL),
     (flights.carrier_daily_stats, flights.CARRIER_DAILY_STATS_SQL),
     (flights.route_stats, flights.ROUTE_STATS_SQL),
+    (flights.airport_hourly_delay_profile, flights.AIRPORT_HOURLY_DELAY_PROFILE_SQL),
+    (flights.carrier_monthly_stats, flights.CARRIER_MONTHLY_STATS_SQL),
     (flights.arrival_airport_daily_stats, flights.ARRIVAL_AIRPORT_DAILY_STATS_SQL),
     (flights.national_daily_stats, flights.NATIONAL_DAILY_STATS_SQL),
     (flights.airport_overall_stats, flights.AIRPORT_OVERALL_STATS_SQL),
