@@ -16,16 +16,19 @@ from pyspark.sql import SparkSession
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` or the
-    folder set with ``setCheckpointDir``).  Raises if none is configured."""
+    folder set with ``setCheckpointDir``).
+
+    When the session has none, one is set under the session's warehouse
+    folder (``spark.sql.warehouse.dir``), the location the cluster already
+    uses for table data, so the work stays on shared storage."""
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         found = sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder all executors can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_tarmac_work")
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
