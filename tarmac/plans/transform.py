@@ -65,9 +65,11 @@ STATS_TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in
 def export_single_csv(stats: DataFrame, folder: str, file_name: str = "airport_daily_stats.csv") -> str:
     """Export statistics as exactly one ordered CSV file with a header.
 
-    The statistics are computed in parallel; only the final, small result
-    is brought into one partition, sorted there and written by one task.
-    Airport text is kept as is (no trimming).  Returns the file path.
+    The statistics are computed in parallel; only the final result, bounded
+    by airports x days (about a million rows for decades of data), is
+    brought into one partition, sorted there and written by one task, as a
+    single ordered file requires.  Airport text is kept as is (no trimming).
+    Returns the file path.
     """
     order = [F.col("date").desc_nulls_last(), F.col("airport").asc_nulls_first()]
     part_folder = f"{folder.rstrip('/')}/_parts"
@@ -80,11 +82,12 @@ def export_single_csv(stats: DataFrame, folder: str, file_name: str = "airport_d
         .option("ignoreTrailingWhiteSpace", False)
         .csv(part_folder)
     )
-    parts = [n for n in list_names(spark_of(stats), part_folder) if n.startswith("part-")]
+    spark = stats.sparkSession
+    parts = [n for n in list_names(spark, part_folder) if n.startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one exported part file, found {len(parts)}")
     target = f"{folder.rstrip('/')}/{file_name}"
-    if not rename_path(spark_of(stats), f"{part_folder}/{parts[0]}", target):
+    if not rename_path(spark, f"{part_folder}/{parts[0]}", target):
         raise RuntimeError(f"could not publish {target}")
     return target
 
@@ -104,6 +107,3 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
         *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in STATS_SCHEMA.fields[2:]],
     )
 
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
