@@ -41,6 +41,12 @@ def duplicate_raw_rows(flights: DataFrame) -> DataFrame:
     a hash - a small share of the input - are grouped by all their columns,
     which separates any hash collisions.  Grouping all rows by all columns
     would shuffle the whole table.
+
+    When repeated rows are few, their hashes are small enough for Spark to
+    broadcast into the semi join (adaptive execution checks the measured
+    size against the broadcast threshold) and the raw rows never move; when
+    they are many, Spark falls back to a shuffled semi join, which costs
+    about what grouping all rows would.
     """
     columns = flights.columns
     row_hash = F.xxhash64(*columns)
