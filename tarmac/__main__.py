@@ -49,6 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     inc.add_argument("--state", required=True)
     args = parser.parse_args(argv)
 
+    from pyspark.sql import SparkSession
+
+    owns_session = SparkSession.getActiveSession() is None
     spark = build_session(f"tarmac-{args.job}")
     try:
         if args.job == "transform":
@@ -91,7 +94,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"{args.job} failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if owns_session:
+            spark.stop()
 
 
 if __name__ == "__main__":
