@@ -1,10 +1,13 @@
 """Command-line entry for the batch jobs.
 
-    spark-submit -m tarmac transform --input s3://.../landing --staging s3://.../staged
-    spark-submit -m tarmac load --staging s3://.../staged --table db.airport_daily_stats \\
-        --root s3://.../warehouse/airport_daily_stats --mode append
-    spark-submit -m tarmac refresh --input ... --staging ... --table ... --root ...
-    spark-submit -m tarmac incremental --input ... --state ...
+    python -m tarmac transform --input <landing folder> --staging <staging folder>
+    python -m tarmac load --staging <staging folder> --table db.airport_daily_stats \\
+        --root <snapshot folder> --mode append
+    python -m tarmac refresh --input ... --staging ... --table ... --root ...
+    python -m tarmac incremental --input ... --state ...
+
+On a cluster, ship the package (``zip -r tarmac.zip tarmac``) and run
+``spark-submit --py-files tarmac.zip tarmac/__main__.py <job> ...``.
 
 Each job prints a JSON report and exits with a non-zero status on failure;
 a failed transform leaves the previous staged output in place and a failed

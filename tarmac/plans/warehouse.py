@@ -1,9 +1,13 @@
 """Loading airport-day statistics into the warehouse table.
 
-The warehouse table is a table in the Spark catalog (a Hive metastore on a
-cluster) stored as Parquet.  Every change - append, overwrite, replacing
-dates, merging by key - is published as a complete new *snapshot* folder
-that is switched in with one ``ALTER TABLE ... SET LOCATION``: a metadata
+The warehouse table is either a table in the Spark catalog (a Hive
+metastore on a cluster) stored as Parquet (:class:`WarehouseTarget`), or a
+table reached through a Spark data source such as a warehouse connector or
+JDBC (:class:`ConnectorTarget`, using the source's own save modes).
+
+For catalog tables every change - append, overwrite, replacing dates,
+merging by key - is published as a complete new *snapshot* folder that is
+switched in with one ``ALTER TABLE ... SET LOCATION``: a metadata
 operation that readers see either before or after, never half-way.  A load
 that stops mid-way therefore leaves the table as it was, and a failed load
 never touches it.  Readers that resolved the table before the switch keep
@@ -73,6 +77,72 @@ class WarehouseTarget:
     def count(self, spark: SparkSession) -> int:
         return self.read_all(spark).count() if self.exists(spark) else 0
 
+    @property
+    def name(self) -> str:
+        return self.table
+
+    def has_load(self, spark: SparkSession, load_id: str) -> bool:
+        """Whether rows of this batch are in the current snapshot."""
+        rows = self.read_all(spark).where(F.col(LOAD_ID_COLUMN) == F.lit(load_id))
+        return bool(rows.limit(1).count())
+
+    def append_rows(self, spark: SparkSession, rows: DataFrame) -> None:
+        contents = self.read_all(spark).unionByName(rows) if self.exists(spark) else rows
+        publish_snapshot(spark, self, contents)
+
+    def replace_rows(self, spark: SparkSession, rows: DataFrame) -> None:
+        publish_snapshot(spark, self, rows)
+
+
+@dataclass(frozen=True)
+class ConnectorTarget:
+    """A warehouse table reached through a Spark data source: a warehouse
+    connector or JDBC (``format`` plus ``options`` such as ``dbtable``), or a
+    Parquet path.  Writes use the source's own save modes, so atomicity and
+    constraints are the target system's; the table holds the nine warehouse
+    columns only, so an append cannot be recognised as a retry."""
+
+    format: str
+    options: dict
+    label: str = "warehouse table"
+
+    @property
+    def name(self) -> str:
+        return self.options.get("dbtable") or self.options.get("path") or self.label
+
+    def _reader(self, spark: SparkSession):
+        return spark.read.format(self.format).options(**self.options)
+
+    def exists(self, spark: SparkSession) -> bool:
+        try:
+            self._reader(spark).load().schema
+            return True
+        except Exception as missing:
+            if "PATH_NOT_FOUND" in str(missing) or "TABLE_OR_VIEW_NOT_FOUND" in str(missing) or "does not exist" in str(missing).lower():
+                return False
+            raise
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._reader(spark).load().select(*WAREHOUSE_COLUMNS)
+
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark)
+
+    def count(self, spark: SparkSession) -> int:
+        return self.read(spark).count() if self.exists(spark) else 0
+
+    def has_load(self, spark: SparkSession, load_id: str) -> bool:
+        return False
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows.select(*WAREHOUSE_COLUMNS).write.format(self.format).options(**self.options).mode(mode).save()
+
+    def append_rows(self, spark: SparkSession, rows: DataFrame) -> None:
+        self._write(rows, "append")
+
+    def replace_rows(self, spark: SparkSession, rows: DataFrame) -> None:
+        self._write(rows, "overwrite")
+
 
 def _snapshot_dir(target: WarehouseTarget) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -131,14 +201,10 @@ def _quarantine(spark: SparkSession, quarantined: DataFrame, quarantine_dir: str
     return {r["reason"]: int(r["count"]) for r in counts}
 
 
-def _batch_loaded(spark: SparkSession, target: WarehouseTarget, load_id: str) -> bool:
-    return bool(target.read_all(spark).where(F.col(LOAD_ID_COLUMN) == F.lit(load_id)).limit(1).count())
-
-
 def load_batch(
     spark: SparkSession,
     typed_batch: DataFrame,
-    target: WarehouseTarget,
+    target: WarehouseTarget | ConnectorTarget,
     mode: str = "append",
     load_id: str | None = None,
     quarantine_dir: str | None = None,
@@ -170,26 +236,25 @@ def load_batch(
     batch = _with_load_id(loadable, load_id)
 
     if mode == "append":
-        already = exists and _batch_loaded(spark, target, load_id)
+        already = exists and target.has_load(spark, load_id)
         report.details["already_loaded"] = int(already)
         report.expected_rows = report.rows_before + (0 if already else report.source_rows)
         if not already:
-            contents = target.read_all(spark).unionByName(batch) if exists else batch
-            publish_snapshot(spark, target, contents)
+            target.append_rows(spark, batch)
     elif mode == "overwrite":
         report.expected_rows = report.source_rows
-        publish_snapshot(spark, target, batch)
+        target.replace_rows(spark, batch)
     elif mode == "error":
         report.expected_rows = report.rows_before if exists else report.source_rows
         if exists:
             report.status = "failed"
             report.rows_after = target.count(spark)
-            raise TableExistsError(f"table {target.table} already exists; load mode 'error' wrote nothing", report)
-        publish_snapshot(spark, target, batch)
+            raise TableExistsError(f"{target.name} already exists; load mode 'error' wrote nothing", report)
+        target.replace_rows(spark, batch)
     else:
         report.expected_rows = report.rows_before if exists else report.source_rows
         if not exists:
-            publish_snapshot(spark, target, batch)
+            target.replace_rows(spark, batch)
 
     report.rows_after = target.count(spark)
     report.status = "match" if report.rows_after == report.expected_rows else "mismatch"
@@ -205,6 +270,11 @@ def replace_batch_dates(
 ) -> LoadReport:
     """Replace the table rows of exactly the dates the loadable batch holds,
     keeping every other date, in one snapshot switch."""
+    if not isinstance(target, WarehouseTarget):
+        raise NotImplementedError(
+            "replacing dates and merging by key publish a new snapshot of a catalog table; "
+            "for a connector table use the warehouse's own MERGE"
+        )
     load_id = load_id or uuid.uuid4().hex
     report = LoadReport(mode="replace_dates", load_id=load_id)
     report.rows_before = target.count(spark)
@@ -236,6 +306,11 @@ def upsert_by_key(
     batch key ends with exactly the batch row, new keys are inserted and all
     other rows are kept as they are.  Fails when the batch repeats a key.
     Applying the same batch twice gives the same table as once."""
+    if not isinstance(target, WarehouseTarget):
+        raise NotImplementedError(
+            "replacing dates and merging by key publish a new snapshot of a catalog table; "
+            "for a connector table use the warehouse's own MERGE"
+        )
     load_id = load_id or uuid.uuid4().hex
     report = LoadReport(mode="upsert", load_id=load_id)
     report.rows_before = target.count(spark)

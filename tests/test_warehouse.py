@@ -127,3 +127,19 @@ def test_reader_resolved_before_a_load_keeps_its_snapshot(spark, scratch):
     before = target.read(spark)
     load_batch(spark, batch(spark), target, mode="overwrite")
     assert before.count() == 7 and target.count(spark) == 5
+
+
+def test_connector_target_modes(spark, scratch):
+    from tarmac.plans.warehouse import ConnectorTarget
+
+    path = os.path.join(scratch, "connector_table")
+    target = ConnectorTarget("parquet", {"path": path})
+    assert not target.exists(spark)
+    first = load_batch(spark, batch(spark, BATCH + BAD), target, mode="append")
+    assert (first.rows_before, first.source_rows, first.rows_after, first.status) == (0, 5, 5, "match")
+    assert load_batch(spark, batch(spark), target, mode="append").rows_after == 10
+    assert load_batch(spark, batch(spark), target, mode="ignore").rows_after == 10
+    with pytest.raises(TableExistsError):
+        load_batch(spark, batch(spark), target, mode="error")
+    assert load_batch(spark, batch(spark), target, mode="overwrite").rows_after == 5
+    assert [f.dataType for f in target.read(spark).schema] == [f.dataType for f in WAREHOUSE_SCHEMA]
