@@ -4,7 +4,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tarmac.functions.flags import flag_is_recognised, flag_is_set
 from tarmac.functions.rates import percentage, to_warehouse_percentage
