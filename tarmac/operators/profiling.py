@@ -28,37 +28,19 @@ def flag_encoding_profile(flights: DataFrame, flag_columns: list[str] = FLAG_COL
     ).withColumn("is_set", flag_is_set("raw_value"))
 
 
-ROW_HASH = "_row_hash"
-
-
 def duplicate_raw_rows(flights: DataFrame) -> DataFrame:
     """Rows occurring two or more times, identical in every column (NULL
     equal to NULL), with their number of copies.
 
-    Two phases keep the shuffle small without giving up exactness: first only
-    a 64-bit hash of each row is shuffled and counted, which finds every hash
-    seen twice (identical rows always share a hash); then only rows with such
-    a hash - a small share of the input - are grouped by all their columns,
-    which separates any hash collisions.  Grouping all rows by all columns
-    would shuffle the whole table.
-
-    When repeated rows are few, their hashes are small enough for Spark to
-    broadcast into the semi join (adaptive execution checks the measured
-    size against the broadcast threshold) and the raw rows never move; when
-    they are many, Spark falls back to a shuffled semi join, which costs
-    about what grouping all rows would.
+    Exact detection has to bring equal rows together, so this is one
+    grouping by all columns.  Each scan task first combines the repeats it
+    holds (map-side combine), so the more rows repeat, the less is shuffled.
+    A hash-first variant (count row hashes, then group only rows whose hash
+    repeats) was measured and dropped: at large scale the set of repeated
+    hashes is far too big to broadcast, so its semi join shuffles every row
+    anyway, on top of an extra scan.
     """
-    columns = flights.columns
-    row_hash = F.xxhash64(*columns)
-    repeated = (
-        flights.select(row_hash.alias(ROW_HASH))
-        .groupBy(ROW_HASH)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(ROW_HASH)
-    )
-    candidates = flights.withColumn(ROW_HASH, row_hash).join(repeated, ROW_HASH, "left_semi")
-    return candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def _strip(c):
@@ -87,31 +69,18 @@ def flight_file_audit(flights: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct rows, flight-date span, rows
     without a date and first/last arrival.
 
-    The per-file summary is one map-side combined aggregate.  Distinct rows
-    are the rows minus the surplus copies of repeated rows, found exactly
-    by :func:`duplicate_raw_rows` (equal rows share their file, since the
-    file name is a column), so full rows are never shuffled.
+    One scan and one grouping by all columns (map-side combined) collapse
+    the rows to distinct rows with their multiplicity; equal rows share
+    their file, since the file name is a column.  A second, small
+    aggregation then summarises per file.
     """
-    summary = flights.groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("rows"),
+    distinct_rows = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("n"))
+    return distinct_rows.groupBy("src_file").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.min("FlightDate").alias("min_flight_date"),
         F.max("FlightDate").alias("max_flight_date"),
-        F.count_if(F.col("FlightDate").isNull()).alias("missing_dates"),
+        F.sum(F.when(F.col("FlightDate").isNull(), F.col("n")).otherwise(F.lit(0))).alias("missing_dates"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    surplus = (
-        duplicate_raw_rows(flights)
-        .groupBy("src_file")
-        .agg(F.sum(F.col("copies") - F.lit(1)).alias("surplus"))
-    )
-    return summary.join(surplus, "src_file", "left").select(
-        "src_file",
-        "rows",
-        (F.col("rows") - F.coalesce(F.col("surplus"), F.lit(0))).cast("bigint").alias("distinct_rows"),
-        "min_flight_date",
-        "max_flight_date",
-        "missing_dates",
-        "first_loaded_at",
-        "last_loaded_at",
-    )
