@@ -54,13 +54,26 @@ def is_test_day() -> Column:
     return F.dayofmonth("FlightDate").isin(*TEST_DAYS_OF_MONTH)
 
 
+FEATURE_COLUMNS = [*CATEGORICAL, "log_distance"]
+
+
+def weighted_training_rows(usable: DataFrame) -> DataFrame:
+    """Distinct (features, label) combinations with their row count as
+    ``weight``.  Logistic regression's log-likelihood is a sum over rows, so
+    fitting on these weighted rows optimises exactly the same objective as
+    fitting on every row, while each of the solver's passes reads a table
+    bounded by carriers x routes x hours x months x weekdays instead of the
+    whole flight history.  The grouping is map-side combined."""
+    return usable.groupBy(*FEATURE_COLUMNS, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def delay_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["log_distance"], outputCol="features")
-    learner = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.05)
+    learner = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.05)
     return Pipeline(stages=[*indexers, encoder, assembler, learner])
 
 
@@ -76,8 +89,9 @@ class DelayModel:
 
 
 def train_delay_model(flights: DataFrame, model_path: str | None = None) -> DelayModel:
-    """Fit on usable rows outside the test days; save when a path is given."""
-    training = usable_rows(flights).where(~is_test_day()).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit on usable rows outside the test days (collapsed to weighted
+    distinct rows); save when a path is given."""
+    training = weighted_training_rows(usable_rows(flights).where(~is_test_day())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = delay_pipeline().fit(training)
     finally:
