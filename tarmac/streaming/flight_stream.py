@@ -97,7 +97,8 @@ def start_watermarked_stats(
     """Airport-day statistics finalised by an event-time watermark on the
     flight day.  A day is emitted once, when the watermark (latest flight
     day seen minus ``allowed_lateness``) passes it; rows for days already
-    behind the watermark are dropped.  Append output goes to a Parquet
+    behind the watermark are dropped (Spark judges a micro-batch's rows
+    against the watermark reached by the previous micro-batch).  Append output goes to a Parquet
     folder through the file sink, which commits each micro-batch exactly
     once."""
     timed = event_time(flights.where(F.col("FlightDate").isNotNull())).withWatermark("flight_time", allowed_lateness)

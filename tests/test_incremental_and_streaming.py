@@ -71,3 +71,24 @@ def test_streaming_statistics_survive_a_restart(spark, scratch):
     query.awaitTermination()
     expected = airport_daily_stats(read_flight_files(spark, landing))
     assert rows(sink.read(spark)) == rows(expected)
+
+
+def test_watermark_finalises_days_and_drops_late_rows(spark, scratch):
+    from tarmac.streaming.flight_stream import start_watermarked_stats
+
+    landing = os.path.join(scratch, "landing")
+    write_file(landing, "early.csv", [("2019-01-01", "ATL")] * 3 + [("2019-01-02", "ATL")] * 2)
+    write_file(landing, "later.csv", [("2019-03-01", "ATL")] * 4)
+    write_file(landing, "next.csv", [("2019-03-02", "ATL")] * 1)
+    write_file(landing, "late.csv", [("2019-01-02", "ATL")] * 5)
+    # late rows are judged against the watermark of the previous micro-batch
+    for i, name in enumerate(["early.csv", "later.csv", "next.csv", "late.csv"]):
+        stamp = 1_600_000_000 + 3600 * i
+        os.utime(os.path.join(landing, name), (stamp, stamp))
+    out = os.path.join(scratch, "final")
+    query = start_watermarked_stats(
+        read_flight_stream(spark, landing, 1), out, os.path.join(scratch, "checkpoint"), "30 days"
+    )
+    query.awaitTermination()
+    got = {(r["airport"], str(r["date"])): r["total_flights"] for r in spark.read.parquet(out).collect()}
+    assert got == {("ATL", "2019-01-01"): 3, ("ATL", "2019-01-02"): 2}
