@@ -92,3 +92,22 @@ def test_watermark_finalises_days_and_drops_late_rows(spark, scratch):
     query.awaitTermination()
     got = {(r["airport"], str(r["date"])): r["total_flights"] for r in spark.read.parquet(out).collect()}
     assert got == {("ATL", "2019-01-01"): 3, ("ATL", "2019-01-02"): 2}
+
+
+def test_incremental_run_after_a_stop_mid_statistics_write(spark, scratch):
+    from tarmac.plans import incremental
+
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    write_file(landing, "a.csv", delivery(12, 5))
+    run_incremental(spark, landing, state)
+    write_file(landing, "b.csv", delivery(9, 6))
+    # a stopped run: its file counts committed, its statistics folder half written
+    files = incremental.file_counts(read_flight_files(spark, [os.path.join(landing, "b.csv")]))
+    run_id = incremental.new_run_id()
+    files.write.parquet(os.path.join(state, "files", f"run-{run_id}"))
+    os.makedirs(os.path.join(state, "stats", f"through-{run_id}"))
+    os.makedirs(os.path.join(state, "stats", f"through-{run_id}--stopped"))
+    report = run_incremental(spark, landing, state)
+    assert report.new_files == 0 and report.applied_runs == 1
+    expected = airport_daily_stats(read_flight_files(spark, landing))
+    assert rows(current_statistics(spark, state)) == rows(expected)
