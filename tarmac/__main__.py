@@ -5,6 +5,8 @@
         --root <snapshot folder> --mode append
     python -m tarmac refresh --input ... --staging ... --table ... --root ...
     python -m tarmac incremental --input ... --state ...
+    python -m tarmac stream --input <landing folder> --table db.airport_daily_stats_live \\
+        --root <snapshot folder> --checkpoint <checkpoint folder>
 
 On a cluster, ship the package (``zip -r tarmac.zip tarmac``) and run
 ``spark-submit --py-files tarmac.zip tarmac/__main__.py <job> ...``.
@@ -50,6 +52,13 @@ def main(argv: list[str] | None = None) -> int:
     inc = jobs.add_parser("incremental", help="process only newly delivered flight files")
     inc.add_argument("--input", required=True)
     inc.add_argument("--state", required=True)
+    st = jobs.add_parser("stream", help="keep airport-day statistics current as files land")
+    st.add_argument("--input", required=True)
+    st.add_argument("--table", required=True)
+    st.add_argument("--root", required=True)
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--files-per-batch", type=int, default=None)
+    st.add_argument("--until-caught-up", action="store_true", help="stop once every landed file is processed")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -88,10 +97,18 @@ def main(argv: list[str] | None = None) -> int:
             print(_report({"transform": asdict(report.transform), "load": asdict(report.load)}))
             if report.load.status != "match":
                 return 2
-        else:
+        elif args.job == "incremental":
             from tarmac.plans.incremental import run_incremental
 
             print(_report(run_incremental(spark, args.input, args.state)))
+        else:
+            from tarmac.streaming.flight_stream import read_flight_stream, start_airport_daily_stats
+            from tarmac.streaming.sinks import KeyedTable
+
+            sink = KeyedTable(args.table, args.root, ("airport", "date"))
+            flights = read_flight_stream(spark, args.input, args.files_per_batch)
+            query = start_airport_daily_stats(flights, sink, args.checkpoint, available_now=args.until_caught_up)
+            query.awaitTermination()
         return 0
     except Exception as exc:
         print(f"{args.job} failed: {exc}", file=sys.stderr)

@@ -70,3 +70,19 @@ def test_command_line_jobs(spark, scratch):
     assert main(["load", "--staging", staged, "--table", table, "--root", root, "--mode", "append"]) == 0
     assert main(["load", "--staging", staged, "--table", table, "--root", root, "--mode", "error"]) == 1
     assert spark.table(table).count() == 1
+
+
+def test_command_line_stream_until_caught_up(spark, scratch):
+    from tarmac.sources.flight_files import LANDING_FILE_COLUMNS
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "f.csv"), "w") as f:
+        f.write(",".join(LANDING_FILE_COLUMNS) + "\n")
+        for day in ("2019-01-01", "2019-01-01", "2019-01-02"):
+            f.write(",".join(day if c == "FlightDate" else "ATL" if c == "Origin" else "" for c in LANDING_FILE_COLUMNS) + "\n")
+    args = ["stream", "--input", landing, "--table", "cli_live", "--root", os.path.join(scratch, "live"),
+            "--checkpoint", os.path.join(scratch, "ck"), "--until-caught-up"]
+    assert main(args) == 0
+    got = sorted((str(r["date"]), r["total_flights"]) for r in spark.table("cli_live").collect())
+    assert got == [("2019-01-01", 2), ("2019-01-02", 1)]
