@@ -338,10 +338,17 @@ def merge_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFr
     keys = rows.select(*KEY_COLUMNS)
     if not target.exists(spark):
         publish_snapshot(spark, target, rows)
-        return {"keys_inserted": rows.count(), "keys_updated": 0, "rows_untouched": 0}
+        return {"keys_inserted": rows.count(), "keys_updated": 0, "keys_untouched": 0, "rows_untouched": 0}
     current = target.read_all(spark)
-    matched_keys = current.select(*KEY_COLUMNS).distinct().join(keys, on=KEY_COLUMNS, how="left_semi").count()
+    table_keys = current.select(*KEY_COLUMNS).distinct()
+    matched_keys = table_keys.join(keys, on=KEY_COLUMNS, how="left_semi").count()
+    untouched_keys = table_keys.join(keys, on=KEY_COLUMNS, how="left_anti").count()
     kept = current.join(keys, on=KEY_COLUMNS, how="left_anti")
     kept_rows = kept.count()
     publish_snapshot(spark, target, kept.unionByName(rows))
-    return {"keys_inserted": rows.count() - matched_keys, "keys_updated": matched_keys, "rows_untouched": kept_rows}
+    return {
+        "keys_inserted": rows.count() - matched_keys,
+        "keys_updated": matched_keys,
+        "keys_untouched": untouched_keys,
+        "rows_untouched": kept_rows,
+    }

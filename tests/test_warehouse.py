@@ -113,6 +113,7 @@ def test_upsert_replaces_keys_and_is_idempotent(spark, scratch):
     assert sorted(tuple(r) for r in target.read(spark).collect()) == first
     assert len(first) == 6
     assert report.details["keys_updated"] == 1 and report.details["keys_inserted"] == 4
+    assert report.details["keys_untouched"] == 1 and report.details["rows_untouched"] == 1
 
 
 def test_upsert_rejects_a_batch_with_repeated_keys(spark, scratch):
