@@ -62,11 +62,3 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
-
-
-def make_dir(spark: SparkSession, path: str) -> bool:
-    """Create a folder (and its parents); used as a durable marker."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.mkdirs(jpath))

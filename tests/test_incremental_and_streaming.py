@@ -96,29 +96,24 @@ def test_watermark_finalises_days_and_drops_late_rows(spark, scratch):
 
 
 def test_incremental_run_after_a_stop_mid_statistics_write(spark, scratch):
-    from pyspark.sql import functions as F
-
     from tarmac.plans import incremental
 
     landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
     write_file(landing, "a.csv", delivery(12, 5))
-    run_incremental(spark, landing, state)
+    first = run_incremental(spark, landing, state)
+    assert first.rewritten_months == 1
     write_file(landing, "b.csv", delivery(9, 6) + [("2019-02-03", "BOS")] * 4 + [("", "BOS")])
-    # a stopped run: its file counts committed, January rewritten, February
-    # and the rows without a date not reached, a January attempt half written
+    # a stopped run: its file counts committed, its statistics update half written
     run_id = incremental.new_run_id()
     counts = incremental.file_counts(read_flight_files(spark, [os.path.join(landing, "b.csv")]))
-    counts.withColumn("run_id", F.lit(run_id)).write.parquet(os.path.join(state, "files", f"run-{run_id}"))
-    january = os.path.join(state, "stats", "month=2019-01")
-    old = [n for n in os.listdir(january) if n.startswith("through-")][0]
-    jan_rows = counts.where(F.date_format("date", "yyyy-MM") == "2019-01").drop("src_file")
-    merged = spark.read.parquet(os.path.join(january, old)).unionByName(jan_rows).groupBy("airport", "date").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in incremental.COUNTS]
-    )
-    merged.write.parquet(os.path.join(january, f"through-{run_id}--done"))
-    os.makedirs(os.path.join(january, f"through-{run_id}--stopped"))
+    counts.write.parquet(os.path.join(state, "files", f"run-{run_id}"))
+    half = os.path.join(state, "stats", f"through-{run_id}--stopped", "month=2019-01")
+    os.makedirs(half)
+    with open(os.path.join(half, "part-00000.parquet"), "wb") as f:
+        f.write(b"not a complete file")
     report = run_incremental(spark, landing, state)
-    assert report.new_files == 0 and report.rewritten_months == 2
+    assert report.new_files == 0 and report.applied_runs == 1
+    assert report.rewritten_months == 3  # January, February and the rows without a date
     expected = airport_daily_stats(read_flight_files(spark, landing))
     assert rows(current_statistics(spark, state)) == rows(expected)
     again = run_incremental(spark, landing, state)
