@@ -45,3 +45,15 @@ def test_months_sum_to_years(spark, data):
     from_months = airport_monthly_stats(flights).groupBy("airport", "year").agg(*[F.sum(c).alias(c) for c in counts])
     years = airport_yearly_stats(flights).select("airport", "year", *counts)
     assert as_set(from_months) == as_set(years)
+
+
+def test_preview_rows_are_a_sub_multiset_of_the_input(spark, odd):
+    from collections import Counter
+
+    from tarmac.queries.flights import preview_rows, raw_flights
+    from tarmac.schemas import STAT_INPUT_COLUMNS
+
+    shown = Counter(tuple(r) for r in preview_rows(spark, odd).collect())
+    assert sum(shown.values()) == 5
+    source = Counter(tuple(r) for r in raw_flights(spark, odd).select(*STAT_INPUT_COLUMNS).collect())
+    assert all(source[row] >= n for row, n in shown.items())
