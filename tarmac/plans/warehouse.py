@@ -41,6 +41,8 @@ from tarmac.schemas import KEY_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 
 LOAD_ID_COLUMN = "load_id"
 MODES = ("append", "overwrite", "error", "ignore")
+# Error classes Spark reports when a source's path or table is absent.
+MISSING_TABLE_SIGNS = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
 
 
 class TableExistsError(RuntimeError):
@@ -114,11 +116,14 @@ class ConnectorTarget:
         return spark.read.format(self.format).options(**self.options)
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether the source can resolve the table; errors other than a
+        missing path or table are raised."""
         try:
             self._reader(spark).load().schema
             return True
-        except Exception as missing:
-            if "PATH_NOT_FOUND" in str(missing) or "TABLE_OR_VIEW_NOT_FOUND" in str(missing) or "does not exist" in str(missing).lower():
+        except Exception as failure:
+            message = str(failure)
+            if any(sign in message for sign in MISSING_TABLE_SIGNS) or "does not exist" in message.lower():
                 return False
             raise
 
