@@ -1,0 +1,34 @@
+"""Catalog tables whose contents change by switching to a new snapshot.
+
+New contents are written as a complete Parquet folder under the table's
+storage root, then the table is pointed at it with one
+``ALTER TABLE ... SET LOCATION`` (or created there).  Readers see the old
+or the new contents, never a mix; a write that stops part-way leaves an
+unreferenced folder and the table unchanged.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_snapshot_folder(root: str) -> str:
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def switch_to_snapshot(spark: SparkSession, table: str, root: str, contents: DataFrame) -> str:
+    """Write ``contents`` as a new snapshot of ``table`` and switch the table
+    to it (creating the table on first use).  Returns the folder."""
+    folder = new_snapshot_folder(root)
+    contents.write.mode("errorifexists").parquet(folder)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.sql(f"REFRESH TABLE {table}")
+    else:
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in contents.schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{folder}'")
+    return folder

@@ -31,12 +31,12 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.quality import split_loadable
+from tarmac.plans.snapshots import switch_to_snapshot
 from tarmac.schemas import KEY_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 
 LOAD_ID_COLUMN = "load_id"
@@ -149,11 +149,6 @@ class ConnectorTarget:
         self._write(rows, "overwrite")
 
 
-def _snapshot_dir(target: WarehouseTarget) -> str:
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{target.root.rstrip('/')}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
 def _with_load_id(rows: DataFrame, load_id: str | None) -> DataFrame:
     if LOAD_ID_COLUMN in rows.columns:
         return rows.select(*WAREHOUSE_COLUMNS, LOAD_ID_COLUMN)
@@ -163,15 +158,11 @@ def _with_load_id(rows: DataFrame, load_id: str | None) -> DataFrame:
 def publish_snapshot(spark: SparkSession, target: WarehouseTarget, contents: DataFrame) -> str:
     """Write ``contents`` as a new snapshot and switch the table to it in
     one metadata step (creating the table if needed).  Returns the folder."""
-    folder = _snapshot_dir(target)
-    contents.select(*WAREHOUSE_COLUMNS, LOAD_ID_COLUMN).write.mode("errorifexists").parquet(folder)
-    if target.exists(spark):
-        spark.sql(f"ALTER TABLE {target.table} SET LOCATION '{folder}'")
-        spark.sql(f"REFRESH TABLE {target.table}")
-    else:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE_SCHEMA.fields)
-        spark.sql(f"CREATE TABLE {target.table} ({ddl}, `{LOAD_ID_COLUMN}` string) USING parquet LOCATION '{folder}'")
-    return folder
+    typed = contents.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA.fields],
+        F.col(LOAD_ID_COLUMN).cast("string").alias(LOAD_ID_COLUMN),
+    )
+    return switch_to_snapshot(spark, target.table, target.root, typed)
 
 
 def create_table(spark: SparkSession, target: WarehouseTarget, rows: DataFrame, load_id: str | None = None) -> None:

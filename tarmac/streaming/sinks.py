@@ -10,14 +10,14 @@ gives exactly-once results.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.plans.snapshots import switch_to_snapshot
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -32,15 +32,7 @@ class KeyedTable:
         return spark.table(self.table)
 
     def _publish(self, spark: SparkSession, contents: DataFrame) -> None:
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        folder = f"{self.root.rstrip('/')}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
-        contents.write.mode("errorifexists").parquet(folder)
-        if self.exists(spark):
-            spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{folder}'")
-            spark.sql(f"REFRESH TABLE {self.table}")
-        else:
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in contents.schema.fields)
-            spark.sql(f"CREATE TABLE {self.table} ({ddl}) USING parquet LOCATION '{folder}'")
+        switch_to_snapshot(spark, self.table, self.root, contents)
 
     def replace_keys(self, rows: DataFrame) -> None:
         """Replace the rows of every key present in ``rows``."""
