@@ -13,10 +13,12 @@ from tarmac.sources.tables import read_table
 
 
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw flight records table."""
     return read_table(spark, tables_dir, "raw_flights")
 
 
 def airport_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport and flight day: flights, delayed, cancelled and diverted flights and their shares."""
     return stats.airport_daily_stats(raw_flights(spark, tables_dir))
 
 
@@ -47,42 +49,52 @@ def airport_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def airport_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport, year and month: flights and shares delayed, cancelled and diverted."""
     return stats.airport_monthly_stats(raw_flights(spark, tables_dir))
 
 
 def airport_yearly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport and year: flights and shares delayed, cancelled and diverted."""
     return stats.airport_yearly_stats(raw_flights(spark, tables_dir))
 
 
 def airport_weekday_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport and ISO day of week: flights and shares delayed, cancelled and diverted."""
     return stats.airport_weekday_stats(raw_flights(spark, tables_dir))
 
 
 def carrier_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier and flight day: flights and shares delayed, cancelled and diverted."""
     return stats.carrier_daily_stats(raw_flights(spark, tables_dir))
 
 
 def airport_hourly_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport and scheduled departure hour: flights and shares delayed, cancelled and diverted."""
     return stats.airport_hourly_delay_profile(raw_flights(spark, tables_dir))
 
 
 def carrier_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier, year and month: flights and shares delayed, cancelled and diverted."""
     return stats.carrier_monthly_stats(raw_flights(spark, tables_dir))
 
 
 def route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route (origin, destination) over all days: flights and shares delayed, cancelled and diverted."""
     return stats.route_stats(raw_flights(spark, tables_dir))
 
 
 def arrival_airport_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per destination airport and day: arriving flights and shares arriving late, cancelled and diverted."""
     return stats.arrival_airport_daily_stats(raw_flights(spark, tables_dir))
 
 
 def national_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flight day across all airports, with the number of distinct origin airports."""
     return stats.national_daily_stats(raw_flights(spark, tables_dir))
 
 
 def airport_overall_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport over the whole period, with the number of days served."""
     return stats.airport_overall_stats(raw_flights(spark, tables_dir))
 
 
@@ -131,14 +143,17 @@ def transform_totals_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def latest_airport_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most recent airport-day rows, newest date first, then airport, ranked."""
     return reports.latest_airport_days(airport_daily_stats(spark, tables_dir), k=20)
 
 
 def top_delay_airport_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 airport-days with the highest delay share among those with at least 50 flights."""
     return reports.top_delay_airport_days(airport_daily_stats(spark, tables_dir), k=20, min_flights=50)
 
 
 def airport_rolling_7day_delay_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport and flight day, the delay share over the seven days ending that day."""
     return history.rolling_delay_rate(raw_flights(spark, tables_dir), days=7)
 
 
@@ -147,42 +162,52 @@ AS_OF_CUTOFF_UTC = "2020-07-01 00:00:00"
 
 
 def airport_daily_stats_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport-day statistics from the rows that had arrived by the cutoff."""
     return history.airport_daily_stats_as_of(raw_flights(spark, tables_dir), AS_OF_CUTOFF_UTC)
 
 
 def restated_airport_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport-days whose counts changed through rows that arrived after the cutoff."""
     return history.restated_airport_days(raw_flights(spark, tables_dir), AS_OF_CUTOFF_UTC)
 
 
 def late_arriving_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport and flight month: flights arriving more than 45 days after their day."""
     return history.late_arriving_flights(raw_flights(spark, tables_dir), lag_days=45)
 
 
 def flag_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw text of each flag column, its rows, files and whether it counts as set."""
     return profiling.flag_encoding_profile(raw_flights(spark, tables_dir))
 
 
 def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows delivered two or more times, identical in every column, with their copies."""
     return profiling.duplicate_raw_rows(raw_flights(spark, tables_dir))
 
 
 def origin_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin codes written in several ways (case, surrounding spaces) that split one airport."""
     return profiling.origin_code_variants(raw_flights(spark, tables_dir))
 
 
 def flight_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: rows, distinct rows, flight-date span, missing dates and arrival span."""
     return profiling.flight_file_audit(raw_flights(spark, tables_dir))
 
 
 def approx_airport_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of airport-day groups (HyperLogLog, within a few percent)."""
     return estimates.approx_airport_day_count(raw_flights(spark, tables_dir))
 
 
 def approx_delay_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport: days and approximate median and 90th percentile of the daily delay share."""
     return estimates.approx_delay_rate_quantiles(raw_flights(spark, tables_dir))
 
 
 def sampled_national_delay_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's national delay share estimated from a one-percent Bernoulli sample."""
     return estimates.sampled_national_delay_rate(raw_flights(spark, tables_dir), fraction=0.01)
 
 
