@@ -159,3 +159,14 @@ def score_quality(docs: DataFrame, model: BoostedTrees, id_col: str = "doc_id",
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(model.score(x), pa.float64())})
 
     return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep_quality(docs: DataFrame, model: BoostedTrees, least: float) -> DataFrame:
+    """The rows of ``docs``, all columns included, whose ``text`` scores ``least`` or more."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            x = document_statistics(*text_buffer(batch.column("text").fill_null("")))
+            yield batch.filter(pa.array(model.score(x) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tarmac.llm.byte_bpe import decode_documents, encode_documents
+from tarmac.llm.byte_repeats import remove_repeats
 from tarmac.llm.decontamination import find_benchmark_items
 from tarmac.llm.language_model import score_documents, train_language_model
 from tarmac.llm.license_scan import find_licenses
@@ -98,3 +99,10 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and which one stays."""
     return near_duplicate_components(read_table(spark, tables_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every text loses when repeated passages of 100 bytes are removed."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"))
+    lost = F.aggregate("removed", F.lit(0).cast("bigint"), lambda a, s: a + s["stop"] - s["start"])
+    return cut.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
