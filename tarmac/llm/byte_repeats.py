@@ -1,15 +1,16 @@
 """Removal of long byte strings that occur earlier in the corpus.
 
-Every string of ``LENGTH`` bytes (a window) belongs to the ``SEED``-byte string of
-least hash inside it, its seed.  Windows in a row with the same seed travel as one
-run, and equal windows always meet under the seed's hash.  A run that repeats another
-as a whole is settled there; only runs that share no more than the seed with others
-are taken apart into windows.  Strings are told apart by 64-bit hashes.
+Every string of ``LENGTH`` bytes (a window) holds a seed: the shorter string of least
+hash inside it.  Windows in a row with the same seed travel as one run, and equal
+windows always meet under the seed's hash.  A run that repeats another as a whole is
+settled there, and a run alone with its seed has no repeats.  The others are cut anew
+by a longer seed, in the end as long as the window.  Strings are told apart by 64-bit
+hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +20,30 @@ from tarmac.llm.batches import id_and_text, slices, text_buffer
 from tarmac.llm.hashing import span_hashes
 from tarmac.llm.stored import stored
 
-LENGTH, SEED = 100, 32
+LENGTH = 100
+SEEDS = (32, 80, LENGTH)
+BROADCAST_RUNS = 2_000_000
 NO_ID = -(2**63)
 
 
-def runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First window and number of windows of each run, its seed's hash and the
-    hash of all its bytes."""
+def runs(raw: np.ndarray, bounds: np.ndarray, length: int, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window and number of windows of each run by seeds of ``length`` bytes,
+    the seed's hash and the hash of all the run's bytes.  ``chosen`` marks the
+    windows to look at (by their first byte)."""
     if len(raw) < LENGTH:
         return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64))
-    at = np.arange(len(raw) - SEED + 1)
-    seeds = span_hashes(raw, at, at + SEED)
+    at = np.arange(len(raw) - length + 1)
+    seeds = span_hashes(raw, at, at + length)
     # Upper half of the hash, then the place: the minimum is the leftmost least seed.
     least = (seeds >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
-    width, reach = LENGTH - SEED + 1, 1
+    width, reach = LENGTH - length + 1, 1
     while reach < width:
         step = min(reach, width - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
     seed = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    inside = np.ones(len(seed), dtype=bool)  # windows that end within their text
-    for bound in bounds[1:-1].tolist():
+    inside = np.ones(len(seed), dtype=bool) if chosen is None else chosen[: len(seed)].copy()
+    for bound in bounds[1:-1].tolist():  # windows end within their text
         inside[max(bound - LENGTH + 1, 0) : bound] = False
     new = np.r_[True, (seed[1:] != seed[:-1]) | ~inside[:-1]] & inside
     starts = np.flatnonzero(new)
@@ -47,97 +51,89 @@ def runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return starts, closes - starts, seeds[seed[starts]], span_hashes(raw, starts, closes + LENGTH - 1)
 
 
-def _later(rows: DataFrame, group: str, key: str, out: str, mark: Callable) -> DataFrame:
-    """Bring rows of a group together, order them by ``key`` and place, and let
-    ``mark`` pick from each row, its neighbours and the first row of its key."""
+def _find_runs(docs: DataFrame, length: int) -> DataFrame:
+    """The runs of every text, within the windows that ``docs`` lists as ``runs``, if
+    it has that column."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, held, first = None, None, None
-        for batch in batches:
-            names = batch.schema.names
-            data = np.vstack([np.asarray(c, dtype=np.int64) for c in batch.columns])
-            data = data if held is None else np.hstack([held, data])
-            # The last row waits for its successor; the row before it is known already.
-            done, first = mark(dict(zip(names, data)), first, held is not None, False)
-            held = data[:, -1:]
-            yield done
-        if held is not None:
-            yield mark(dict(zip(names, held)), first, True, True)[0]
-
-    return rows.repartition(F.col(group)).sortWithinPartitions(group, key, "doc_id", "start").mapInArrow(run, out)
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, stop)``: byte ranges whose every byte lies in a window that
-    also starts earlier; ranges may overlap."""
-
-    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             raw, bounds = text_buffer(batch.column("text"))
-            starts, count, seed, whole = runs(raw, bounds)
+            chosen = None
+            if "runs" in batch.schema.names:
+                lists = batch.column("runs")
+                first = np.repeat(bounds[:-1], np.asarray(lists.value_lengths(), dtype=np.int64))
+                start, count = (np.asarray(lists.flatten().field(k), dtype=np.int64) for k in (0, 1))
+                # Rows that share an identifier may be shorter than the row a run is from.
+                steps = np.zeros(len(raw) + 1, dtype=np.int64)
+                np.add.at(steps, np.minimum(first + start, len(raw)), 1)
+                np.add.at(steps, np.minimum(first + start + count, len(raw)), -1)
+                chosen = np.cumsum(steps)[:-1] > 0
+            starts, count, seed, whole = runs(raw, bounds, length, chosen)
             owner = np.searchsorted(bounds, starts, side="right") - 1
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "seed": seed.view(np.int64),
-                    "whole": whole.view(np.int64),
-                    "doc_id": np.asarray(batch.column("doc_id"))[owner],
-                    "start": starts - bounds[owner],
-                    "windows": count,
-                }
-            )
-
-    found = docs.mapInArrow(find_runs, "seed bigint, whole bigint, doc_id bigint, start bigint, windows bigint")
-    settled = stored(_classified(found, "seed", "whole"), "repeated-runs")
-    open_runs = settled.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-
-    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            raw, bounds = text_buffer(batch.column("text"))
-            lists = batch.column("runs")
-            owner = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths(), dtype=np.int64))
-            flat = lists.flatten()
-            start, count = (np.asarray(flat.field(k), dtype=np.int64) for k in (0, 1))
-            at = np.repeat(start + bounds[owner], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            owner = np.repeat(owner, count)
-            fits = at + LENGTH <= bounds[owner + 1]
-            at, owner = at[fits], owner[fits]
-            for i in range(0, len(at), 200_000):
-                a, o = at[i : i + 200_000], owner[i : i + 200_000]
+            ids = np.asarray(batch.column("doc_id"))
+            for i in range(0, len(starts), 100_000):
+                part = slice(i, i + 100_000)
                 yield pa.RecordBatch.from_pydict(
-                    {"whole": span_hashes(raw, a, a + LENGTH).view(np.int64), "doc_id": np.asarray(batch.column("doc_id"))[o], "start": a - bounds[o]}
+                    {
+                        "seed": seed[part].view(np.int64),
+                        "whole": whole[part].view(np.int64),
+                        "doc_id": ids[owner[part]],
+                        "start": starts[part] - bounds[owner[part]],
+                        "windows": count[part],
+                    }
                 )
 
-    parts = docs.join(open_runs, "doc_id", "left").where("runs is not null").select("doc_id", "text", "runs")
-    single = parts.mapInArrow(take_apart, "whole bigint, doc_id bigint, start bigint").select(F.col("whole").alias("seed"), "whole", "doc_id", "start", F.lit(1).cast("bigint").alias("windows"))
-    windows = _classified(single, "seed", "whole").where("repeated")
-    return settled.where("repeated").union(windows).select("doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
-
-
-def _classified(rows: DataFrame, group: str, key: str) -> DataFrame:
-    """Of runs that share a seed with another: ``repeated`` if an equal one comes
-    earlier, else to be taken apart.  Runs alone with their seed are left out."""
-
-    def mark(c: dict[str, np.ndarray], first, carried: bool, last: bool):
-        size = len(c["doc_id"])
-        same_group = c[group][1:] == c[group][:-1]
-        same_key = same_group & (c[key][1:] == c[key][:-1])
-        # Place of the first row of each key, carried on from the batch before.
-        lead = np.maximum.accumulate(np.where(np.r_[True, ~same_key], np.arange(size), 0))
-        doc, start = c["doc_id"][lead], c["start"][lead]
-        joined = carried
-        if carried:
-            doc, start = np.where(lead == 0, first[0], doc), np.where(lead == 0, first[1], start)
-            joined = first[2]
-        repeated = (c["doc_id"] != doc) | (c["start"] != start)
-        # A row is not alone if the row before or after it has its seed.
-        company = np.r_[joined, same_group] | np.r_[same_group, False]
-        show = company.copy()
-        if not last:
-            show[-1] = False
-        out = pa.RecordBatch.from_pydict({"doc_id": c["doc_id"][show], "start": c["start"][show], "windows": c["windows"][show], "repeated": repeated[show]})
-        return out, (doc[-1], start[-1], bool(np.r_[joined, same_group][-1]))
-
-    return _later(rows, group, key, "doc_id bigint, start bigint, windows bigint, repeated boolean", mark)
+    return docs.mapInArrow(find, "seed bigint, whole bigint, doc_id bigint, start bigint, windows bigint")
+
+
+def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of runs ordered by seed, content and place: those that repeat an earlier one
+    (``repeated``), and one of each content where a seed has several contents.
+
+    Between batches only the first run of the current seed and content is kept,
+    so a seed may have any number of runs."""
+    seed = whole = doc = start = None
+    waiting = None  # first run of the current seed, as long as all others equal it
+    for batch in batches:
+        s, w, d, p, n = (np.asarray(c, dtype=np.int64) for c in batch.columns)
+        if not len(s):
+            continue
+        new_seed = np.r_[s[0] != seed, s[1:] != s[:-1]]
+        new = new_seed | np.r_[w[0] != whole, w[1:] != w[:-1]]
+        lead = np.maximum.accumulate(np.where(new, np.arange(len(s)), -1))
+        first_d = np.where(lead < 0, d[0] if doc is None else doc, d[lead])
+        first_p = np.where(lead < 0, p[0] if start is None else start, p[lead])
+        repeated = (d != first_d) | (p != first_p)
+        group = np.cumsum(new_seed)  # 0: the seed of the batch before
+        several = np.bincount(group[new & ~new_seed], minlength=group[-1] + 1) > 0
+        show = repeated | (new & (~new_seed | several[group]))
+        rows = [np.r_[x[show]] for x in (d, p, n, repeated)]
+        if several[0] and waiting:
+            rows = [np.r_[x, y] for x, y in zip(rows, (*waiting, False))]
+        if several[-1]:
+            waiting = None
+        elif group[-1]:
+            at = np.flatnonzero(new_seed)[-1]
+            waiting = (d[at], p[at], n[at])
+        seed, whole, doc, start = s[-1], w[-1], first_d[-1], first_p[-1]
+        yield pa.RecordBatch.from_pydict(dict(zip(("doc_id", "start", "windows", "repeated"), (*rows[:3], rows[3].astype(bool)))))
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``(doc_id, start, stop)``: byte ranges whose every byte lies in a window that
+    also starts earlier; ranges may overlap."""
+    source, found = docs, []
+    for length in SEEDS:
+        ordered = _find_runs(source, length).repartition("seed").sortWithinPartitions("seed", "whole", "doc_id", "start")
+        settled = stored(ordered.mapInArrow(_sort_out, "doc_id bigint, start bigint, windows bigint, repeated boolean"), "runs")
+        found.append(settled.where("repeated"))
+        left = settled.where("not repeated")
+        lists = left.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+        if left.count() <= BROADCAST_RUNS:
+            lists = F.broadcast(lists)
+        source = docs.join(lists, "doc_id").select("doc_id", "text", "runs")
+    every = found[0].union(found[1]).union(found[2])
+    return every.select("doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

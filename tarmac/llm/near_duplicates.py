@@ -26,6 +26,7 @@ PERCENT = 75
 BANDS, ROWS = 70, 6
 """A pair at the threshold misses one band with 1 - 0.75**6, all 70 once in 900,000 cases."""
 RING = 1 << 20
+RANDOM_TURNS = 3
 
 
 @lru_cache(maxsize=1)
@@ -97,8 +98,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     cannot be linked to; it is kept unless other documents equal it.
 
     Copies with equal sets are joined first, so only one of them is compared.
-    Each band's documents are then compared with the smallest of them, and what
-    is still apart with each other; a large group is never paired out."""
+    Each band's documents are then compared with single members of it, and only
+    those that stay apart are compared with each other."""
     rows = id_and_text(docs, id_col, text_col)
     prints = stored(fingerprints(rows), "fingerprints")
     classes = stored(prints.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("head"), F.any_value("bands").alias("bands")), "classes")
@@ -112,27 +113,32 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     sets = stored(_per_text(rows.join(heads, "doc_id", "left_semi"), "shingles array<bigint>", of), "shingle-sets")
 
-    # First each document with one centre, then with its other centres, then the rest.
+    # First each document with one centre, then with one random member of each band
+    # it shares, so that large groups grow together; last what is still apart.
     links = stored(confirmed(members.where("head <> centre").groupBy(F.col("head").alias("a")).agg(F.min("centre").alias("b")), sets), "confirmed")
     joined = connected_components(links)
-    for centres in (True, False):
+    for turn in range(RANDOM_TURNS + 1):
         label = joined.select(F.col("node").alias("head"), "component")
         placed = members.join(label, "head", "left").withColumn("component", F.coalesce("component", "head"))
         spread = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        apart = stored(placed.join(spread.select("band"), "band"), "apart")
-        other = apart.where("head = centre") if centres else apart
+        apart = stored(placed.join(spread.select("band"), "band").select("band", "head", "component"), "apart")
+        if apart.isEmpty():
+            break
+        other = apart
+        if turn < RANDOM_TURNS:
+            chosen = F.min_by(F.struct("head", "component"), F.xxhash64("head", "band", F.lit(turn)))
+            other = apart.groupBy("band").agg(chosen.alias("c")).select("band", "c.*")
         pairs = (
             apart.select("band", F.col("head").alias("a"), F.col("component").alias("of_a"))
             .join(other.select("band", F.col("head").alias("b"), F.col("component").alias("of_b")), "band")
-            .where("of_a <> of_b" if centres else "of_a < of_b")
-            .select("a", "b")
+            .where("of_a <> of_b" if turn < RANDOM_TURNS else "of_a < of_b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
         more = stored(confirmed(pairs, sets), "confirmed")
-        if more.isEmpty():
-            continue
-        links = links.union(more)
-        joined = connected_components(links)
+        if not more.isEmpty():
+            links = links.union(more)
+            joined = connected_components(links)
     heads_of = classes.select("digest", "head").join(joined.withColumnRenamed("node", "head"), "head", "left")
     final = stored(heads_of.select("digest", F.coalesce("component", "head").alias("component")), "components")
     known = prints.select("doc_id", "n_shingles", "digest").join(small_side(final), "digest", "left")
