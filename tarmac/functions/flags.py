@@ -32,9 +32,15 @@ def _raw(c: Column | str) -> Column:
     return col.cast("string")
 
 
+def plain_number(text: Column) -> Column:
+    """The text's value if it is written as a decimal number, else NULL.  Spark's
+    own cast also takes forms such as '1f' and '0x1p0', which are no flags."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("double"))
+
+
 def _general_is_set(raw: Column) -> Column:
     text = F.trim(raw)
-    return F.coalesce((F.lower(text) == F.lit("true")) | (text.try_cast("double") == F.lit(1.0)), F.lit(False))
+    return F.coalesce((F.lower(text) == F.lit("true")) | (plain_number(text) == F.lit(1.0)), F.lit(False))
 
 
 def flag_is_set(c: Column | str) -> Column:
@@ -54,7 +60,7 @@ def flag_is_recognised(c: Column | str) -> Column:
     raw = _raw(c)
     text = F.trim(raw)
     general = F.coalesce(
-        (text == F.lit("")) | F.lower(text).isin("true", "false") | text.try_cast("double").isin(0.0, 1.0),
+        (text == F.lit("")) | F.lower(text).isin("true", "false") | plain_number(text).isin(0.0, 1.0),
         F.lit(False),
     )
     return F.when(raw.isNull() | raw.isin(*COMMON_SET_TEXTS, *COMMON_UNSET_TEXTS), F.lit(True)).otherwise(general)

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.flags import flag_is_set
+from tarmac.functions.flags import flag_is_set, plain_number
 
 CATEGORICAL = ["Carrier", "Origin", "Dest", "dep_hour", "month", "weekday"]
 TEST_DAYS_OF_MONTH = (7, 14, 21, 28)
@@ -31,7 +31,7 @@ TEST_DAYS_OF_MONTH = (7, 14, 21, 28)
 def known_delay_flag(c: str = "DepDel15") -> Column:
     """The flag text is 'true', 'false' or a number equal to 0 or 1."""
     text = F.trim(F.col(c).cast("string"))
-    return F.coalesce(F.lower(text).isin("true", "false") | text.try_cast("double").isin(0.0, 1.0), F.lit(False))
+    return F.coalesce(F.lower(text).isin("true", "false") | plain_number(text).isin(0.0, 1.0), F.lit(False))
 
 
 def usable_rows(flights: DataFrame) -> DataFrame:

@@ -5,30 +5,98 @@ storage root, then the table is pointed at it with one
 ``ALTER TABLE ... SET LOCATION`` (or created there).  Readers see the old
 or the new contents, never a mix; a write that stops part-way leaves an
 unreferenced folder and the table unchanged.
+
+Each snapshot has one successor at most: a writer claims that place by creating a
+file that must not exist yet.  Whoever comes second reads the new contents and makes its
+change again, so concurrent writers lose nothing.  Readers follow the claims
+too, so a writer that stops between its claim and the switch holds nobody up.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+CLAIMS = "_successors"
+
 
 def new_snapshot_folder(root: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{root.rstrip('/')}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def switch_to_snapshot(spark: SparkSession, table: str, root: str, contents: DataFrame) -> str:
-    """Write ``contents`` as a new snapshot of ``table`` and switch the table
-    to it (creating the table on first use).  Returns the folder."""
-    folder = new_snapshot_folder(root)
-    contents.write.mode("errorifexists").parquet(folder)
-    if spark.catalog.tableExists(table):
+def _claim_path(spark: SparkSession, folder: str):
+    root, _, name = folder.rstrip("/").rpartition("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{CLAIMS}/{name}")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _successor(spark: SparkSession, folder: str) -> str | None:
+    """The snapshot that replaced ``folder``, once its claim is complete."""
+    files, path = _claim_path(spark, folder)
+    if not files.exists(path):
+        return None
+    name = spark.read.text(path.toString()).first()
+    return f"{folder.rstrip('/').rpartition('/')[0]}/{name.value}" if name else None
+
+
+def _claim(spark: SparkSession, folder: str, successor: str) -> bool:
+    """Make ``successor`` the one that follows ``folder``; False if another is."""
+    files, path = _claim_path(spark, folder)
+    if files.exists(path):
+        return False
+    try:
+        stream = files.create(path, False)
+    except Exception:
+        if files.exists(path):
+            return False
+        raise
+    stream.write(bytearray(successor.rpartition("/")[2].encode()))
+    stream.close()
+    return True
+
+
+def current_folder(spark: SparkSession, table: str) -> str:
+    """Folder of the newest snapshot; the table is switched to it if needed."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    located = folder = rows[-1]["data_type"]
+    while following := _successor(spark, folder):
+        folder = following
+    if folder != located:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-        spark.sql(f"REFRESH TABLE {table}")
-    else:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in contents.schema.fields)
-        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {table}")
     return folder
+
+
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """Current contents, also where another session changed the table."""
+    current_folder(spark, table)
+    return spark.table(table)
+
+
+def change_table(spark: SparkSession, table: str, root: str, change: Callable[[DataFrame | None], DataFrame]) -> str:
+    """Replace the contents by ``change(contents)``, or create the table from
+    ``change(None)``.  ``change`` is called again if another writer came first.
+    Returns the new folder."""
+    while True:
+        folder = new_snapshot_folder(root)
+        if not spark.catalog.tableExists(table):
+            contents = change(None)
+            contents.write.mode("errorifexists").parquet(folder)
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in contents.schema.fields)
+            try:
+                spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{folder}'")
+                return folder
+            except AnalysisException:
+                if not spark.catalog.tableExists(table):
+                    raise
+                continue
+        base = current_folder(spark, table)
+        change(spark.table(table)).write.mode("errorifexists").parquet(folder)
+        if _claim(spark, base, folder):
+            current_folder(spark, table)
+            return folder

@@ -30,13 +30,14 @@ by the table, as in the warehouse itself.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.quality import split_loadable
-from tarmac.plans.snapshots import switch_to_snapshot
+from tarmac.plans.snapshots import change_table, read_snapshot
 from tarmac.schemas import KEY_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 
 LOAD_ID_COLUMN = "load_id"
@@ -70,11 +71,11 @@ class WarehouseTarget:
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         """Current snapshot with the load id column."""
-        return spark.table(self.table)
+        return read_snapshot(spark, self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current contents in the warehouse columns and types."""
-        return spark.table(self.table).select(*WAREHOUSE_COLUMNS)
+        return self.read_all(spark).select(*WAREHOUSE_COLUMNS)
 
     def count(self, spark: SparkSession) -> int:
         return self.read_all(spark).count() if self.exists(spark) else 0
@@ -89,11 +90,10 @@ class WarehouseTarget:
         return bool(rows.limit(1).count())
 
     def append_rows(self, spark: SparkSession, rows: DataFrame) -> None:
-        contents = self.read_all(spark).unionByName(rows) if self.exists(spark) else rows
-        publish_snapshot(spark, self, contents)
+        publish_snapshot(spark, self, lambda current: rows if current is None else current.unionByName(rows))
 
     def replace_rows(self, spark: SparkSession, rows: DataFrame) -> None:
-        publish_snapshot(spark, self, rows)
+        publish_snapshot(spark, self, lambda current: rows)
 
 
 @dataclass(frozen=True)
@@ -155,19 +155,22 @@ def _with_load_id(rows: DataFrame, load_id: str | None) -> DataFrame:
     return rows.select(*WAREHOUSE_COLUMNS, F.lit(load_id).cast("string").alias(LOAD_ID_COLUMN))
 
 
-def publish_snapshot(spark: SparkSession, target: WarehouseTarget, contents: DataFrame) -> str:
-    """Write ``contents`` as a new snapshot and switch the table to it in
-    one metadata step (creating the table if needed).  Returns the folder."""
-    typed = contents.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA.fields],
-        F.col(LOAD_ID_COLUMN).cast("string").alias(LOAD_ID_COLUMN),
-    )
-    return switch_to_snapshot(spark, target.table, target.root, typed)
+def publish_snapshot(spark: SparkSession, target: WarehouseTarget, change: Callable[[DataFrame | None], DataFrame]) -> str:
+    """Write what ``change`` makes of the current contents (None for a new table)
+    as a new snapshot and switch the table to it.  Returns the folder."""
+
+    def typed(current: DataFrame | None) -> DataFrame:
+        return change(current).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA.fields],
+            F.col(LOAD_ID_COLUMN).cast("string").alias(LOAD_ID_COLUMN),
+        )
+
+    return change_table(spark, target.table, target.root, typed)
 
 
 def create_table(spark: SparkSession, target: WarehouseTarget, rows: DataFrame, load_id: str | None = None) -> None:
     """Create the target from existing rows in warehouse types."""
-    publish_snapshot(spark, target, _with_load_id(rows, load_id))
+    publish_snapshot(spark, target, lambda current: _with_load_id(rows, load_id))
 
 
 @dataclass
@@ -190,7 +193,7 @@ class LoadReport:
 def _quarantine(spark: SparkSession, quarantined: DataFrame, quarantine_dir: str | None, load_id: str) -> dict[str, int]:
     """Write quarantined rows (with reasons) and count them per reason."""
     if quarantine_dir:
-        quarantined.withColumn(LOAD_ID_COLUMN, F.lit(load_id)).write.mode("append").parquet(
+        quarantined.withColumn(LOAD_ID_COLUMN, F.lit(load_id)).write.mode("ignore").parquet(
             f"{quarantine_dir.rstrip('/')}/load_id={load_id}"
         )
     counts = quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect()
@@ -227,7 +230,8 @@ def load_batch(
 
     loadable, quarantined = split_loadable(typed_batch)
     report.source_rows = loadable.count()
-    report.quarantine_reasons = _quarantine(spark, quarantined, quarantine_dir, load_id)
+    loads = not exists or mode in ("append", "overwrite")
+    report.quarantine_reasons = _quarantine(spark, quarantined, quarantine_dir if loads else None, load_id)
     report.quarantined_rows = quarantined.count()
     batch = _with_load_id(loadable, load_id)
 
@@ -253,7 +257,12 @@ def load_batch(
             target.replace_rows(spark, batch)
 
     report.rows_after = target.count(spark)
-    report.status = "match" if report.rows_after == report.expected_rows else "mismatch"
+    kept_all = report.rows_after == report.expected_rows
+    if mode == "append" and isinstance(target, WarehouseTarget):
+        # Other loads may add rows meanwhile; this batch must be there whole and nothing gone.
+        own = target.read_all(spark).where(F.col(LOAD_ID_COLUMN) == F.lit(load_id)).count()
+        kept_all = own == report.source_rows and report.rows_after >= report.expected_rows
+    report.status = "match" if kept_all else "mismatch"
     return report
 
 
@@ -284,7 +293,7 @@ def replace_batch_dates(
     kept = current.join(dates, on="date", how="left_anti")
     report.details["rows_removed"] = report.rows_before - kept.count()
     report.details["rows_added"] = report.source_rows
-    publish_snapshot(spark, target, kept.unionByName(batch))
+    publish_snapshot(spark, target, lambda now: now.join(dates, on="date", how="left_anti").unionByName(batch))
     report.expected_rows = report.rows_before - report.details["rows_removed"] + report.source_rows
     report.rows_after = target.count(spark)
     report.status = "match" if report.rows_after == report.expected_rows else "mismatch"
@@ -333,7 +342,7 @@ def merge_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFr
     nothing."""
     keys = rows.select(*KEY_COLUMNS)
     if not target.exists(spark):
-        publish_snapshot(spark, target, rows)
+        publish_snapshot(spark, target, lambda current: rows)
         return {"keys_inserted": rows.count(), "keys_updated": 0, "keys_untouched": 0, "rows_untouched": 0}
     current = target.read_all(spark)
     table_keys = current.select(*KEY_COLUMNS).distinct()
@@ -341,7 +350,7 @@ def merge_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFr
     untouched_keys = table_keys.join(keys, on=KEY_COLUMNS, how="left_anti").count()
     kept = current.join(keys, on=KEY_COLUMNS, how="left_anti")
     kept_rows = kept.count()
-    publish_snapshot(spark, target, kept.unionByName(rows))
+    publish_snapshot(spark, target, lambda now: now.join(keys, on=KEY_COLUMNS, how="left_anti").unionByName(rows))
     return {
         "keys_inserted": rows.count() - matched_keys,
         "keys_updated": matched_keys,

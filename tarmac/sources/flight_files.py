@@ -88,7 +88,7 @@ def read_flight_files(
         reader = reader.option("basePath", base_path)
     df = reader.csv(paths if isinstance(paths, str) else list(paths))
     if "src_file" not in df.columns:
-        df = df.withColumn("src_file", F.col("_metadata.file_name"))
+        df = df.withColumn("src_file", F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))))
     if "loaded_at" not in df.columns:
         df = df.withColumn("loaded_at", F.col("_metadata.file_modification_time").cast("string"))
     return conform_flight_columns(df)

@@ -16,10 +16,14 @@ from tarmac.sources.flight_files import LANDING_FILE_COLUMNS, NO_NULL_TEXT, conf
 from tarmac.streaming.sinks import KeyedTable
 
 
+# Spark skips files older than a week (against the newest one) unless told otherwise.
+ANY_AGE = "36500d"
+
+
 def read_flight_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flight CSV files as a stream, oldest arrival first.  Files are picked
     up in modification-time order; each micro-batch takes at most
-    ``max_files_per_trigger`` new files."""
+    ``max_files_per_trigger`` new files.  A file is read however old it is."""
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in LANDING_FILE_COLUMNS] + [T.StructField("src_file", T.StringType())]
     )
@@ -28,6 +32,7 @@ def read_flight_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
         .option("header", True)
         .option("nullValue", NO_NULL_TEXT)
         .option("latestFirst", False)
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.plans.snapshots import switch_to_snapshot
+from tarmac.plans.snapshots import change_table, read_snapshot
 
 
 @dataclass(frozen=True)
@@ -29,19 +29,16 @@ class KeyedTable:
         return spark.catalog.tableExists(self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.table(self.table)
-
-    def _publish(self, spark: SparkSession, contents: DataFrame) -> None:
-        switch_to_snapshot(spark, self.table, self.root, contents)
+        return read_snapshot(spark, self.table)
 
     def replace_keys(self, rows: DataFrame) -> None:
         """Replace the rows of every key present in ``rows``."""
-        spark = rows.sparkSession
-        if not self.exists(spark):
-            self._publish(spark, rows)
-            return
-        current = self.read(spark)
         changed = rows.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
-        match = reduce(lambda a, b: a & b, [current[k].eqNullSafe(changed[f"_k_{k}"]) for k in self.keys])
-        kept = current.join(changed, match, "left_anti")
-        self._publish(spark, kept.unionByName(rows.select(*current.columns)))
+
+        def change(current: DataFrame | None) -> DataFrame:
+            if current is None:
+                return rows
+            match = reduce(lambda a, b: a & b, [current[k].eqNullSafe(changed[f"_k_{k}"]) for k in self.keys])
+            return current.join(changed, match, "left_anti").unionByName(rows.select(*current.columns))
+
+        change_table(rows.sparkSession, self.table, self.root, change)

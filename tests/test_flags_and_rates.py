@@ -72,3 +72,9 @@ def test_warehouse_percentage(spark):
     got = [r[0] for r in df.select(to_warehouse_percentage("x")).collect()]
     assert [None if g is None else float(g) for g in got] == [14.37, 999.99, None, None, None, 3.13]
     assert not any(isinstance(g, float) and math.isnan(g) for g in got)
+
+
+def test_java_number_forms_are_unset(spark):
+    rows = [("1f",), ("1d",), ("1D",), ("0x1p0",), ("\t1",), ("NaN",)]
+    df = spark.createDataFrame(rows, "v string")
+    assert [r[0] for r in df.select(flag_is_set("v")).collect()] == [False] * len(rows)

@@ -118,3 +118,17 @@ def test_incremental_run_after_a_stop_mid_statistics_write(spark, scratch):
     assert rows(current_statistics(spark, state)) == rows(expected)
     again = run_incremental(spark, landing, state)
     assert again.applied_runs == 0 and again.rewritten_months == 0
+
+
+def test_run_ids_follow_earlier_ones_of_a_faster_clock():
+    from tarmac.plans.incremental import new_run_id
+
+    ahead = "29990101T000000000000-abcdef"
+    assert new_run_id([ahead]) > ahead
+
+
+def test_a_file_name_with_a_space_is_counted_once(spark, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    write_file(landing, "jan 2019.csv", delivery(2, 0))
+    assert run_incremental(spark, landing, state).new_files == 1
+    assert run_incremental(spark, landing, state).new_files == 0
