@@ -104,8 +104,12 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     prints = stored(fingerprints(rows), "fingerprints")
     classes = stored(prints.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("head"), F.any_value("bands").alias("bands")), "classes")
     members = classes.where("head is not null").select("head", F.explode("bands").alias("band"))
-    shared = stored(members.groupBy("band").agg(F.min("head").alias("centre"), F.max("head").alias("last")).where("centre < last").select("band", "centre"), "bands")
+    shared = stored(members.groupBy("band").agg(F.count("*").alias("n"), F.min("head").alias("low"), F.max("head").alias("high")).where("low < high").select("band", "n"), "bands")
     members = stored(members.join(small_side(shared), "band"), "band-members")
+    # A text that many others were made from shares the most bands: it comes first as a centre.
+    weights = small_side(stored(members.groupBy("head").agg(F.sum("n").alias("weight")), "weights"))
+    members = stored(members.join(weights, "head").select("band", "head", "weight"), "weighted-members")
+    centres = stored(members.groupBy("band").agg(F.max(F.struct("weight", "head")).alias("centre")), "centres")
     heads = small_side(stored(members.select(F.col("head").alias("doc_id")).distinct(), "compared"))
 
     def of(sets: list[np.ndarray]) -> dict[str, pa.Array]:
@@ -113,9 +117,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     sets = stored(_per_text(rows.join(heads, "doc_id", "left_semi"), "shingles array<bigint>", of), "shingle-sets")
 
-    # First each document with one centre, then with one random member of each band
+    # First each document with its heaviest centre, then with one random member of each band
     # it shares, so that large groups grow together; last what is still apart.
-    links = stored(confirmed(members.where("head <> centre").groupBy(F.col("head").alias("a")).agg(F.min("centre").alias("b")), sets), "confirmed")
+    nearest = members.join(small_side(centres), "band").groupBy(F.col("head").alias("a")).agg(F.max("centre").alias("c"))
+    first = nearest.select("a", F.col("c.head").alias("b")).where("a <> b")
+    links = stored(confirmed(first, sets), "confirmed")
     joined = connected_components(links)
     for turn in range(RANDOM_TURNS + 1):
         label = joined.select(F.col("node").alias("head"), "component")

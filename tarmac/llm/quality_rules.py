@@ -28,8 +28,8 @@ COMMON_WORDS = {
 }
 """Share of all words that the commonest words of a language have in prose."""
 
-CHARACTER_DISTANCE = 0.185
-WORD_DISTANCE = 0.27
+CHARACTER_DISTANCE = 0.2
+WORD_DISTANCE = 0.3
 LEAST_CHARACTERS = 150
 LEAST_WORDS = 60
 
