@@ -9,6 +9,7 @@ second scan of the flights: the input row count is the sum of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from tarmac.operators.stats import airport_daily_stats, order_recent_first
 from tarmac.plans.staging import latest_complete_run, write_staged_csv
 from tarmac.schemas import STATS_SCHEMA
-from tarmac.sources.flight_files import read_flight_files
+from tarmac.sources.flight_files import DATE_FORMATS, NO_NULL_TEXT, read_flight_files
 from tarmac.sources.staged_files import read_staged_csv
 from tarmac.workspace import list_names, rename_path
 
@@ -41,13 +42,17 @@ def stage_statistics(stats: DataFrame, location: str, keep_surrounding_spaces: b
 
 
 def run_transform(
-    spark: SparkSession, input_location: str | list[str], staging_location: str, columns: list[str] | None = None
+    spark: SparkSession,
+    input_location: str | list[str],
+    staging_location: str,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    name_pattern: str = "*.csv",
 ) -> TransformReport:
     """Read every delivered flight file, compute airport-day statistics and
     stage them, replacing the previous output only once complete.
-    ``columns`` is the files' expected header (the landing columns by
-    default); files with another header fail the read."""
-    flights = read_flight_files(spark, input_location, columns=columns)
+    Columns are found by each file's header; a file without one of the five
+    that the statistics need fails the job, which then stages nothing."""
+    flights = read_flight_files(spark, input_location, date_formats, name_pattern=name_pattern)
     folder = stage_statistics(airport_daily_stats(flights), staging_location)
     staged = read_staged_csv(spark, folder)
     totals = staged.agg(F.count(F.lit(1)).alias("days"), F.sum("total_flights").alias("rows")).first()
@@ -99,6 +104,7 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NO_NULL_TEXT)
         .csv(path)
     )
     return text.select(

@@ -2,29 +2,29 @@
 
 A landing folder holds flight CSV files with a header row, either directly
 (``landing/<name>.csv``) or one folder per delivered file
-(``landing/src_file=<name>/part-*.csv``).  The reader binds columns **by
-name**: it gives Spark the expected header and sets ``enforceSchema=false``,
-so a file whose header differs (reordered or renamed columns) fails the read
-instead of being silently misread by position.  A malformed line inside a
-file does not stop the job: its fields read as NULL (permissive mode).  All
-fields are read as text and converted by name afterwards, which needs no
-inference pass over the data and keeps the flag columns as the text they
-were delivered as.
+(``landing/src_file=<name>/part-*.csv``).  Columns are found **by name**, file
+by file: they may stand in any order and case, and further columns are ignored.
+A file that lacks a needed column fails the read with the column's name.  A
+short or malformed line does not stop the job: the fields it lacks are NULL.
+All fields are read as text and converted afterwards, which needs no inference
+pass over the data and keeps the flag columns as the text they were delivered as.
 
 Each row carries ``src_file`` (the delivered file name) and ``loaded_at``
-(its arrival time).  When the files do not hold them as columns they come
-from the file metadata Spark exposes (``_metadata``).
+(its arrival time, from the file's age where the file has no such column).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import csv
+import re
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.schemas import FLIGHT_FILE_COLUMNS, RAW_FLIGHT_SCHEMA
+from tarmac.schemas import FLIGHT_FILE_COLUMNS, RAW_FLIGHT_SCHEMA, STAT_INPUT_COLUMNS
 from tarmac.workspace import path_exists
 
 # Columns a landing file holds: the flight columns plus the arrival stamp.
@@ -39,59 +39,122 @@ FILE_FOLDER_PREFIX = "src_file="
 NO_NULL_TEXT = "\u0000"
 
 
-def _text_schema(columns: list[str]) -> T.StructType:
+# Date text of the files unless a job names other formats.
+DATE_FORMATS = ("yyyy-MM-dd",)
+# Local paths are written with one or three slashes.
+LOCAL_ROOT = "^file:/+"
+# Headers are read ahead of the scan, so many at a time.
+HEADER_READERS = 32
+ABSENT = -1
+# Up to so many files their layouts (about 200 bytes each) are sent to every executor.
+SMALL_LAYOUT_TABLE = 200_000
+
+
+class MissingColumnError(ValueError):
+    """A delivered file lacks a column that the job needs."""
+
+
+def text_schema(columns: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def _typed(name: str, text) -> F.Column:
+def _typed(name: str, text: Column, date_formats: Sequence[str]) -> Column:
     dtype = RAW_FLIGHT_SCHEMA[name].dataType
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.DateType):
-        return F.try_to_date(text, "yyyy-MM-dd")
-    if isinstance(dtype, T.TimestampType):
-        return F.trim(text).try_cast("timestamp")
+        return F.coalesce(*[F.try_to_date(text, f) for f in date_formats])
     return F.trim(text).try_cast(dtype)
 
 
-def conform_flight_columns(df: DataFrame) -> DataFrame:
-    """Convert the known flight columns from text to their types, by name.
-    Flag columns stay text; unknown columns pass through."""
-    known = set(RAW_FLIGHT_SCHEMA.fieldNames())
-    out = df.select(
-        *[(_typed(c, F.col(c)) if c in known else F.col(c)).alias(c) for c in df.columns]
-    )
-    ordered = [c for c in RAW_FLIGHT_SCHEMA.fieldNames() if c in out.columns]
-    return out.select(*ordered, *[c for c in out.columns if c not in known])
+def conform_flight_columns(df: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """The flight columns in their order, converted from text to their types.
+    Flag columns stay text."""
+    return df.select(*[_typed(c, F.col(c), date_formats).alias(c) for c in RAW_FLIGHT_SCHEMA.fieldNames()])
+
+
+def delivered_file_name() -> Column:
+    """Name of the delivered file a row was read from: that of its
+    ``src_file=`` folder, else of the file itself."""
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    folder = F.regexp_extract("_metadata.file_path", f"/{FILE_FOLDER_PREFIX}([^/]*)/", 1)
+    # Spark escapes folder names itself before the path is escaped as a whole.
+    return F.when(folder != "", decoded(decoded(folder))).otherwise(decoded(F.col("_metadata.file_name")))
+
+
+def _read_header(spark: SparkSession, file_url: str) -> list[str]:
+    """Column names in the first line that is not blank, in lower case; none for an empty file."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_url))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = lines.readLine()
+        while line is not None and not line.strip():
+            line = lines.readLine()
+    finally:
+        stream.close()
+    return [name.strip().lower() for name in next(csv.reader([line.lstrip("\ufeff")]))] if line else []
 
 
 def read_flight_files(
     spark: SparkSession,
     paths: str | list[str],
-    columns: list[str] | None = None,
-    base_path: str | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    needed: Sequence[str] = tuple(STAT_INPUT_COLUMNS),
+    name_pattern: str = "*.csv",
 ) -> DataFrame:
     """Read flight CSV files (a folder, a glob or a list of paths) as one table
-    with typed columns, ``src_file`` and ``loaded_at``."""
-    cols = columns or LANDING_FILE_COLUMNS
-    reader = (
-        spark.read.schema(_text_schema(cols))
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", NO_NULL_TEXT)
-        .option("multiLine", False)
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", False)
-    )
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    df = reader.csv(paths if isinstance(paths, str) else list(paths))
-    if "src_file" not in df.columns:
-        df = df.withColumn("src_file", F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))))
-    if "loaded_at" not in df.columns:
-        df = df.withColumn("loaded_at", F.col("_metadata.file_modification_time").cast("string"))
-    return conform_flight_columns(df)
+    of typed flight columns with ``src_file`` and ``loaded_at``.
+
+    Only the first line of each file is read ahead.  The files are then read in
+    one scan, however many layouts they have.  A column that a file lacks is
+    NULL in its rows, unless it is ``needed``.  Dates may follow any of
+    ``date_formats``; other text is a missing date."""
+    paths = paths if isinstance(paths, str) else list(paths)
+
+    def scan(columns: Iterable[str]) -> DataFrame:
+        return (
+            spark.read.schema(text_schema(columns))
+            .option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("nullValue", NO_NULL_TEXT)
+            .option("pathGlobFilter", name_pattern)
+            .option("recursiveFileLookup", True)
+            .csv(paths)
+        )
+
+    files = scan(["line"]).inputFiles()
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = dict(zip(files, pool.map(lambda f: _read_header(spark, f), files)))
+    headers = {file: header for file, header in headers.items() if header}
+    for file, header in headers.items():
+        missing = [c for c in needed if c.lower() not in header]
+        if missing:
+            raise MissingColumnError(f"{file} has no column {', '.join(missing)}")
+
+    # Where each column stands in a file, or ABSENT.
+    layouts = {f: tuple(h.index(c.lower()) if c.lower() in h else ABSENT for c in LANDING_FILE_COLUMNS) for f, h in headers.items()}
+    fields = [f"field_{i}" for i in range(max(map(len, headers.values()), default=1))]
+    rows = scan(fields).select("*", delivered_file_name().alias("src_file"), F.col("_metadata.file_modification_time").alias("arrived"), F.regexp_replace("_metadata.file_path", LOCAL_ROOT, "file:/").alias("file"))
+    if len(set(layouts.values())) <= 1:
+        places = next(iter(layouts.values()), (ABSENT,) * len(LANDING_FILE_COLUMNS))
+        found = [F.lit(None).cast("string") if p == ABSENT else F.col(fields[p]) for p in places]
+    else:
+        names = [f"place_{c}" for c in LANDING_FILE_COLUMNS]
+        table = spark.createDataFrame(
+            [(re.sub(LOCAL_ROOT, "file:/", file), *places) for file, places in layouts.items()],
+            "file string, " + ", ".join(f"{n} int" for n in names),
+        )
+        rows = rows.join(F.broadcast(table) if len(layouts) <= SMALL_LAYOUT_TABLE else table, "file", "left")
+        unknown = F.raise_error(F.concat(F.lit("a file arrived during the read: "), "file")).cast("int")
+        found = [F.get(F.array(*fields), F.coalesce(n, unknown)) for n in names]
+    text = dict(zip(LANDING_FILE_COLUMNS, found))
+    text["loaded_at"] = F.coalesce(text["loaded_at"], F.col("arrived").cast("string"))
+    return conform_flight_columns(rows.select(*[c.alias(n) for n, c in text.items()], "src_file"), date_formats)
 
 
 def _unique(names: Iterable[str]) -> list[str]:
@@ -117,7 +180,7 @@ def read_listed_flight_files(spark: SparkSession, landing_dir: str, names: Itera
                 break
     if not paths:
         raise FileNotFoundError(f"none of the listed flight files exists under {landing_dir}")
-    return read_flight_files(spark, paths, base_path=root)
+    return read_flight_files(spark, paths)
 
 
 def infer_flight_file_schema(spark: SparkSession, paths: str | list[str], sampling_ratio: float = 1.0) -> T.StructType:

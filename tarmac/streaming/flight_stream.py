@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.flags import flag_is_set
@@ -12,7 +11,7 @@ from tarmac.functions.rates import percentage
 from tarmac.operators.quality import conform_to_warehouse, is_loadable
 from tarmac.operators.stats import airport_daily_stats
 from tarmac.plans.warehouse import LOAD_ID_COLUMN, WarehouseTarget, merge_rows_by_key
-from tarmac.sources.flight_files import LANDING_FILE_COLUMNS, NO_NULL_TEXT, conform_flight_columns
+from tarmac.sources.flight_files import LANDING_FILE_COLUMNS, NO_NULL_TEXT, conform_flight_columns, delivered_file_name, text_schema
 from tarmac.streaming.sinks import KeyedTable
 
 
@@ -23,20 +22,21 @@ ANY_AGE = "36500d"
 def read_flight_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flight CSV files as a stream, oldest arrival first.  Files are picked
     up in modification-time order; each micro-batch takes at most
-    ``max_files_per_trigger`` new files.  A file is read however old it is."""
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in LANDING_FILE_COLUMNS] + [T.StructField("src_file", T.StringType())]
-    )
+    ``max_files_per_trigger`` new files.  A file is read however old it is.
+    Its header must be that of the landing files: another one stops the stream,
+    since a stream cannot look at files before it reads them."""
     reader = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(text_schema(LANDING_FILE_COLUMNS))
         .option("header", True)
+        .option("enforceSchema", False)
+        .option("recursiveFileLookup", True)
         .option("nullValue", NO_NULL_TEXT)
         .option("latestFirst", False)
         .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform_flight_columns(reader.csv(landing_dir))
+    return conform_flight_columns(reader.csv(landing_dir).withColumn("src_file", delivered_file_name()))
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:

@@ -9,7 +9,7 @@ import pytest
 
 from tarmac.operators.stats import airport_daily_stats, order_recent_first
 from tarmac.plans.transform import read_staged_output, run_transform
-from tarmac.sources.flight_files import read_flight_files
+from tarmac.sources.flight_files import MissingColumnError, read_flight_files
 
 HEADER = "FlightDate,Carrier,Origin,Cancelled,Diverted,DepDel15"
 PART_A = [
@@ -50,7 +50,7 @@ def landing(scratch):
 
 
 def test_golden_statistics_in_order(spark, landing):
-    flights = read_flight_files(spark, landing, columns=COLUMNS)
+    flights = read_flight_files(spark, landing)
     got = [tuple(r) for r in order_recent_first(airport_daily_stats(flights)).collect()]
     assert got == EXPECTED
 
@@ -62,7 +62,7 @@ def test_flag_encodings_give_the_same_result(spark, scratch):
     }
     folder = os.path.join(scratch, "recoded")
     write_files(folder, recoded)
-    got = [tuple(r) for r in order_recent_first(airport_daily_stats(read_flight_files(spark, folder, columns=COLUMNS))).collect()]
+    got = [tuple(r) for r in order_recent_first(airport_daily_stats(read_flight_files(spark, folder))).collect()]
     assert got == EXPECTED
 
 
@@ -70,7 +70,7 @@ def test_odd_flag_values_count_only_as_flights(spark, scratch):
     lines = [f"2019-05-05,XA,ATL,{v},{v},{v}" for v in ["2", "-1", "1.5", "NA", "", "yes"]]
     folder = os.path.join(scratch, "odd")
     write_files(folder, {"odd.csv": lines})
-    row = airport_daily_stats(read_flight_files(spark, folder, columns=COLUMNS)).first()
+    row = airport_daily_stats(read_flight_files(spark, folder)).first()
     assert tuple(row)[2:6] == (6, 0, 0, 0)
 
 
@@ -79,7 +79,7 @@ def test_rounding_ties(spark, scratch):
     lines += ["2019-05-06,XA,ATL,False,False,1.0"] + ["2019-05-06,XA,ATL,False,False,0.0"] * 31
     folder = os.path.join(scratch, "ties")
     write_files(folder, {"ties.csv": lines})
-    got = {r["date"].day: r["delay_percentage"] for r in airport_daily_stats(read_flight_files(spark, folder, columns=COLUMNS)).collect()}
+    got = {r["date"].day: r["delay_percentage"] for r in airport_daily_stats(read_flight_files(spark, folder)).collect()}
     assert got == {5: 14.37, 6: 3.13}
 
 
@@ -87,23 +87,43 @@ def test_null_keys_form_groups_sorted_last_and_first(spark, scratch):
     lines = ["2019-05-05,XA,,False,False,1.0", ",XA,ATL,False,False,0.0", "2019-05-05,XA,ATL,False,False,0.0", "2019-05-05,XA,KATL,False,False,0.0"]
     folder = os.path.join(scratch, "nulls")
     write_files(folder, {"n.csv": lines})
-    got = [(r["airport"], r["date"]) for r in order_recent_first(airport_daily_stats(read_flight_files(spark, folder, columns=COLUMNS))).collect()]
+    got = [(r["airport"], r["date"]) for r in order_recent_first(airport_daily_stats(read_flight_files(spark, folder))).collect()]
     assert got == [(None, dt.date(2019, 5, 5)), ("ATL", dt.date(2019, 5, 5)), ("KATL", dt.date(2019, 5, 5)), ("ATL", None)]
 
 
-def test_reordered_header_fails_instead_of_misreading(spark, scratch):
-    folder = os.path.join(scratch, "reordered")
-    write_files(folder, {"part_a.csv": PART_A})
-    swapped = ["FlightDate,Carrier,Origin,Diverted,Cancelled,DepDel15", *PART_B]
-    with open(os.path.join(folder, "part_b.csv"), "w") as f:
-        f.write("\n".join(swapped) + "\n")
-    with pytest.raises(Exception):
-        airport_daily_stats(read_flight_files(spark, folder, columns=COLUMNS)).collect()
+def test_columns_are_found_by_name(spark, scratch):
+    folder = os.path.join(scratch, "layouts")
+    os.makedirs(folder)
+    files = {
+        "plain.csv": "FlightDate,Origin,DepDel15,Cancelled,Diverted\n2019-05-05,ATL,1.00,False,False\n",
+        "re ordered+.csv": "DIVERTED,Cancelled,Origin,FlightDate,DepDel15\r\nTrue,0.0,ATL,5/5/2019,0.0\r\n\r\nTrue,0.0,ATL\r\n",
+        "wider.csv": 'FlightDate,Note,Origin,Remark,Cancelled,Diverted,DepDel15\n2019-05-05,7,001,"a, b",1,0,1\nNA,7,ATL ,,1,0,1\n',
+        "header only.csv": "Origin,FlightDate,DepDel15,Cancelled,Diverted,More\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    flights = read_flight_files(spark, folder, ["yyyy-MM-dd", "M/d/yyyy"])
+    got = {tuple(r)[:6] for r in airport_daily_stats(flights).collect()}
+    day = dt.date(2019, 5, 5)
+    assert got == {("ATL", day, 2, 1, 0, 1), ("ATL", None, 1, 0, 0, 1), ("001", day, 1, 1, 1, 0), ("ATL ", None, 1, 1, 1, 0)}
+    assert {r[0] for r in flights.select("src_file").distinct().collect()} == {"plain.csv", "re ordered+.csv", "wider.csv"}
+
+
+def test_missing_column_is_named(spark, scratch):
+    folder = os.path.join(scratch, "lacking")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "f.csv"), "w") as f:
+        f.write("FlightDate,Origin,DepDel15,Cancelled\n2019-05-05,ATL,1,0\n")
+    with pytest.raises(MissingColumnError, match="Diverted"):
+        run_transform(spark, folder, os.path.join(scratch, "staged"))
+    assert not os.path.exists(os.path.join(scratch, "staged"))
 
 
 def test_transform_job_stages_and_reports(spark, landing, scratch):
     staging = os.path.join(scratch, "staged")
-    report = run_transform(spark, landing, staging, columns=COLUMNS)
+    report = run_transform(spark, landing, staging)
     assert (report.input_rows, report.airport_days) == (9, 5)
     staged = sorted(tuple(r) for r in read_staged_output(spark, staging).collect())
     assert staged == sorted(EXPECTED)
@@ -112,6 +132,6 @@ def test_transform_job_stages_and_reports(spark, landing, scratch):
 def test_empty_input_gives_no_rows_and_all_columns(spark, scratch):
     folder = os.path.join(scratch, "empty")
     write_files(folder, {"e.csv": []})
-    stats = airport_daily_stats(read_flight_files(spark, folder, columns=COLUMNS))
+    stats = airport_daily_stats(read_flight_files(spark, folder))
     assert stats.count() == 0
     assert len(stats.columns) == 9

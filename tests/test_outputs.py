@@ -55,8 +55,7 @@ def test_command_line_jobs(spark, scratch):
     landing = os.path.join(scratch, "landing")
     write_files(landing, {"part_a.csv": PART_A, "part_b.csv": PART_B})
     staged = os.path.join(scratch, "staged")
-    # the golden files carry six columns; the command line reads full landing files
-    assert main(["transform", "--input", landing, "--staging", staged]) == 1
+    assert main(["transform", "--input", landing, "--staging", staged]) == 0
     full = os.path.join(scratch, "full")
     os.makedirs(full)
     from tarmac.sources.flight_files import LANDING_FILE_COLUMNS
