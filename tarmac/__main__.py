@@ -3,6 +3,9 @@
     python -m tarmac transform --input <landing folder> --staging <staging folder>
     python -m tarmac load --staging <staging folder> --table db.airport_daily_stats \\
         --root <snapshot folder> --mode append
+    python -m tarmac load --staging <staging folder> --format jdbc --option url=jdbc:... \\
+        --table airport_daily_stats --mode append
+    python -m tarmac repair --table db.airport_daily_stats --root <snapshot folder>
     python -m tarmac refresh --input ... --staging ... --table ... --root ...
     python -m tarmac incremental --input ... --state ...
     python -m tarmac stream --input <landing folder> --table db.airport_daily_stats_live \\
@@ -38,12 +41,21 @@ def main(argv: list[str] | None = None) -> int:
     t = jobs.add_parser("transform", help="flight files -> staged airport-day statistics")
     t.add_argument("--input", required=True)
     t.add_argument("--staging", required=True)
+    t.add_argument("--date-format", action="append", help="format of flight dates, e.g. M/d/yyyy; may be repeated (default yyyy-MM-dd)")
+    t.add_argument("--files", default="*.csv", help="pattern of the file names")
     ld = jobs.add_parser("load", help="staged statistics -> warehouse table")
     ld.add_argument("--staging", required=True)
     ld.add_argument("--table", required=True)
-    ld.add_argument("--root", required=True, help="folder holding the table's snapshots")
+    where = ld.add_mutually_exclusive_group(required=True)
+    where.add_argument("--root", help="folder holding the snapshots of a catalog table")
+    where.add_argument("--format", help="connector of a table outside the catalog")
+    ld.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="connector option; may be repeated")
+    ld.add_argument("--quarantine", default=None, help="folder for rows that break the table's keys (default: below --root)")
     ld.add_argument("--mode", default="append", choices=["append", "overwrite", "error", "ignore", "replace_dates", "upsert"])
     ld.add_argument("--load-id", default=None)
+    rp = jobs.add_parser("repair", help="keep one row per key of the warehouse table")
+    rp.add_argument("--table", required=True)
+    rp.add_argument("--root", required=True)
     r = jobs.add_parser("refresh", help="transform, then overwrite the warehouse table")
     r.add_argument("--input", required=True)
     r.add_argument("--staging", required=True)
@@ -68,15 +80,20 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.job == "transform":
             from tarmac.plans.transform import run_transform
+            from tarmac.sources.flight_files import DATE_FORMATS
 
-            print(_report(run_transform(spark, args.input, args.staging)))
+            print(_report(run_transform(spark, args.input, args.staging, args.date_format or DATE_FORMATS, args.files)))
         elif args.job == "load":
             from tarmac.plans import warehouse
             from tarmac.plans.transform import read_staged_output
 
-            target = warehouse.WarehouseTarget(args.table, args.root)
+            if args.format:
+                options = dict(option.split("=", 1) for option in args.option)
+                target = warehouse.connector_target(args.format, options, args.table)
+            else:
+                target = warehouse.WarehouseTarget(args.table, args.root)
             staged = read_staged_output(spark, args.staging)
-            quarantine = f"{args.root.rstrip('/')}/_quarantine"
+            quarantine = args.quarantine or (f"{args.root.rstrip('/')}/_quarantine" if args.root else None)
             if args.mode == "replace_dates":
                 report = warehouse.replace_batch_dates(spark, staged, target, args.load_id, quarantine)
             elif args.mode == "upsert":
@@ -86,6 +103,13 @@ def main(argv: list[str] | None = None) -> int:
             print(_report(report))
             if report.status != "match":
                 return 2
+        elif args.job == "repair":
+            from tarmac.plans.warehouse import WarehouseTarget, repair_duplicate_keys
+
+            report = repair_duplicate_keys(spark, WarehouseTarget(args.table, args.root))
+            print(_report(report))
+            if report.status != "match":
+                return 2
         elif args.job == "refresh":
             from tarmac.plans.refresh import refresh_warehouse
             from tarmac.plans.warehouse import WarehouseTarget

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tarmac.plans.transform import TransformReport, read_staged_output, run_transform
+from tarmac.plans.transform import TransformReport, run_transform
 from tarmac.plans.warehouse import LoadReport, WarehouseTarget, load_batch
+from tarmac.sources.staged_files import read_staged_csv
 
 
 @dataclass
@@ -36,6 +37,6 @@ def refresh_warehouse(
     """Run the transform and load its staged output.  If the transform
     raises, nothing is loaded and the target keeps its contents."""
     transform = run_transform(spark, input_location, staging_location)
-    staged = read_staged_output(spark, staging_location)
+    staged = read_staged_csv(spark, transform.output_folder)
     load = load_batch(spark, staged, target, mode=mode, quarantine_dir=quarantine_dir)
     return RefreshReport(transform, load)

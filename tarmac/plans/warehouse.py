@@ -149,6 +149,14 @@ class ConnectorTarget:
         self._write(rows, "overwrite")
 
 
+def connector_target(format: str, options: dict[str, str], table: str) -> ConnectorTarget:
+    """The table of a connector.  File formats keep it as a folder below their
+    ``path``; the others take its name as ``dbtable``."""
+    if "path" in options:
+        return ConnectorTarget(format, options | {"path": f"{options['path'].rstrip('/')}/{table}"}, table)
+    return ConnectorTarget(format, options | {"dbtable": table}, table)
+
+
 def _with_load_id(rows: DataFrame, load_id: str | None) -> DataFrame:
     if LOAD_ID_COLUMN in rows.columns:
         return rows.select(*WAREHOUSE_COLUMNS, LOAD_ID_COLUMN)
@@ -334,6 +342,25 @@ def upsert_by_key(
     return report
 
 
+def repair_duplicate_keys(spark: SparkSession, target: WarehouseTarget) -> LoadReport:
+    """Give the table one row per key again, in one snapshot switch.
+
+    Of several rows for a key the one with the most flights stays, since later
+    deliveries only add flights; ties go to the other values in column order,
+    missing ones last.  Rows are never mixed, and a second repair changes nothing."""
+    values = [c for c in WAREHOUSE_COLUMNS if c not in KEY_COLUMNS] + [LOAD_ID_COLUMN]
+
+    def repaired(current: DataFrame) -> DataFrame:
+        return current.groupBy(*KEY_COLUMNS).agg(F.max(F.struct(*values)).alias("kept")).select(*KEY_COLUMNS, "kept.*")
+
+    report = LoadReport(mode="repair", load_id="", rows_before=target.count(spark))
+    report.expected_rows = target.read_all(spark).select(*KEY_COLUMNS).distinct().count()
+    publish_snapshot(spark, target, repaired)
+    report.rows_after = target.count(spark)
+    report.status = "match" if report.rows_after == report.expected_rows else "mismatch"
+    return report
+
+
 def merge_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFrame) -> dict[str, int]:
     """Replace every table row whose key (exact airport text, date) occurs in
     ``rows`` by the row given for it and keep all other rows, in one snapshot

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.flags import flag_is_set
-from tarmac.operators import estimates, history, profiling, reports, stats
+from tarmac.operators import estimates, history, profiling, reports, rotations, stats
 from tarmac.queries import reference_sql as sql
 from tarmac.schemas import STAT_INPUT_COLUMNS
 from tarmac.sources.tables import read_table
@@ -176,6 +176,11 @@ def late_arriving_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.late_arriving_flights(raw_flights(spark, tables_dir), lag_days=45)
 
 
+def knock_on_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport: late departures after the aircraft's previous flight came late, and after it did not."""
+    return rotations.knock_on_delays(raw_flights(spark, tables_dir))
+
+
 def flag_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw text of each flag column, its rows, files and whether it counts as set."""
     return profiling.flag_encoding_profile(raw_flights(spark, tables_dir))
@@ -347,3 +352,24 @@ FLIGHT_FILE_AUDIT_SQL = (
     "CAST(count(*) FILTER (WHERE FlightDate IS NULL) AS BIGINT) AS missing_dates, "
     "min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at FROM raw_flights AS r GROUP BY src_file"
 )
+KNOCK_ON_DELAYS_SQL = f"""
+WITH f AS (
+    SELECT row_number() OVER () AS id, Origin, TailNumber, FlightDate, CRSDepTime,
+        {sql.flag_set_sql('DepDel15')} AS delayed, {sql.flag_set_sql('ArrDel15')} AS late
+    FROM raw_flights WHERE NOT {sql.flag_set_sql('Cancelled')} AND FlightDate IS NOT NULL AND TailNumber <> ''
+), p AS (
+    SELECT f.id, max(e.CRSDepTime) AS dep FROM f JOIN f AS e USING (TailNumber, FlightDate)
+    WHERE e.CRSDepTime < f.CRSDepTime GROUP BY f.id
+), r AS (
+    SELECT f.id, any_value(f.Origin) AS Origin, any_value(f.delayed) AS delayed, bool_or(e.late) AS late
+    FROM f JOIN p USING (id) JOIN f AS e ON e.TailNumber = f.TailNumber AND e.FlightDate = f.FlightDate AND e.CRSDepTime = p.dep
+    GROUP BY f.id
+), c AS (
+    SELECT Origin AS airport, count(*) AS flights, count(*) FILTER (late) AS after_late,
+        count(*) FILTER (late AND delayed) AS delayed_after_late, count(*) FILTER (NOT late AND delayed) AS delayed_after_on_time
+    FROM r GROUP BY Origin
+)
+SELECT *, round(delayed_after_late / nullif(after_late, 0) * 100, 2) AS late_percentage,
+    round(delayed_after_on_time / nullif(flights - after_late, 0) * 100, 2) AS on_time_percentage
+FROM c
+"""

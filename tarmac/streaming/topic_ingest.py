@@ -17,14 +17,17 @@ the Spark Kafka connector on the classpath); any streaming DataFrame with a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.schemas import RAW_FLIGHT_SCHEMA
+from tarmac.schemas import RAW_FLIGHT_SCHEMA, STAT_INPUT_COLUMNS
 from tarmac.sources.flight_files import LANDING_FILE_COLUMNS, LANDING_TIMESTAMP_FORMAT
 
-UNPARSED_FILE = "_unparsed"
+# Fields a message must name to count as a flight; their values may be null.
+FLIGHT_FIELDS = STAT_INPUT_COLUMNS
+# Delivered file of records that name none.
+UNNAMED_FILE = "unnamed"
 
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
@@ -38,31 +41,43 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, star
     )
 
 
+def is_flight_message() -> Column:
+    """Whether ``value`` is a whole JSON object with the fields of a flight."""
+    text = F.col("value").cast("string")
+    names = F.when(F.try_parse_json(text).isNotNull(), F.json_object_keys(text))
+    return F.coalesce(F.size(F.array_intersect(names, F.array(*map(F.lit, FLIGHT_FIELDS)))) == len(FLIGHT_FIELDS), F.lit(False))
+
+
 def parse_flight_messages(messages: DataFrame) -> DataFrame:
-    """Message values -> raw flight rows.  A value that is not a JSON object
-    keeps its row with NULL fields and the file name ``_unparsed``, so no
-    message is silently lost."""
+    """The flights among the messages, as raw flight rows."""
     record = F.from_json(F.col("value").cast("string"), RAW_FLIGHT_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = messages.select(record.alias("r")).select("r.*")
-    return parsed.withColumn("src_file", F.coalesce(F.col("src_file"), F.lit(UNPARSED_FILE)))
+    parsed = messages.where(is_flight_message()).select(record.alias("r")).select("r.*")
+    return parsed.withColumn("src_file", F.coalesce(F.col("src_file"), F.lit(UNNAMED_FILE)))
 
 
 def start_topic_ingest(
-    messages: DataFrame, landing_dir: str, checkpoint_dir: str, available_now: bool = False
-) -> StreamingQuery:
-    """Land parsed flight records as CSV files with a header, one folder per
-    delivered file, keeping every field's text exactly."""
-    rows = parse_flight_messages(messages).select(*LANDING_FILE_COLUMNS, "src_file")
-    writer = (
-        rows.writeStream.format("csv")
+    messages: DataFrame, landing_dir: str, rejected_dir: str, checkpoint_dir: str, available_now: bool = False
+) -> list[StreamingQuery]:
+    """Land flight records as CSV files with a header, one folder per delivered
+    file, keeping every field's text exactly.  Messages that are no flight
+    record are kept as they came in ``rejected_dir`` (Parquet), outside the
+    landing folder, so that no statistics count them.  Each folder has its own
+    query and checkpoint, and takes each message once."""
+    flights = (
+        parse_flight_messages(messages)
+        .select(*LANDING_FILE_COLUMNS, "src_file")
+        .writeStream.format("csv")
         .option("path", landing_dir)
-        .option("checkpointLocation", checkpoint_dir)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
         .partitionBy("src_file")
-        .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    rejected = messages.where(~is_flight_message()).writeStream.format("parquet").option("path", rejected_dir)
+    started = []
+    for name, writer in (("flights", flights), ("rejected", rejected)):
+        writer = writer.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}").outputMode("append")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        started.append(writer.start())
+    return started

@@ -71,6 +71,25 @@ def test_command_line_jobs(spark, scratch):
     assert spark.table(table).count() == 1
 
 
+def test_command_line_loads_a_connector_table(spark, scratch):
+    landing, staged = os.path.join(scratch, "landing"), os.path.join(scratch, "staged")
+    write_files(landing, {"part_a.csv": PART_A, "part_b.csv": PART_B})
+    assert main(["transform", "--input", landing, "--staging", staged, "--date-format", "yyyy-MM-dd"]) == 0
+
+    def load(table, mode):
+        return main(["load", "--staging", staged, "--format", "parquet", "--option", f"path={scratch}/tables", "--table", table, "--mode", mode])
+
+    def rows(table):
+        return spark.read.parquet(f"{scratch}/tables/{table}").count()
+
+    for mode in ("append", "overwrite", "error", "ignore"):
+        assert load(mode, mode) == 0
+    loaded = rows("append")
+    assert loaded > 0
+    assert [load(mode, mode) for mode in ("append", "overwrite", "error", "ignore")] == [0, 0, 1, 0]
+    assert [rows(mode) for mode in ("append", "overwrite", "error", "ignore")] == [2 * loaded, loaded, loaded, loaded]
+
+
 def test_command_line_stream_until_caught_up(spark, scratch):
     from tarmac.sources.flight_files import LANDING_FILE_COLUMNS
 

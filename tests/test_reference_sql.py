@@ -27,6 +27,7 @@ CASES = [
     (flights.airport_daily_stats_as_of, flights.AIRPORT_DAILY_STATS_AS_OF_SQL),
     (flights.restated_airport_days, flights.RESTATED_AIRPORT_DAYS_SQL),
     (flights.late_arriving_flights, flights.LATE_ARRIVING_FLIGHTS_SQL),
+    (flights.knock_on_delays, flights.KNOCK_ON_DELAYS_SQL),
     (flights.flag_encoding_profile, flights.FLAG_ENCODING_PROFILE_SQL),
     (flights.duplicate_raw_rows, flights.DUPLICATE_RAW_ROWS_SQL),
     (flights.origin_code_variants, flights.ORIGIN_CODE_VARIANTS_SQL),

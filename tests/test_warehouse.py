@@ -13,6 +13,7 @@ from tarmac.plans.warehouse import (
     WarehouseTarget,
     create_table,
     load_batch,
+    repair_duplicate_keys,
     replace_batch_dates,
     upsert_by_key,
 )
@@ -144,3 +145,15 @@ def test_connector_target_modes(spark, scratch):
         load_batch(spark, batch(spark), target, mode="error")
     assert load_batch(spark, batch(spark), target, mode="overwrite").rows_after == 5
     assert [f.dataType for f in target.read(spark).schema] == [f.dataType for f in WAREHOUSE_SCHEMA]
+
+
+def test_repair_keeps_the_row_with_most_flights(spark, scratch):
+    day = dt.date(2019, 1, 1)
+    table = [("ATL", day, 5, 1), ("ATL", day, 7, None), ("ATL", day, 7, 0), ("atl", day, None, 3), ("BOS", day, 1, 1), ("BOS", day, 1, 1)]
+    rows = spark.createDataFrame([(*r, 0, 0, None, None, None) for r in table], WAREHOUSE_SCHEMA)
+    target = WarehouseTarget(f"repaired_{uuid.uuid4().hex[:8]}", f"{scratch}/repaired")
+    create_table(spark, target, rows)
+    for before in (6, 3):
+        report = repair_duplicate_keys(spark, target)
+        assert (report.rows_before, report.rows_after, report.status) == (before, 3, "match")
+        assert {tuple(r)[:4] for r in target.read(spark).collect()} == {("ATL", day, 7, 0), ("atl", day, None, 3), ("BOS", day, 1, 1)}
