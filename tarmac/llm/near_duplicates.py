@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.llm.batches import id_and_text, slices, text_buffer
 from tarmac.llm.components import connected_components
@@ -27,6 +27,8 @@ BANDS, ROWS = 70, 6
 """A pair at the threshold misses one band with 1 - 0.75**6, all 70 once in 900,000 cases."""
 RING = 1 << 20
 RANDOM_TURNS = 3
+PARITIES = [f"parity{k}" for k in range(16)]
+"""Columns of a document's parity sketch: 1,024 bits, each set if an odd number of its shingles fall on it."""
 
 
 @lru_cache(maxsize=1)
@@ -53,6 +55,20 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    bits = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * len(PARITIES))
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_link(a: str, b: str) -> Column:
+    """Whether the sketches of two documents (structs with ``size``) leave room for a link.
+
+    Each bit that differs takes at least one shingle that only one of the two has, so
+    this is false only for pairs that are not similar enough."""
+    differ = reduce(Column.__add__, (F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITIES))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def _per_text(docs: DataFrame, columns: str, of) -> DataFrame:
     """``doc_id`` and what ``of`` makes of each text's shingle set."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -99,7 +115,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Copies with equal sets are joined first, so only one of them is compared.
     Each band's documents are then compared with single members of it, and only
-    those that stay apart are compared with each other."""
+    those that stay apart and whose parity sketches leave room for a link are compared
+    with each other."""
     rows = id_and_text(docs, id_col, text_col)
     prints = stored(fingerprints(rows), "fingerprints")
     classes = stored(prints.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("head"), F.any_value("bands").alias("bands")), "classes")
@@ -113,9 +130,16 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     heads = small_side(stored(members.select(F.col("head").alias("doc_id")).distinct(), "compared"))
 
     def of(sets: list[np.ndarray]) -> dict[str, pa.Array]:
-        return {"shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
+        sketches = np.array([parity_sketch(s) for s in sets], dtype=np.int64).reshape(len(sets), len(PARITIES))
+        return {
+            "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+            "size": pa.array([len(s) for s in sets], pa.int64()),
+            **{p: pa.array(column) for p, column in zip(PARITIES, np.ascontiguousarray(sketches.T))},
+        }
 
-    sets = stored(_per_text(rows.join(heads, "doc_id", "left_semi"), "shingles array<bigint>", of), "shingle-sets")
+    columns = ", ".join(f"{c} bigint" for c in ("size", *PARITIES))
+    sets = stored(_per_text(rows.join(heads, "doc_id", "left_semi"), f"shingles array<bigint>, {columns}", of), "shingle-sets")
+    sketches = sets.select(F.col("doc_id").alias("head"), F.struct("size", *PARITIES).alias("sketch"))
 
     # First each document with its heaviest centre, then with one random member of each band
     # it shares, so that large groups grow together; last what is still apart.
@@ -127,17 +151,18 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         label = joined.select(F.col("node").alias("head"), "component")
         placed = members.join(label, "head", "left").withColumn("component", F.coalesce("component", "head"))
         spread = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        apart = stored(placed.join(spread.select("band"), "band").select("band", "head", "component"), "apart")
+        apart = stored(placed.join(spread.select("band"), "band").join(sketches, "head").select("band", "head", "component", "sketch"), "apart")
         if apart.isEmpty():
             break
         other = apart
         if turn < RANDOM_TURNS:
-            chosen = F.min_by(F.struct("head", "component"), F.xxhash64("head", "band", F.lit(turn)))
+            chosen = F.min_by(F.struct("head", "component", "sketch"), F.xxhash64("head", "band", F.lit(turn)))
             other = apart.groupBy("band").agg(chosen.alias("c")).select("band", "c.*")
         pairs = (
-            apart.select("band", F.col("head").alias("a"), F.col("component").alias("of_a"))
-            .join(other.select("band", F.col("head").alias("b"), F.col("component").alias("of_b")), "band")
+            apart.select("band", F.col("head").alias("a"), F.col("component").alias("of_a"), F.col("sketch").alias("sketch_a"))
+            .join(other.select("band", F.col("head").alias("b"), F.col("component").alias("of_b"), F.col("sketch").alias("sketch_b")), "band")
             .where("of_a <> of_b" if turn < RANDOM_TURNS else "of_a < of_b")
+            .where(may_link("sketch_a", "sketch_b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
