@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import models
 
-from tarmac.llm.batches import id_and_text, slices
+from tarmac.llm.batches import byte_lengths, id_and_text, slices, text_buffer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 400_000
@@ -46,6 +46,21 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(free)) for b in range(256)]
 
 
+class _Pieces(dict):
+    """The tokens of the pieces seen so far; encodes a piece when first asked for it."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        found = self.encode(piece)
+        if len(piece) <= 64:
+            self[piece] = found
+        return found
+
+
 class ByteBpe:
     """Encoder and decoder for one rank file, with a cache of seen pieces."""
 
@@ -63,28 +78,28 @@ class ByteBpe:
         ]
         self.model = models.BPE(vocab={name[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.bytes_of = [b""] * (max(ranks.values()) + 1)
+        bytes_of = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            self.bytes_of[rank] = token
-        self.length_of = np.array([len(t) for t in self.bytes_of], dtype=np.int64)
-        self.seen: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        seen, ids = self.seen, []
-        for piece in self.split(text):
-            found = seen.get(piece)
-            if found is None:
-                shown = piece.encode().decode("latin-1").translate(self.to_shown)
-                found = [token.id for token in self.model.tokenize(shown)]
-                if len(seen) >= CACHED_PIECES:
-                    seen.clear()
-                if len(piece) <= 64:
-                    seen[piece] = found
-            ids += found
-        return np.array(ids, dtype="<u4")
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
+            bytes_of[rank] = token
+        self.bytes_of = pa.array(bytes_of, pa.large_binary())
+        self.length_of = byte_lengths(self.bytes_of)
+        self.seen = _Pieces(self._encode_piece)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        shown = piece.encode().decode("latin-1").translate(self.to_shown)
+        return np.array([token.id for token in self.model.tokenize(shown)], dtype="<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The identifiers as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self.seen.__getitem__, self.split(text)))
+
+    def decode(self, lists: list[bytes]) -> pa.Array:
+        """The bytes that each list of identifiers stands for."""
+        ids = np.frombuffer(b"".join(lists), dtype="<u4")
+        raw = text_buffer(self.bytes_of.take(pa.array(ids)))[0]
+        ends = np.r_[0, np.cumsum(self.length_of[ids])]
+        bounds = ends[np.cumsum([0, *(len(ids) // 4 for ids in lists)])]
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(raw)]).cast(pa.binary())
 
     def starts(self, text: str, ids: np.ndarray) -> np.ndarray:
         """For each token the character that its first byte belongs to."""
@@ -118,11 +133,11 @@ def encode_documents(
             ids = [codec.encode(text) for text in texts]
             columns = {
                 "doc_id": batch.column("doc_id"),
-                "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
-                "token_ids": pa.array([i.tobytes() for i in ids], pa.binary()),
+                "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                "token_ids": pa.array(ids, pa.binary()),
             }
             if with_starts:
-                columns["token_starts"] = pa.array([codec.starts(t, i).tobytes() for t, i in zip(texts, ids)], pa.binary())
+                columns["token_starts"] = pa.array([codec.starts(t, np.frombuffer(i, "<u4")).tobytes() for t, i in zip(texts, ids)], pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = id_and_text(docs, id_col, text_col)
@@ -139,8 +154,7 @@ def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFr
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(content.value)
         for batch in slices(batches, "token_ids"):
-            ids = [np.frombuffer(b or b"", dtype="<u4") for b in batch.column("token_ids").to_pylist()]
-            decoded = pa.array([codec.decode(i) for i in ids], pa.binary())
+            decoded = codec.decode([ids or b"" for ids in batch.column("token_ids").to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
