@@ -21,7 +21,7 @@ from tarmac.llm.byte_repeats import remove_repeats
 from tarmac.llm.decontamination import find_benchmark_items
 from tarmac.llm.language_model import score_documents, train_language_model
 from tarmac.llm.license_scan import find_licenses
-from tarmac.llm.near_duplicates import near_duplicate_components
+from tarmac.llm.near_duplicates import near_duplicate_components, parity_sketch
 from tarmac.llm.quality_model import STATISTICS, fit_trees, score_quality, train_quality_model
 from tarmac.llm.quality_rules import assess_quality
 from tarmac.llm.secret_scan import find_secrets, redact, trigram_query
@@ -164,6 +164,14 @@ def test_near_duplicates_equal_all_pairs(spark, empty):
     assert near_duplicate_components(empty).count() == 0
 
 
+def test_sketches_never_differ_by_more_than_the_sets():
+    numbers = np.random.default_rng(3).integers(0, 2**64, 3000, dtype=np.uint64)
+    for size, changed in ((0, 1), (5, 1), (150, 20), (3000, 700)):
+        a, b = numbers[:size], numbers[changed:size]
+        differ = int(np.bitwise_count((parity_sketch(a) ^ parity_sketch(b)).view(np.uint64)).sum())
+        assert differ <= len(np.setxor1d(a, b)) and (differ > 0) == (size > 0)
+
+
 def test_secrets_are_placed_and_hidden(spark, empty):
     text = 'é password = "abcDEF123456+/" and AKIA' + "Q" * 16 + " then 0123456789abcdef0 token=short secret: token=abcdefghijkl"
     rows = [(0, text), (1, None), (None, "deadbeefdeadbeef"), (2, "nothing")]
