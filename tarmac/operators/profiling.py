@@ -69,12 +69,15 @@ def flight_file_audit(flights: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct rows, flight-date span, rows
     without a date and first/last arrival.
 
-    One scan and one grouping by all columns (map-side combined) collapse
-    the rows to distinct rows with their multiplicity; equal rows share
-    their file, since the file name is a column.  A second, small
-    aggregation then summarises per file.
+    One scan; rows are told apart by a SHA-256 digest of all their fields, so
+    the grouping moves digests and the reported columns, not whole rows.  The
+    JSON text behind the digest leaves out missing fields and keeps empty ones,
+    so the two stay apart.  A second, small aggregation summarises per file.
     """
-    distinct_rows = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("n"))
+    reported = ["src_file", "FlightDate", "loaded_at"]
+    fields = [c for c in flights.columns if c not in reported]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)).alias("digest")
+    distinct_rows = flights.select(*reported, digest).groupBy(*reported, "digest").agg(F.count(F.lit(1)).alias("n"))
     return distinct_rows.groupBy("src_file").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
