@@ -1,10 +1,10 @@
-"""An interpolated modified Kneser-Ney word-pair model of a corpus.
+"""An interpolated modified Kneser-Ney model of a corpus, of order three.
 
-Words and pairs are counted in Spark and written as sorted arrays of hashes to the
-cluster's shared folder, which workers must see as a mounted file system.  They map
-these files into memory and look hashes up by bisection, so a model may be larger
-than a worker.  Words seen fewer than ``LEAST_COUNT`` times share one class in the
-pairs; within it a word is drawn by its own smoothed frequency.
+Runs of up to three words are counted in Spark and written as sorted arrays of hashes
+to the cluster's shared folder, which workers must see as a mounted file system.  They
+map these files into memory and look hashes up by bisection, so a model may be larger
+than a worker.  Every word of the corpus counts as itself; only words that the corpus
+does not hold share one class.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -24,8 +23,7 @@ from tarmac.llm.hashing import mix, word_hashes
 from tarmac.llm.stored import stored
 from tarmac.workspace import new_run_dir, shared_work_dir
 
-LEAST_COUNT = 10
-END, RARE = np.uint64(1), np.uint64(2)
+NONE, END, START = np.uint64(0), np.uint64(1), np.uint64(2)
 COUNT_BYTES = 16_000_000
 """Text whose counts a task adds up before it hands them on."""
 
@@ -36,6 +34,14 @@ def tokens(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
+def before(values: np.ndarray, first: np.ndarray, at_start: np.ndarray) -> np.ndarray:
+    """What stands one place earlier in the same text, ``at_start`` where a text
+    begins.  ``values`` may have several rows."""
+    moved = np.roll(values, 1, axis=-1)
+    moved[..., first[:-1]] = at_start
+    return moved
+
+
 def pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
 
@@ -43,133 +49,165 @@ def pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class HashTable:
     """Numbers by hash, in files sorted by hash and split by its upper bits."""
 
-    def __init__(self, parts: dict[int, str], bits: int):
-        self.parts, self.bits, self.open = parts, bits, {}
+    def __init__(self, parts: dict[int, str], bits: int, width: int):
+        self.parts, self.bits, self.width, self.open = parts, bits, width, {}
 
-    def part(self, at: int) -> np.ndarray:
+    def part(self, at: int) -> list[np.ndarray]:
+        """The sorted hashes of a part, then each column of numbers."""
         if at not in self.open:
-            self.open[at] = np.load(self.parts[at], mmap_mode="r") if at in self.parts else np.zeros((2, 0), np.int64)
+            self.open[at] = [np.load(f"{self.parts[at]}-{k}.npy", mmap_mode="r") for k in range(self.width + 1)]
         return self.open[at]
 
     def __getstate__(self):
-        return {"parts": self.parts, "bits": self.bits, "open": {}}
+        return self.__dict__ | {"open": {}}
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Columns of numbers for the given hashes, 0 where one is unknown."""
         wanted, back = np.unique(hashes, return_inverse=True)
         ends = np.searchsorted(wanted >> np.uint64(64 - self.bits), np.arange(2**self.bits + 1, dtype=np.uint64))
-        width = next((self.part(at).shape[0] - 1 for at in self.parts), 1)
-        found = np.zeros((width, len(wanted)), dtype=np.int64)
+        found = np.zeros((self.width, len(wanted)), dtype=np.int64)
         for at in np.flatnonzero(np.diff(ends)).tolist():
-            keys = self.part(at)[0].view(np.uint64)
-            if len(keys):
+            if at in self.parts:
+                keys, *columns = self.part(at)
                 own = wanted[ends[at] : ends[at + 1]]
                 place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                found[:, ends[at] : ends[at + 1]] = np.where(keys[place] == own, self.part(at)[1:, place], 0)
+                known = keys[place] == own
+                for row, column in zip(found, columns):
+                    row[ends[at] : ends[at + 1]] = np.where(known, column[place], 0)
         return found[:, back]
 
 
 def write_table(rows: DataFrame, label: str) -> HashTable:
-    """Write ``rows`` (``hash`` and further numbers) as a ``HashTable``.
+    """Write ``rows`` (``hash`` and further numbers, none negative) as a ``HashTable``.
 
-    There are at least as many files as shuffle partitions.  A repeated attempt
-    writes a file of its own, and only the attempt that counts is listed."""
+    There are at least as many parts as shuffle partitions, and each column takes
+    the bytes that its largest number needs.  A repeated attempt writes files of its
+    own, and only the attempt that counts is listed."""
     spark = rows.sparkSession
     bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     folder = urlparse(new_run_dir(shared_work_dir(spark), label)).path
     columns = rows.columns
 
     def write(key, table: pa.Table) -> pa.Table:
-        data = np.vstack([np.asarray(table.column(c), dtype=np.int64) for c in columns])
+        hashes, *numbers = (np.asarray(table.column(c), dtype=np.int64) for c in columns)
+        order = np.argsort(hashes.view(np.uint64))
         os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"{uuid.uuid4().hex}.npy")
-        np.save(path, data[:, np.argsort(data[0].view(np.uint64))])
+        path = os.path.join(folder, uuid.uuid4().hex)
+        np.save(f"{path}-0.npy", hashes.view(np.uint64)[order])
+        for k, column in enumerate(numbers, 1):
+            np.save(f"{path}-{k}.npy", column[order].astype(np.min_scalar_type(column.max())))
         return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "path": [path]})
 
     part = F.shiftrightunsigned("hash", 64 - bits)
-    files = rows.withColumn("part", part).groupBy("part").applyInArrow(lambda k, t: write(k, t.select(columns)), "part bigint, path string")
-    return HashTable({r.part: r.path for r in files.collect()}, bits)
+    files = rows.withColumn("part", part).groupBy("part").applyInArrow(lambda k, t: write(k, t), "part bigint, path string")
+    return HashTable({r.part: r.path for r in files.collect()}, bits, len(columns) - 1)
 
 
-class LanguageModel:
-    """Word counts, pair counts and the Kneser-Ney numbers of a corpus."""
+class Discounts:
+    """What one order takes off its counts of 1, 2, and 3 or more, from how many
+    of its runs have the counts 1 to 4."""
 
-    def __init__(self, words: HashTable, pairs: HashTable, contexts: HashTable, totals: dict[str, int], of_counts: list[int]):
-        self.words, self.pairs, self.contexts, self.totals = words, pairs, contexts, totals
+    def __init__(self, of_counts: list[int]):
         n = [max(x, 1) for x in of_counts]
         y = n[0] / (n[0] + 2 * n[1])
-        self.discount = np.clip([0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], 0.05, [1, 0.95, 1.9, 2.85])
-        self.discount[0] = 0
+        self.off = np.clip([0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])
+
+    def mixed(self, count: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probabilities by this order's counts and, for what they lose, by the
+        ``lower`` order.  ``context`` has the sum of all counts after the same words
+        and how many of them are 1, 2, and 3 or more."""
+        total, *numbers = context
+        rest = sum(d * x for d, x in zip(self.off[1:], numbers))
+        return np.where(total > 0, (count - self.off[np.minimum(count, 3)] + rest * lower) / np.maximum(total, 1), lower)
+
+
+class LanguageModel:
+    """Counts of words, pairs and triples of a corpus, and the discounts by order.
+
+    ``words``: occurrences, different words before it, and the context numbers of
+    the pairs it begins.  ``pairs``: different words before it (occurrences at the
+    start of a text), and the context numbers of the triples it begins.
+    ``triples``: occurrences."""
+
+    def __init__(self, words: HashTable, pairs: HashTable, triples: HashTable, totals: dict[str, int], single: list[int], discounts: list[Discounts]):
+        self.words, self.pairs, self.triples, self.totals, self.single, self.discounts = words, pairs, triples, totals, single, discounts
 
     def score(self, raw: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         found, first = tokens(raw, bounds)
-        (count,) = self.words.find(found)
-        n, v = self.totals["tokens"], self.totals["words"]
-        alone = (count + 1) / (n + v + 1)
-        known = count >= LEAST_COUNT
-        kind = np.where(known | (found == END), found, RARE)
-        left = np.r_[END, kind[:-1]]
-        left[first[:-1]] = END
-        (pair,) = self.pairs.find(pair_hash(left, kind))
-        total, one, two, more, _ = self.contexts.find(left)
-        before = self.contexts.find(kind)[4]
-        kinds, distinct = self.totals["kinds"], self.totals["pairs"]
-        # A class never seen before still gets a share, by one pair added to each.
-        lower = (before + 1) / (distinct + kinds + 2)
-        kept = np.maximum(pair - self.discount[np.minimum(pair, 3)], 0)
-        rest = self.discount[1] * one + self.discount[2] * two + self.discount[3] * more
-        p = np.where(total > 0, (kept + rest * lower) / np.maximum(total, 1), lower)
-        # Words of the rare class share it by count plus one, with one more for all unseen words.
-        spread = self.totals["rare"] + self.totals["rare_words"] + 1
-        p = np.where(kind == RARE, p * (count + 1) / spread, p)
+        pair = pair_hash(before(found, first, START), found)
+        count, after, *_ = by_word = self.words.find(found)
+        by_pair = self.pairs.find(pair)
+        (triple,) = self.triples.find(pair_hash(before(pair, first, NONE), found))
+        alone = (count + 1) / (self.totals["tokens"] + self.totals["words"] + 1)
+        one, two, three = self.discounts
+        # All unseen words together are one more word.
+        p = one.mixed(after, np.array(self.single), 1 / (self.totals["words"] + 1))
+        p = two.mixed(by_pair[0], before(by_word[2:], first, self.words.find(np.array([START]))[2:]), p)
+        p = three.mixed(triple, before(by_pair[1:], first, 0), p)
         sums = lambda x: np.add.reduceat(x, first[:-1]) if len(x) else np.zeros(0)
         return {"n_tokens": np.diff(first), "n_known": sums((count > 0).astype(np.int64)), "base_score": sums(np.log10(alone)), "score": sums(np.log10(p))}
 
 
-def _counted(rows: DataFrame, schema: str, of) -> DataFrame:
-    """Hash columns and counts, added up within tasks and then over all."""
-    names = [f.split()[0] for f in schema.split(", ")]
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with the two before it.  A text's first word follows ``NONE`` and
+    ``START``, so the last words of all triples are all words of the texts."""
+    for batch in slices(batches, most=COUNT_BYTES):
+        right, first = tokens(*text_buffer(batch.column("text")))
+        middle = before(right, first, START)
+        left = before(middle, first, NONE)
+        _, at, n = np.unique(pair_hash(pair_hash(left, middle), right), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"a": left[at].view(np.int64), "b": middle[at].view(np.int64), "c": right[at].view(np.int64), "n": n})
+
+
+def _hashed(rows: DataFrame, words: list[str], numbers: list[str]) -> DataFrame:
+    """``numbers`` by the hash of the given two or three columns of words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=COUNT_BYTES):
-            columns = of(*text_buffer(batch.column("text")))
-            yield pa.RecordBatch.from_pydict({k: pa.array(np.ascontiguousarray(c).view(np.int64)) for k, c in zip([*names, "n"], columns)})
+        for batch in batches:
+            key, *others = (np.asarray(batch.column(c)).view(np.uint64) for c in words)
+            for word in others:
+                key = pair_hash(key, word)
+            yield pa.RecordBatch.from_pydict({"hash": key.view(np.int64), **{c: batch.column(c) for c in numbers}})
+
+    return rows.select(*words, *numbers).mapInArrow(run, ", ".join(f"{c} bigint" for c in ["hash", *numbers]))
+
 
-    return rows.select("text").mapInArrow(run, f"{schema}, n bigint").groupBy(*names).agg(F.sum("n").alias("n"))
+def _numbers(count: str) -> list:
+    """How many counts are 1, 2, and 3 or more."""
+    return [F.count(F.when(test, 1)).alias(name) for name, test in (("one", F.col(count) == 1), ("two", F.col(count) == 2), ("more", F.col(count) > 2))]
+
+
+def _discounts(rows: DataFrame, count: str) -> Discounts:
+    return Discounts(list(rows.agg(*(F.count(F.when(F.col(count) == k, 1)) for k in (1, 2, 3, 4))).first()))
 
 
 def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     """Count all of ``docs``; null texts count as empty (one end token)."""
     rows = docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    counts = stored(_counted(rows, "hash bigint", lambda raw, bounds: np.unique(tokens(raw, bounds)[0], return_counts=True)), "word-counts")
-    words = write_table(counts, "word-table")
-    frequent = F.col("n") >= LEAST_COUNT
-    sums = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(~frequent, F.col("n"))), F.sum(F.when(~frequent, 1))).first()
-    totals = dict(zip(("tokens", "words", "rare", "rare_words"), (x or 0 for x in sums)))
-
-    def pairs_of(raw: np.ndarray, bounds: np.ndarray):
-        found, first = tokens(raw, bounds)
-        kind = np.where((words.find(found)[0] >= LEAST_COUNT) | (found == END), found, RARE)
-        left = np.r_[END, kind[:-1]]
-        left[first[:-1]] = END
-        _, at, n = np.unique(pair_hash(left, kind), return_index=True, return_counts=True)
-        return left[at], kind[at], n
-
-    pairs = stored(_counted(rows, "left bigint, right bigint", pairs_of), "pair-counts")
-    of_counts = {r.n: r["count"] for r in pairs.where("n <= 4").groupBy("n").count().collect()}
-    number = lambda test: F.sum(F.when(test, 1).otherwise(0))
-    follow = pairs.groupBy(F.col("left").alias("hash")).agg(F.sum("n").alias("total"), number(F.col("n") == 1).alias("one"), number(F.col("n") == 2).alias("two"), number(F.col("n") > 2).alias("more"))
-    before = pairs.groupBy(F.col("right").alias("hash")).agg(F.count("*").alias("before"))
-    contexts = stored(follow.join(before, "hash", "full").na.fill(0), "contexts")
-    totals |= {"kinds": contexts.count(), "pairs": pairs.count()}
-    hashed = stored(pairs.select("left", "right", "n").mapInArrow(_hash_pairs, "hash bigint, n bigint"), "pair-hashes")
-    return LanguageModel(words, write_table(hashed, "pair-table"), write_table(contexts, "context-table"), totals, [of_counts.get(k, 0) for k in (1, 2, 3, 4)])
-
-
-def _hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        left, right = (np.asarray(batch.column(c)).view(np.uint64) for c in ("left", "right"))
-        yield pa.RecordBatch.from_pydict({"hash": pa.array(pair_hash(left, right).view(np.int64)), "n": batch.column("n")})
+    counted = rows.mapInArrow(_count_triples, "a bigint, b bigint, c bigint, n bigint")
+    triples = stored(counted.groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "triple-counts")
+    whole = triples.where(F.col("a") != int(NONE))
+
+    # Lower orders count the different words before a run; nothing stands before a text's start.
+    kinds = F.sum(F.when(F.col("a") == int(NONE), F.col("n")).otherwise(1)).alias("kinds")
+    ends = triples.groupBy(F.col("b").alias("left"), F.col("c").alias("right")).agg(kinds, F.sum("n").alias("total"))
+    begins = whole.groupBy(F.col("a").alias("left"), F.col("b").alias("right")).agg(*_numbers("n"))
+    pairs = stored(ends.join(begins, ["left", "right"], "left").na.fill(0), "pair-counts")
+
+    ends = pairs.groupBy(F.col("right").alias("hash")).agg(F.sum("total").alias("n"), F.count("*").alias("kinds"))
+    begins = pairs.groupBy(F.col("left").alias("hash")).agg(F.sum("kinds").alias("total"), *_numbers("kinds"))
+    words = stored(ends.join(begins, "hash", "full").na.fill(0), "word-counts")
+
+    seen = words.where("n > 0")
+    n_tokens, n_words, *single = (x or 0 for x in seen.agg(F.sum("n"), F.count("*"), F.sum("kinds"), *_numbers("kinds")).first())
+    return LanguageModel(
+        write_table(words, "word-table"),
+        write_table(_hashed(pairs, ["left", "right"], ["kinds", "total", "one", "two", "more"]), "pair-table"),
+        write_table(_hashed(whole, ["a", "b", "c"], ["n"]), "triple-table"),
+        {"tokens": n_tokens, "words": n_words},
+        single,
+        [_discounts(seen, "kinds"), _discounts(pairs, "kinds"), _discounts(whole, "n")],
+    )
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -139,6 +139,46 @@ def test_language_model_sums_to_one_and_beats_single_words(spark, docs, empty):
     assert score_documents(empty, model).count() == 0
 
 
+def kneser_ney(texts: list[str]):
+    """log10 of a text's probability by a plain modified Kneser-Ney model of order three."""
+    counts = [Counter(), Counter(), Counter()]
+    for text in texts:
+        run = ["<s>", *text.split(), "</s>"]
+        counts[2].update(zip(run, run[1:], run[2:]))
+        counts[1].update([(run[0], run[1])])
+    counts[1].update(t[1:] for t in counts[2])
+    counts[0].update(t[1:] for t in counts[1])
+    size = len(counts[0])
+
+    def p(gram: tuple) -> float:
+        if not gram:
+            return 1 / (size + 1)
+        table = counts[len(gram) - 1]
+        n = [max(sum(c == k for c in table.values()), 1) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off = [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), 0.95 * k) for k in (1, 2, 3))]
+        after = [c for g, c in table.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return p(gram[1:])
+        return (table[gram] - off[min(table[gram], 3)] + sum(off[min(c, 3)] for c in after) * p(gram[1:])) / sum(after)
+
+    def score(text: str) -> float:
+        run = ["<s>", *text.split(), "</s>"]
+        return sum(math.log10(p(tuple(run[max(i - 2, 0) : i + 1]))) for i in range(1, len(run)))
+
+    return score, p, [w for w, in counts[0]]
+
+
+def test_language_model_learns_runs_of_rare_words(spark):
+    texts = [" ".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(0, 9))) for _ in range(60)] + ["rare pair here", "a rare pair"]
+    score, p, words = kneser_ney(texts)
+    assert sum(p(("a", "rare", w)) for w in [*words, "unseen"]) == pytest.approx(1)
+    asked = [*texts[:20], "rare pair", "pair rare", "a rare pair here", "unseen a b", ""]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    got = {r.doc_id: r.score for r in score_documents(frame(asked), train_language_model(frame(texts))).collect()}
+    assert got == {i: pytest.approx(score(t)) for i, t in enumerate(asked)}
+
+
 def test_near_duplicates_equal_all_pairs(spark, empty):
     base = prose(120).split()
     texts = [*ODD]
