@@ -1,93 +1,87 @@
 """Licences recognised by their sentences, in SQL expressions only.
 
 Texts are cut into sentences, each is normalised (lower case, letters and digits
-only) and looked up among known licence sentences.  A licence is found where the
-recognised sentences follow one another as one of its rules says.
+only) and looked up among the sentences of ``license_rules``, which are cut in the
+same way.  A licence is found where all sentences of one of its wordings follow one
+another.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tarmac.llm.license_rules import RULES
 from tarmac.llm.text_columns import bind
 
-SENTENCES = {
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    "mit-name": "Released under the MIT License.",
-    "mit-terms": "This project is licensed under the terms of the MIT license.",
-    "apache-name": "Licensed under the Apache License, Version 2.0.",
-    "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at",
-    "gpl3-name": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "cc-by-nc-name": "Licensed under CC BY-NC 4.0.",
-    "cc-by-name": "Licensed under CC BY 4.0.",
-    "cc-by-sa-name": "Licensed under CC BY-SA 4.0.",
-}
-"""Known sentences by identifier, as the licences and their usual notices word them."""
-
-RULES = [
-    ("MIT", ["mit-grant", "mit-notice"]),
-    ("MIT", ["mit-name"]),
-    ("MIT", ["mit-terms"]),
-    ("Apache-2.0", ["apache-grant", "apache-copy"]),
-    ("Apache-2.0", ["apache-name"]),
-    ("GPL-3.0-or-later", ["gpl-grant", "gpl-warranty"]),
-    ("GPL-3.0-only", ["gpl3-name"]),
-    ("BSD", ["bsd-grant"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
-    ("CC-BY-4.0", ["cc-by-name"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-name"]),
-]
-"""Licence and the sentences that must follow one another."""
-
-SENTENCE_END = r"(?<=[.!?:;])\s+"
+SENTENCE_END = r"(?<=[.!?:;])\s+|\n[ \t\r*#/;%=>-]*\n"
+"""White space after a stop, or a line without words."""
+
+COPYRIGHT_LINE = r"(?im)^\W{0,9}(?:copyright\W{1,3}(?:c\)|\d{4}|©|\[|<)|\(c\) |©)[^\n]*\n"
+"""A line that names a holder; a licence may begin right below it."""
+
+LEAST_WORDS = 3
+"""Shorter pieces, such as the numbers of a list, are no sentences."""
+
+MARKERS = ["licens", "released", "distribut", "reserved", "dedicated"]
+"""Every wording holds one of these, so other texts need not be cut."""
 
 
 def _normalise(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def _plain(sentence: str) -> str:
-    return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
+def plain_sentences(text: str) -> list[str]:
+    """The normalised sentences of a known wording."""
+    pieces = (re.sub(r"[\W_]+", " ", piece.lower()).split() for piece in re.split(SENTENCE_END, text))
+    return [" ".join(words) for words in pieces if len(words) >= LEAST_WORDS]
+
+
+KNOWN = sorted({sentence for _, text in RULES for sentence in plain_sentences(text)})
+
+
+def recognised(text: Column) -> Column:
+    """The known sentences of a text, normalised, in its order.
 
+    A piece that is not known as a whole is looked up without its first line, which
+    may be a title, and line by line."""
 
-def recognised(sentences: Column) -> Column:
-    """Identifiers of the known sentences, in the order of the text."""
-    pieces = {}
-    for name, sentence in SENTENCES.items():
-        # A sentence with an inner ';' is cut there too, so each of its parts is known.
-        for part in sentence.replace("; ", ";\n").split("\n"):
-            pieces.setdefault(_plain(part), name)
-    known = F.create_map(*(F.lit(x) for pair in pieces.items() for x in pair))
-    return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, _normalise(s))), lambda name: name.isNotNull())
+    def parts(piece: Column) -> Column:
+        lines = F.transform(F.split(piece, "\n"), _normalise)
+        below = _normalise(F.regexp_replace(piece, r"^[^\n]*\n", ""))
+        return bind(_normalise(piece), lambda whole: F.when(whole.isin(KNOWN) | ~F.contains(piece, F.lit("\n")), F.array(whole)).otherwise(F.concat(F.array(below), F.array_except(lines, F.array(below)))))
+
+    pieces = F.split(F.regexp_replace(text, COPYRIGHT_LINE, "$0\n"), SENTENCE_END)
+    return F.filter(F.flatten(F.transform(pieces, parts)), lambda s: s.isin(KNOWN))
+
+
+def licenses_of(sentences: Column) -> Column:
+    """Licences whose wordings stand in a row of known sentences.  Longer wordings
+    come first and use up their sentences, so a part of one is no other licence."""
+    rules = sorted(((name, plain_sentences(text)) for name, text in RULES), key=lambda rule: -len(rule[1]))
+    table = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in row)).alias("row")) for name, row in rules))
+    start = F.struct(F.array_join(F.transform(sentences, lambda s: F.concat(F.lit("<"), s, F.lit(">"))), "").alias("left"), F.array().cast("array<string>").alias("names"))
+
+    def use(state: Column, rule: Column) -> Column:
+        found = F.struct(F.replace(state["left"], rule["row"], F.lit("|")).alias("left"), F.array_append(state["names"], rule["name"]).alias("names"))
+        return F.when(F.contains(state["left"], rule["row"]), found).otherwise(state)
+
+    return F.array_sort(F.array_distinct(F.aggregate(table, start, use, lambda state: state["names"])))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, licenses, sentences)`` for each row with a licence: their names in
     alphabetical order and the recognised sentences in the text's order.
 
-    Sentences may be wrapped over lines or stand on a line of their own.  Null and
-    empty texts have no licence; repeated rows are each reported; a null
-    identifier stays null."""
+    Sentences may be wrapped over lines, also within comments, or stand on a line of
+    their own.  Null and empty texts have no licence; repeated rows are each reported;
+    a null identifier stays null."""
     text = F.col(f"`{text_col}`")
-    longest = sorted({max(_plain(s).split(), key=len) for s in SENTENCES.values()})
-    wrapped = F.split(text, SENTENCE_END)
-    by_line = F.split(text, rf"{SENTENCE_END}|\n")
-
-    def follow(names: Column, rule: list[str]) -> Column:
-        # A sentence of several parts is recognised several times in a row.
-        once = F.filter(names, lambda n, i: (i == 0) | (n != F.coalesce(F.get(names, i - 1), F.lit(""))))
-        return F.contains(F.concat(F.lit(","), F.array_join(once, ","), F.lit(",")), F.lit("," + ",".join(rule) + ","))
-
-    found = F.array_compact(F.array(*(F.when(follow(F.col("wrapped"), r) | follow(F.col("by_line"), r), F.lit(name)) for name, r in RULES)))
     return (
-        docs.where(F.lower(text).rlike("|".join(longest)))
-        .select(F.col(f"`{id_col}`").alias("doc_id"), bind(wrapped, recognised).alias("wrapped"), bind(by_line, recognised).alias("by_line"))
-        .where((F.size("wrapped") > 0) | (F.size("by_line") > 0))
-        .select("doc_id", F.array_sort(F.array_distinct(found)).alias("licenses"), F.when(F.size("wrapped") > F.size("by_line"), F.col("wrapped")).otherwise(F.col("by_line")).alias("sentences"))
+        docs.where(F.lower(text).rlike("|".join(MARKERS)))
+        .select(F.col(f"`{id_col}`").alias("doc_id"), recognised(text).alias("sentences"))
+        .where(F.size("sentences") > 0)
+        .select("doc_id", licenses_of(F.col("sentences")).alias("licenses"), "sentences")
         .where(F.size("licenses") > 0)
     )

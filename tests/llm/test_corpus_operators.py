@@ -8,6 +8,7 @@ import base64
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -20,6 +21,7 @@ from tarmac.llm import byte_bpe, token_counts
 from tarmac.llm.byte_repeats import remove_repeats
 from tarmac.llm.decontamination import find_benchmark_items
 from tarmac.llm.language_model import score_documents, train_language_model
+from tarmac.llm.license_rules import RULES
 from tarmac.llm.license_scan import find_licenses
 from tarmac.llm.near_duplicates import near_duplicate_components, parity_sketch
 from tarmac.llm.quality_model import STATISTICS, fit_trees, score_quality, train_quality_model
@@ -123,6 +125,30 @@ def test_licences_by_sentence_order(spark, empty):
     assert find_licenses(empty).count() == 0
 
 
+def licences(spark, texts: list[str]) -> dict[int, list[str]]:
+    return {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+
+
+def test_every_licence_wording_is_found_in_wrapped_files(spark):
+    texts = []
+    for _, text in RULES:
+        lines = textwrap.wrap(text, 77)
+        texts.append("Copyright (c) 2020 Made Up\n" + "\n".join(lines) + "\n\nMore")
+        texts.append("/*\n * A title\n *\n * " + "\n * ".join(lines) + "\n */\nint x;")
+    got = licences(spark, texts)
+    assert [got.get(i) for i in range(len(texts))] == [[name] for name, _ in RULES for _ in range(2)]
+
+
+def test_gpl_notice_in_its_own_words(spark):
+    notice = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,"""
+    assert licences(spark, [notice]) == {0: ["GPL-3.0-or-later"]}
+
+
 def test_language_model_sums_to_one_and_beats_single_words(spark, docs, empty):
     model = train_language_model(docs)
     counts = Counter(w for t in TEXTS for w in [*WORD.findall((t or "").lower()), None])
