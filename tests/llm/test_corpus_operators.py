@@ -149,6 +149,21 @@ def test_gpl_notice_in_its_own_words(spark):
     assert licences(spark, [notice]) == {0: ["GPL-3.0-or-later"]}
 
 
+def test_licence_families_spdx_lines_and_reserved_rights(spark):
+    bsd = next(text for name, text in RULES if name == "BSD-3-Clause").replace("the copyright holder nor", "Made Up Inc. nor")
+    cases = [
+        ("// SPDX-License-Identifier: (GPL-2.0+ OR MIT) */\nint x;", ["GPL-2.0-or-later", "MIT"]),
+        ("# SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note", ["GPL-2.0-only WITH Linux-syscall-note"]),
+        ("Copyright (c) 2020, Made Up Inc, All rights reserved.\nText", ["All-Rights-Reserved"]),
+        ("Copyright 2020 Made Up Inc. All rights reserved.\n" + "\n".join(textwrap.wrap(bsd, 70)), ["BSD-3-Clause"]),
+        ("A title\nThis software is released under the terms of the GNU Affero General Public License v3.0 or later\nText", ["AGPL-3.0-or-later"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n\n", ["LGPL-2.1"]),
+        ("Not all rights reserved by law are licensed.", None),
+    ]
+    got = licences(spark, [text for text, _ in cases])
+    assert [got.get(i) for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_language_model_sums_to_one_and_beats_single_words(spark, docs, empty):
     model = train_language_model(docs)
     counts = Counter(w for t in TEXTS for w in [*WORD.findall((t or "").lower()), None])
