@@ -35,9 +35,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``."""
-    found = find_benchmark_items(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(small_side(stored(found.select("doc_id").distinct(), "contaminated")), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that hold an item of ``benchmark``.  Each row is judged by
+    its own text, also where identifiers are missing or repeated."""
+    key = F.sha2(F.coalesce("text", F.lit("")), 256)
+    found = find_benchmark_items(docs.select(key.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    contaminated = small_side(stored(found.select(F.col("doc_id").alias("contaminated")).distinct(), "contaminated"))
+    return docs.join(contaminated, key == F.col("contaminated"), "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_benchmark_text
 from tarmac.llm import byte_bpe, token_counts
 from tarmac.llm.byte_repeats import remove_repeats
 from tarmac.llm.decontamination import find_benchmark_items
@@ -125,6 +126,14 @@ def test_licences_by_sentence_order(spark, empty):
     assert find_licenses(empty).count() == 0
 
 
+def test_contaminated_rows_are_dropped_by_their_own_text(spark, scratch):
+    spark.createDataFrame([(1, PASSAGE)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = prose(30)
+    rows = [(None, f"{clean} {PASSAGE}"), (None, clean), (1, PASSAGE), (1, clean), (2, None)]
+    left = drop_benchmark_text(spark, spark.createDataFrame(rows, "doc_id int, text string"), scratch).collect()
+    assert Counter(map(tuple, left)) == Counter([(None, clean), (1, clean), (2, None)])
+
+
 def licences(spark, texts: list[str]) -> dict[int, list[str]]:
     return {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
 
