@@ -6,22 +6,26 @@ the whole ``documents`` table and returns one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tarmac.llm.byte_bpe import decode_documents, encode_documents
 from tarmac.llm.byte_repeats import remove_repeats
 from tarmac.llm.decontamination import find_benchmark_items
+from tarmac.llm.fill_in_middle import fill_in_middle
 from tarmac.llm.language_model import score_documents, train_language_model
+from tarmac.llm.lexical_search import build_index, search
 from tarmac.llm.license_scan import find_licenses
 from tarmac.llm.near_duplicates import near_duplicate_components
 from tarmac.llm.quality_model import score_quality, train_quality_model
 from tarmac.llm.quality_rules import assess_quality
 from tarmac.llm.secret_scan import find_secrets
+from tarmac.llm.source_mix import plan_mix
 from tarmac.llm.token_counts import count_tokens
 from tarmac.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
 QUALITY_BAR = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +110,25 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, tables_dir, "documents"))
     lost = F.aggregate("removed", F.lit(0).cast("bigint"), lambda a, s: a + s["stop"] - s["start"])
     return cut.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document.  Sources in
+    order of name, the missing one last, weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, tables_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS) + 1)
+    mix = plan_mix(docs, docs.select("source").distinct().withColumn("weight", weight))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(build_index(read_table(spark, tables_dir, "documents")), read_table(spark, tables_dir, "benchmark"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every text is cut for infilling, with digests of the result and of the
+    document restored from it."""
+    cut = fill_in_middle(read_table(spark, tables_dir, "documents"), with_text=False)
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
