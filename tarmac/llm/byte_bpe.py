@@ -23,8 +23,8 @@ from tokenizers import models
 from tarmac.llm.batches import byte_lengths, id_and_text, slices, text_buffer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 400_000
-"""Pieces whose tokens a worker remembers; it starts anew beyond that."""
+CACHED_PIECES = 50_000
+"""Pieces whose tokens a worker remembers (about 10 MB); it starts anew beyond that."""
 
 
 def default_rank_file() -> str:

@@ -6,16 +6,23 @@ import numpy as np
 
 _STEP = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
-_powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
+_ROW = 4096
+
+
+def _first_powers(base: int, size: int) -> np.ndarray:
+    factors = np.full(size, base, dtype=np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+_ROWS = {sign: _first_powers(pow(_STEP, sign, 2**64), _ROW) for sign in (1, -1)}
 
 
 def _power(size: int, sign: int) -> np.ndarray:
-    """``_STEP`` to the powers 0 to ``size`` - 1 (or their inverses) modulo 2**64."""
-    if len(_powers[sign]) < size:
-        factors = np.full(size * 5 // 4, pow(_STEP, sign, 2**64), dtype=np.uint64)
-        factors[0] = 1
-        _powers[sign] = np.multiply.accumulate(factors)
-    return _powers[sign][:size]
+    """``_STEP`` to the powers 0 to ``size`` - 1 (or their inverses) modulo 2**64,
+    made from one row of them so that workers keep no table as long as a text."""
+    starts = _first_powers(pow(_STEP, sign * _ROW, 2**64), -(-size // _ROW))
+    return np.multiply.outer(starts, _ROWS[sign]).ravel()[:size]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
