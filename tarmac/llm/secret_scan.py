@@ -15,7 +15,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.llm.stored import small_side, stored
-from tarmac.llm.text_columns import bind, lower_ascii
+from tarmac.llm.text_columns import bind, lower_ascii, running, stretch, text_blocks
 
 
 @dataclass(frozen=True)
@@ -120,17 +120,11 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
 
     def placed(pieces: Column) -> Column:
         # Gaps and matches take turns, so their lengths add up to each place.
-        step = lambda a, i: F.struct(
-            (a["at"] + F.length(F.get(pieces["gaps"], i)) + F.length(F.get(pieces["whole"], i))).alias("at"),
-            F.concat(a["found"], F.array(F.struct(
-                (a["at"] + F.length(F.get(pieces["gaps"], i))).alias("start"),
-                F.lit(order).alias("order"),
-                (a["at"] + F.length(F.get(pieces["gaps"], i)) + F.length(F.get(pieces["whole"], i))).alias("end"),
-                F.lit(rule.kind).alias("kind"),
-            ))).alias("found"),
+        lengths = F.transform(pieces["whole"], lambda m, i: F.length(F.get(pieces["gaps"], i)) + F.length(m))
+        place = lambda end, i: F.struct(
+            (end - F.length(F.get(pieces["whole"], i))).alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind")
         )
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
-        every = F.aggregate(F.sequence(F.lit(0), F.size(pieces["whole"]) - 1), start, step)["found"]
+        every = F.transform(running(lengths, lambda a, b: a + b), place)
         return F.filter(every, lambda m, i: F.length(F.get(pieces["measured"], i)) >= rule.least)
 
     pattern = F.lit(rule.pattern)
@@ -167,10 +161,13 @@ def find_secrets(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
 
 def redact(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     """The text with each secret replaced; overlapping ones by a single mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    step = lambda a, s: F.struct(
-        F.greatest(a["at"], s["end"]).alias("at"),
-        F.when(s["start"] >= a["at"], F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(mark))).otherwise(a["out"]).alias("out"),
-    )
-    done = F.aggregate(secrets, start, step, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, done).otherwise(text)
+
+    def joined(found: Column) -> Column:
+        # What lies before a secret: all from the furthest end of the earlier ones.
+        since = lambda i: F.when(i == 0, 0).otherwise(F.get(found["reach"], i - 1))
+        piece = lambda s, i: F.when(s["start"] >= since(i), F.concat(stretch(found["blocks"], since(i), s["start"]), F.lit(mark))).otherwise("")
+        rest = stretch(found["blocks"], F.element_at(found["reach"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(secrets, piece), ""), rest)
+
+    found = F.struct(running(F.transform(secrets, lambda s: s["end"]), F.greatest).alias("reach"), text_blocks(text).alias("blocks"))
+    return F.when(F.size(secrets) > 0, bind(found, joined)).otherwise(text)
