@@ -25,13 +25,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of smallest identifier of each near-duplicate group, and
-    one row of each identifier.  Rows without an identifier stay."""
+    """Keep the document of smallest identifier of each near-duplicate group, and of
+    the rows of one identifier the one with the first text.  Rows without an identifier stay."""
     groups = stored(near_duplicate_components(docs), "groups")
     dropped = small_side(stored(groups.where("not kept").select("doc_id").distinct(), "copies"))
     repeated = small_side(stored(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-rows"))
-    single = docs.join(dropped, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
+    first = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("row", F.struct("row.text", F.xxhash64("row"))).alias("row"))
+    return rows.join(repeated, "doc_id", "left_anti").union(first).select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     its own text, also where identifiers are missing or repeated."""
     key = F.sha2(F.coalesce("text", F.lit("")), 256)
     found = find_benchmark_items(docs.select(key.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
-    contaminated = small_side(stored(found.select(F.col("doc_id").alias("contaminated")).distinct(), "contaminated"))
-    return docs.join(contaminated, key == F.col("contaminated"), "left_anti").select(docs.columns)
+    contaminated = small_side(stored(found.select("doc_id").distinct(), "contaminated"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("doc_id"))
+    return rows.join(contaminated, "doc_id", "left_anti").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
