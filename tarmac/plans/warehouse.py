@@ -5,21 +5,17 @@ metastore on a cluster) stored as Parquet (:class:`WarehouseTarget`), or a
 table reached through a Spark data source such as a warehouse connector or
 JDBC (:class:`ConnectorTarget`, using the source's own save modes).
 
-For catalog tables every change - append, overwrite, replacing dates,
-merging by key - is published as a complete new *snapshot* folder that is
-switched in with one ``ALTER TABLE ... SET LOCATION``: a metadata
-operation that readers see either before or after, never half-way.  A load
-that stops mid-way therefore leaves the table as it was, and a failed load
-never touches it.  Readers that resolved the table before the switch keep
-reading their snapshot.
-
-Rewriting the whole table on each load is cheap because the table is bounded
-by airports x days (about a million rows for decades of data), however large
-the raw flight volume behind it.
-
-Each loaded row carries the ``load_id`` of the batch that wrote it, stored in
-the same snapshot as the rows; a retried append finds its own batch already
-present and adds nothing, so a retry can never load a batch twice.
+A catalog table changes by whole batches (:mod:`tarmac.plans.batch_table`):
+each load is written first and then becomes visible in one step of the catalog,
+which also decides between loads that run at once.  A load that stops
+mid-way leaves the table as it was.  Appends write only their own rows; merges
+write the table anew, which is bounded by airports x days however large the raw
+flight volume behind it.  Readers that resolved the table before a change of all
+contents keep reading what they had.
+
+Each loaded row carries the ``load_id`` of the batch that wrote it, which also names
+the batch in the catalog; a retried append finds its own batch already
+present and adds nothing, also where both run at once.
 
 Rows that break the table's declared constraints (NULL airport, NULL date,
 airport longer than three characters) are quarantined with their reasons
@@ -33,11 +29,11 @@ import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.quality import split_loadable
-from tarmac.plans.snapshots import change_table, read_snapshot
+from tarmac.operators.quality import conform_to_warehouse, is_loadable, key_checks, key_violations
+from tarmac.plans.batch_table import BatchTable
 from tarmac.schemas import KEY_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 
 LOAD_ID_COLUMN = "load_id"
@@ -61,17 +57,25 @@ class DuplicateBatchKeyError(RuntimeError):
 
 @dataclass(frozen=True)
 class WarehouseTarget:
-    """A catalog table (``table``) whose snapshots live under ``root``."""
+    """A catalog table (``table``) whose batches live under ``root``."""
 
     table: str
     root: str
 
+    @property
+    def name(self) -> str:
+        return self.table
+
+    @property
+    def contents(self) -> BatchTable:
+        return BatchTable(self.table, self.root)
+
     def exists(self, spark: SparkSession) -> bool:
-        return spark.catalog.tableExists(self.table)
+        return self.contents.exists(spark)
 
     def read_all(self, spark: SparkSession) -> DataFrame:
-        """Current snapshot with the load id column."""
-        return read_snapshot(spark, self.table)
+        """Current contents with the load id column."""
+        return self.contents.read(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current contents in the warehouse columns and types."""
@@ -80,20 +84,26 @@ class WarehouseTarget:
     def count(self, spark: SparkSession) -> int:
         return self.read_all(spark).count() if self.exists(spark) else 0
 
-    @property
-    def name(self) -> str:
-        return self.table
+    def loaded_rows(self, spark: SparkSession, load_id: str) -> int:
+        """How many rows of this batch the table holds."""
+        return self.read_all(spark).where(F.col(LOAD_ID_COLUMN) == F.lit(load_id)).count() if self.exists(spark) else 0
 
-    def has_load(self, spark: SparkSession, load_id: str) -> bool:
-        """Whether rows of this batch are in the current snapshot."""
-        rows = self.read_all(spark).where(F.col(LOAD_ID_COLUMN) == F.lit(load_id))
-        return bool(rows.limit(1).count())
+    def append_rows(self, spark: SparkSession, rows: DataFrame, load_id: str) -> bool:
+        """Add a batch, or begin the table with it.  False if it is there already,
+        also where the same batch is being loaded at this moment."""
+        folder = self.contents.write(_typed(rows))
+        if self.contents.create(spark, folder):
+            return True
+        if self.loaded_rows(spark, load_id):
+            return False
+        return self.contents.add(spark, folder, max(self.contents.editions(spark)), load_id)
 
-    def append_rows(self, spark: SparkSession, rows: DataFrame) -> None:
-        publish_snapshot(spark, self, lambda current: rows if current is None else current.unionByName(rows))
+    def create_with(self, spark: SparkSession, rows: DataFrame) -> bool:
+        """Begin the table; False, and no change, if it exists by then."""
+        return self.contents.create(spark, self.contents.write(_typed(rows)))
 
     def replace_rows(self, spark: SparkSession, rows: DataFrame) -> None:
-        publish_snapshot(spark, self, lambda current: rows)
+        self.contents.replace(spark, lambda current: _typed(rows))
 
 
 @dataclass(frozen=True)
@@ -136,14 +146,22 @@ class ConnectorTarget:
     def count(self, spark: SparkSession) -> int:
         return self.read(spark).count() if self.exists(spark) else 0
 
-    def has_load(self, spark: SparkSession, load_id: str) -> bool:
-        return False
+    def loaded_rows(self, spark: SparkSession, load_id: str) -> int:
+        return 0
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows.select(*WAREHOUSE_COLUMNS).write.format(self.format).options(**self.options).mode(mode).save()
 
-    def append_rows(self, spark: SparkSession, rows: DataFrame) -> None:
+    def append_rows(self, spark: SparkSession, rows: DataFrame, load_id: str) -> bool:
         self._write(rows, "append")
+        return True
+
+    def create_with(self, spark: SparkSession, rows: DataFrame) -> bool:
+        """Write in the source's own mode for tables that must not exist."""
+        if self.exists(spark):
+            return False
+        self._write(rows, "errorifexists")
+        return True
 
     def replace_rows(self, spark: SparkSession, rows: DataFrame) -> None:
         self._write(rows, "overwrite")
@@ -163,22 +181,23 @@ def _with_load_id(rows: DataFrame, load_id: str | None) -> DataFrame:
     return rows.select(*WAREHOUSE_COLUMNS, F.lit(load_id).cast("string").alias(LOAD_ID_COLUMN))
 
 
-def publish_snapshot(spark: SparkSession, target: WarehouseTarget, change: Callable[[DataFrame | None], DataFrame]) -> str:
-    """Write what ``change`` makes of the current contents (None for a new table)
-    as a new snapshot and switch the table to it.  Returns the folder."""
+def _typed(rows: DataFrame) -> DataFrame:
+    """The table's columns in their types."""
+    return rows.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA.fields],
+        F.col(LOAD_ID_COLUMN).cast("string").alias(LOAD_ID_COLUMN),
+    )
 
-    def typed(current: DataFrame | None) -> DataFrame:
-        return change(current).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA.fields],
-            F.col(LOAD_ID_COLUMN).cast("string").alias(LOAD_ID_COLUMN),
-        )
 
-    return change_table(spark, target.table, target.root, typed)
+def change_rows(spark: SparkSession, target: WarehouseTarget, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the contents of an existing table by what ``change`` makes of them, in one step."""
+    target.contents.replace(spark, lambda current: _typed(change(current)))
 
 
 def create_table(spark: SparkSession, target: WarehouseTarget, rows: DataFrame, load_id: str | None = None) -> None:
     """Create the target from existing rows in warehouse types."""
-    publish_snapshot(spark, target, lambda current: _with_load_id(rows, load_id))
+    if not target.create_with(spark, _with_load_id(rows, load_id)):
+        raise TableExistsError(f"{target.name} already exists")
 
 
 @dataclass
@@ -198,14 +217,30 @@ class LoadReport:
         return asdict(self)
 
 
-def _quarantine(spark: SparkSession, quarantined: DataFrame, quarantine_dir: str | None, load_id: str) -> dict[str, int]:
-    """Write quarantined rows (with reasons) and count them per reason."""
-    if quarantine_dir:
-        quarantined.withColumn(LOAD_ID_COLUMN, F.lit(load_id)).write.mode("ignore").parquet(
-            f"{quarantine_dir.rstrip('/')}/load_id={load_id}"
-        )
-    counts = quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect()
-    return {r["reason"]: int(r["count"]) for r in counts}
+class BatchCounts:
+    """Loadable and quarantined rows of a typed batch, counted while it is written."""
+
+    def __init__(self, typed_batch: DataFrame):
+        held = [F.count_if(is_loadable()).alias("loadable"), F.count(F.lit(1)).alias("all")]
+        self.reasons = [name for name, _ in key_checks()]
+        self.observed = Observation()
+        self.exprs = held + [F.count_if(F.coalesce(broken, F.lit(False))).alias(name) for name, broken in key_checks()]
+        self.batch = typed_batch
+        self.loadable = conform_to_warehouse(typed_batch.observe(self.observed, *self.exprs).where(is_loadable()))
+
+    def report(self, report: LoadReport, written: bool) -> None:
+        """Fill in the counts; a batch that no one has written is counted now."""
+        found = self.observed.get if written else self.batch.agg(*self.exprs).first().asDict()
+        report.source_rows = found["loadable"]
+        report.quarantined_rows = found["all"] - found["loadable"]
+        report.quarantine_reasons = {name: found[name] for name in self.reasons if found[name]}
+
+
+def _keep_quarantined(typed_batch: DataFrame, report: LoadReport, quarantine_dir: str | None) -> None:
+    """Write the rows that break the keys, with reasons, where there are any."""
+    if quarantine_dir and report.quarantined_rows:
+        rows = key_violations(typed_batch).withColumn(LOAD_ID_COLUMN, F.lit(report.load_id))
+        rows.write.mode("ignore").parquet(f"{quarantine_dir.rstrip('/')}/load_id={report.load_id}")
 
 
 def load_batch(
@@ -233,43 +268,33 @@ def load_batch(
         raise ValueError(f"unknown load mode {mode!r}; expected one of {MODES}")
     load_id = load_id or uuid.uuid4().hex
     report = LoadReport(mode=mode, load_id=load_id)
-    exists = target.exists(spark)
     report.rows_before = target.count(spark)
+    counts = BatchCounts(typed_batch)
+    batch = _with_load_id(counts.loadable, load_id)
 
-    loadable, quarantined = split_loadable(typed_batch)
-    report.source_rows = loadable.count()
-    loads = not exists or mode in ("append", "overwrite")
-    report.quarantine_reasons = _quarantine(spark, quarantined, quarantine_dir if loads else None, load_id)
-    report.quarantined_rows = quarantined.count()
-    batch = _with_load_id(loadable, load_id)
-
-    if mode == "append":
-        already = exists and target.has_load(spark, load_id)
-        report.details["already_loaded"] = int(already)
-        report.expected_rows = report.rows_before + (0 if already else report.source_rows)
-        if not already:
-            target.append_rows(spark, batch)
-    elif mode == "overwrite":
-        report.expected_rows = report.source_rows
-        target.replace_rows(spark, batch)
-    elif mode == "error":
-        report.expected_rows = report.rows_before if exists else report.source_rows
-        if exists:
-            report.status = "failed"
-            report.rows_after = target.count(spark)
-            raise TableExistsError(f"{target.name} already exists; load mode 'error' wrote nothing", report)
+    if mode == "overwrite":
         target.replace_rows(spark, batch)
+        written = loaded = True
+    elif mode == "append":
+        written = not target.loaded_rows(spark, load_id)
+        loaded = written and target.append_rows(spark, batch, load_id)
+        report.details["already_loaded"] = int(not loaded)
     else:
-        report.expected_rows = report.rows_before if exists else report.source_rows
-        if not exists:
-            target.replace_rows(spark, batch)
+        written = not target.exists(spark)
+        loaded = written and target.create_with(spark, batch)
+    counts.report(report, written)
 
     report.rows_after = target.count(spark)
+    if mode == "error" and not loaded:
+        report.expected_rows, report.status = report.rows_before, "failed"
+        raise TableExistsError(f"{target.name} already exists; load mode 'error' wrote nothing", report)
+    if loaded:
+        _keep_quarantined(typed_batch, report, quarantine_dir)
+    report.expected_rows = (0 if mode == "overwrite" else report.rows_before) + (report.source_rows if loaded else 0)
     kept_all = report.rows_after == report.expected_rows
     if mode == "append" and isinstance(target, WarehouseTarget):
         # Other loads may add rows meanwhile; this batch must be there whole and nothing gone.
-        own = target.read_all(spark).where(F.col(LOAD_ID_COLUMN) == F.lit(load_id)).count()
-        kept_all = own == report.source_rows and report.rows_after >= report.expected_rows
+        kept_all = target.loaded_rows(spark, load_id) == report.source_rows and report.rows_after >= report.expected_rows
     report.status = "match" if kept_all else "mismatch"
     return report
 
@@ -282,26 +307,25 @@ def replace_batch_dates(
     quarantine_dir: str | None = None,
 ) -> LoadReport:
     """Replace the table rows of exactly the dates the loadable batch holds,
-    keeping every other date, in one snapshot switch."""
+    keeping every other date, in one step."""
     if not isinstance(target, WarehouseTarget):
         raise NotImplementedError(
-            "replacing dates and merging by key publish a new snapshot of a catalog table; "
+            "replacing dates and merging by key rewrite a catalog table; "
             "for a connector table use the warehouse's own MERGE"
         )
     load_id = load_id or uuid.uuid4().hex
     report = LoadReport(mode="replace_dates", load_id=load_id)
     report.rows_before = target.count(spark)
-    loadable, quarantined = split_loadable(typed_batch)
-    report.source_rows = loadable.count()
-    report.quarantine_reasons = _quarantine(spark, quarantined, quarantine_dir, load_id)
-    report.quarantined_rows = quarantined.count()
-    batch = _with_load_id(loadable, load_id)
+    counts = BatchCounts(typed_batch)
+    counts.report(report, written=False)
+    _keep_quarantined(typed_batch, report, quarantine_dir)
+    batch = _with_load_id(conform_to_warehouse(typed_batch.where(is_loadable())), load_id)
     current = target.read_all(spark)
     dates = batch.select("date").distinct()
     kept = current.join(dates, on="date", how="left_anti")
     report.details["rows_removed"] = report.rows_before - kept.count()
     report.details["rows_added"] = report.source_rows
-    publish_snapshot(spark, target, lambda now: now.join(dates, on="date", how="left_anti").unionByName(batch))
+    change_rows(spark, target, lambda now: now.join(dates, on="date", how="left_anti").unionByName(batch))
     report.expected_rows = report.rows_before - report.details["rows_removed"] + report.source_rows
     report.rows_after = target.count(spark)
     report.status = "match" if report.rows_after == report.expected_rows else "mismatch"
@@ -321,19 +345,18 @@ def upsert_by_key(
     Applying the same batch twice gives the same table as once."""
     if not isinstance(target, WarehouseTarget):
         raise NotImplementedError(
-            "replacing dates and merging by key publish a new snapshot of a catalog table; "
+            "replacing dates and merging by key rewrite a catalog table; "
             "for a connector table use the warehouse's own MERGE"
         )
     load_id = load_id or uuid.uuid4().hex
     report = LoadReport(mode="upsert", load_id=load_id)
     report.rows_before = target.count(spark)
-    loadable, quarantined = split_loadable(typed_batch)
+    loadable = conform_to_warehouse(typed_batch.where(is_loadable()))
     repeated = loadable.groupBy(*KEY_COLUMNS).count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise DuplicateBatchKeyError(f"batch holds key {tuple(repeated[0])[:2]} more than once")
-    report.source_rows = loadable.count()
-    report.quarantine_reasons = _quarantine(spark, quarantined, quarantine_dir, load_id)
-    report.quarantined_rows = quarantined.count()
+    BatchCounts(typed_batch).report(report, written=False)
+    _keep_quarantined(typed_batch, report, quarantine_dir)
     details = merge_rows_by_key(spark, target, _with_load_id(loadable, load_id))
     report.details.update(details)
     report.expected_rows = details["rows_untouched"] + report.source_rows
@@ -343,7 +366,7 @@ def upsert_by_key(
 
 
 def repair_duplicate_keys(spark: SparkSession, target: WarehouseTarget) -> LoadReport:
-    """Give the table one row per key again, in one snapshot switch.
+    """Give the table one row per key again, in one step.
 
     Of several rows for a key the one with the most flights stays, since later
     deliveries only add flights; ties go to the other values in column order,
@@ -355,7 +378,7 @@ def repair_duplicate_keys(spark: SparkSession, target: WarehouseTarget) -> LoadR
 
     report = LoadReport(mode="repair", load_id="", rows_before=target.count(spark))
     report.expected_rows = target.read_all(spark).select(*KEY_COLUMNS).distinct().count()
-    publish_snapshot(spark, target, repaired)
+    change_rows(spark, target, repaired)
     report.rows_after = target.count(spark)
     report.status = "match" if report.rows_after == report.expected_rows else "mismatch"
     return report
@@ -363,13 +386,12 @@ def repair_duplicate_keys(spark: SparkSession, target: WarehouseTarget) -> LoadR
 
 def merge_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFrame) -> dict[str, int]:
     """Replace every table row whose key (exact airport text, date) occurs in
-    ``rows`` by the row given for it and keep all other rows, in one snapshot
-    switch; creates the table when absent.  ``rows`` must hold each key once
+    ``rows`` by the row given for it and keep all other rows, in one step; creates the table when absent.  ``rows`` must hold each key once
     and carry the load id column.  Applying the same rows again changes
     nothing."""
     keys = rows.select(*KEY_COLUMNS)
     if not target.exists(spark):
-        publish_snapshot(spark, target, lambda current: rows)
+        target.replace_rows(spark, rows)
         return {"keys_inserted": rows.count(), "keys_updated": 0, "keys_untouched": 0, "rows_untouched": 0}
     current = target.read_all(spark)
     table_keys = current.select(*KEY_COLUMNS).distinct()
@@ -377,7 +399,7 @@ def merge_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFr
     untouched_keys = table_keys.join(keys, on=KEY_COLUMNS, how="left_anti").count()
     kept = current.join(keys, on=KEY_COLUMNS, how="left_anti")
     kept_rows = kept.count()
-    publish_snapshot(spark, target, lambda now: now.join(keys, on=KEY_COLUMNS, how="left_anti").unionByName(rows))
+    change_rows(spark, target, lambda now: now.join(keys, on=KEY_COLUMNS, how="left_anti").unionByName(rows))
     return {
         "keys_inserted": rows.count() - matched_keys,
         "keys_updated": matched_keys,
