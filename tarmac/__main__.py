@@ -2,14 +2,14 @@
 
     python -m tarmac transform --input <landing folder> --staging <staging folder>
     python -m tarmac load --staging <staging folder> --table db.airport_daily_stats \\
-        --root <snapshot folder> --mode append
+        --root <table folder> --mode append
     python -m tarmac load --staging <staging folder> --format jdbc --option url=jdbc:... \\
         --table airport_daily_stats --mode append
-    python -m tarmac repair --table db.airport_daily_stats --root <snapshot folder>
-    python -m tarmac refresh --input ... --staging ... --table ... --root ...
+    python -m tarmac repair --table db.airport_daily_stats --root <table folder>
+    python -m tarmac refresh --input ... --staging ... --table ... --root ... --mode overwrite
     python -m tarmac incremental --input ... --state ...
     python -m tarmac stream --input <landing folder> --table db.airport_daily_stats_live \\
-        --root <snapshot folder> --checkpoint <checkpoint folder>
+        --root <table folder> --checkpoint <checkpoint folder>
 
 On a cluster, ship the package (``zip -r tarmac.zip tarmac``) and run
 ``spark-submit --py-files tarmac.zip tarmac/__main__.py <job> ...``.
@@ -35,32 +35,51 @@ def _report(obj) -> str:
     return json.dumps(obj, default=str)
 
 
+def _file_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--date-format", action="append", help="format of flight dates, e.g. M/d/yyyy; may be repeated (default yyyy-MM-dd)")
+    job.add_argument("--files", default="*.csv", help="pattern of the file names")
+
+
+def _target_arguments(job: argparse.ArgumentParser) -> None:
+    where = job.add_mutually_exclusive_group(required=True)
+    where.add_argument("--root", help="folder holding the batches of a catalog table")
+    where.add_argument("--format", help="connector of a table outside the catalog")
+    job.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="connector option; may be repeated")
+    job.add_argument("--quarantine", default=None, help="folder for rows that break the table's keys (default: below --root)")
+
+
+def _target(args: argparse.Namespace):
+    """The table that the arguments name, and the folder for rows it can't take."""
+    from tarmac.plans.warehouse import WarehouseTarget, connector_target
+
+    if args.format:
+        return connector_target(args.format, dict(option.split("=", 1) for option in args.option), args.table), args.quarantine
+    return WarehouseTarget(args.table, args.root), args.quarantine or f"{args.root.rstrip('/')}/_quarantine"
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tarmac")
     jobs = parser.add_subparsers(dest="job", required=True)
     t = jobs.add_parser("transform", help="flight files -> staged airport-day statistics")
     t.add_argument("--input", required=True)
     t.add_argument("--staging", required=True)
-    t.add_argument("--date-format", action="append", help="format of flight dates, e.g. M/d/yyyy; may be repeated (default yyyy-MM-dd)")
-    t.add_argument("--files", default="*.csv", help="pattern of the file names")
+    _file_arguments(t)
     ld = jobs.add_parser("load", help="staged statistics -> warehouse table")
     ld.add_argument("--staging", required=True)
     ld.add_argument("--table", required=True)
-    where = ld.add_mutually_exclusive_group(required=True)
-    where.add_argument("--root", help="folder holding the snapshots of a catalog table")
-    where.add_argument("--format", help="connector of a table outside the catalog")
-    ld.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="connector option; may be repeated")
-    ld.add_argument("--quarantine", default=None, help="folder for rows that break the table's keys (default: below --root)")
+    _target_arguments(ld)
     ld.add_argument("--mode", default="append", choices=["append", "overwrite", "error", "ignore", "replace_dates", "upsert"])
     ld.add_argument("--load-id", default=None)
     rp = jobs.add_parser("repair", help="keep one row per key of the warehouse table")
     rp.add_argument("--table", required=True)
     rp.add_argument("--root", required=True)
-    r = jobs.add_parser("refresh", help="transform, then overwrite the warehouse table")
+    r = jobs.add_parser("refresh", help="transform, then load the warehouse table")
     r.add_argument("--input", required=True)
     r.add_argument("--staging", required=True)
     r.add_argument("--table", required=True)
-    r.add_argument("--root", required=True)
+    r.add_argument("--mode", default="append", choices=["append", "overwrite", "error", "ignore"])
+    _file_arguments(r)
+    _target_arguments(r)
     inc = jobs.add_parser("incremental", help="process only newly delivered flight files")
     inc.add_argument("--input", required=True)
     inc.add_argument("--state", required=True)
@@ -87,13 +106,8 @@ def main(argv: list[str] | None = None) -> int:
             from tarmac.plans import warehouse
             from tarmac.plans.transform import read_staged_output
 
-            if args.format:
-                options = dict(option.split("=", 1) for option in args.option)
-                target = warehouse.connector_target(args.format, options, args.table)
-            else:
-                target = warehouse.WarehouseTarget(args.table, args.root)
+            target, quarantine = _target(args)
             staged = read_staged_output(spark, args.staging)
-            quarantine = args.quarantine or (f"{args.root.rstrip('/')}/_quarantine" if args.root else None)
             if args.mode == "replace_dates":
                 report = warehouse.replace_batch_dates(spark, staged, target, args.load_id, quarantine)
             elif args.mode == "upsert":
@@ -112,12 +126,10 @@ def main(argv: list[str] | None = None) -> int:
                 return 2
         elif args.job == "refresh":
             from tarmac.plans.refresh import refresh_warehouse
-            from tarmac.plans.warehouse import WarehouseTarget
+            from tarmac.sources.flight_files import DATE_FORMATS
 
-            report = refresh_warehouse(
-                spark, args.input, args.staging, WarehouseTarget(args.table, args.root),
-                quarantine_dir=f"{args.root.rstrip('/')}/_quarantine",
-            )
+            target, quarantine = _target(args)
+            report = refresh_warehouse(spark, args.input, args.staging, target, args.mode, quarantine, args.date_format or DATE_FORMATS, args.files)
             print(_report({"transform": asdict(report.transform), "load": asdict(report.load)}))
             if report.load.status != "match":
                 return 2

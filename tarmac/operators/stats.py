@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.flags import flag_is_set
@@ -155,3 +155,21 @@ def airport_overall_stats(flights: DataFrame) -> DataFrame:
     non-NULL flight days.  Rates are ratios of sums, not means of daily
     rates."""
     return rollup_daily_stats(airport_daily_stats(flights), ["airport"], {"days": "date"})
+
+
+def delay_vs_expected(flights: DataFrame) -> DataFrame:
+    """Per origin airport: its delayed flights against those to expect from the
+    carriers and departure hours it serves.
+
+    A flight's expected delay is the share of delayed flights among all flights of its
+    carrier and scheduled hour, anywhere.  Above 1, ``delay_ratio`` means more delays than
+    that mix explains.  Flights are counted by airport, carrier and hour before anything
+    else, so the rest works on a table that doesn't grow with them."""
+    hour = F.floor(F.col("CRSDepTime") / 100)
+    mix = flights.groupBy("Origin", "Carrier", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"), F.count_if(flag_is_set("DepDel15")).alias("delayed"))
+    everywhere = Window.partitionBy("Carrier", "hour")
+    share = F.sum("delayed").over(everywhere) / F.sum("n").over(everywhere)
+    totals = mix.withColumn("expected", F.col("n") * share).groupBy(F.col("Origin").alias("airport")).agg(
+        F.sum("n").alias("total_flights"), F.sum("delayed").alias("total_delays"), F.sum("expected").alias("expected_delays")
+    )
+    return totals.withColumn("delay_ratio", F.try_divide("total_delays", "expected_delays"))

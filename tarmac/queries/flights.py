@@ -181,6 +181,11 @@ def knock_on_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rotations.knock_on_delays(raw_flights(spark, tables_dir))
 
 
+def airport_delay_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport: delays against those its mix of carriers and departure hours explains."""
+    return stats.delay_vs_expected(raw_flights(spark, tables_dir))
+
+
 def flag_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw text of each flag column, its rows, files and whether it counts as set."""
     return profiling.flag_encoding_profile(raw_flights(spark, tables_dir))
@@ -352,6 +357,16 @@ FLIGHT_FILE_AUDIT_SQL = (
     "CAST(count(*) FILTER (WHERE FlightDate IS NULL) AS BIGINT) AS missing_dates, "
     "min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at FROM raw_flights AS r GROUP BY src_file"
 )
+AIRPORT_DELAY_VS_EXPECTED_SQL = f"""
+WITH f AS (
+    SELECT Origin, Carrier, CRSDepTime // 100 AS hour, CAST({sql.flag_set_sql('DepDel15')} AS INT) AS delayed FROM raw_flights
+), e AS (
+    SELECT Origin, delayed, avg(delayed) OVER (PARTITION BY Carrier, hour) AS expected FROM f
+)
+SELECT Origin AS airport, count(*) AS total_flights, CAST(sum(delayed) AS BIGINT) AS total_delays, sum(expected) AS expected_delays,
+    sum(delayed) / nullif(sum(expected), 0) AS delay_ratio
+FROM e GROUP BY Origin
+"""
 KNOCK_ON_DELAYS_SQL = f"""
 WITH f AS (
     SELECT row_number() OVER () AS id, Origin, TailNumber, FlightDate, CRSDepTime,

@@ -19,13 +19,14 @@ import csv
 import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.schemas import FLIGHT_FILE_COLUMNS, RAW_FLIGHT_SCHEMA, STAT_INPUT_COLUMNS
-from tarmac.workspace import path_exists
+from tarmac.workspace import list_names
 
 # Columns a landing file holds: the flight columns plus the arrival stamp.
 LANDING_FILE_COLUMNS = FLIGHT_FILE_COLUMNS + ["loaded_at"]
@@ -157,32 +158,32 @@ def read_flight_files(
     return conform_flight_columns(rows.select(*[c.alias(n) for n, c in text.items()], "src_file"), date_formats)
 
 
-def _unique(names: Iterable[str]) -> list[str]:
-    seen: dict[str, None] = {}
-    for n in names:
-        seen.setdefault(n, None)
-    return list(seen)
-
-
 def read_listed_flight_files(spark: SparkSession, landing_dir: str, names: Iterable[str]) -> DataFrame:
     """Read only the listed delivered files of a landing folder as one table.
 
     A name listed twice is read once; a listed name with no file adds
-    nothing; when no listed name exists at all the read fails.  Only the
-    listed files are opened, so the cost follows the list, not the folder.
+    nothing; when no listed name exists at all the read fails.  The folder is
+    listed once, however many names there are, and only the named files are opened.
     """
-    root = landing_dir.rstrip("/")
-    paths = []
-    for name in _unique(names):
-        for candidate in (f"{root}/{FILE_FOLDER_PREFIX}{name}", f"{root}/{name}"):
-            if path_exists(spark, candidate):
-                paths.append(candidate)
-                break
+    landed = landing_files(spark, landing_dir)
+    paths = [landed[name] for name in dict.fromkeys(names) if name in landed]
     if not paths:
         raise FileNotFoundError(f"none of the listed flight files exists under {landing_dir}")
     return read_flight_files(spark, paths)
 
 
+def landing_files(spark: SparkSession, landing_dir: str) -> dict[str, str]:
+    """Delivered file name -> path, from one listing of the landing folder
+    (flat or one folder per file)."""
+    root, files = landing_dir.rstrip("/"), {}
+    for entry in list_names(spark, root):
+        if entry.startswith(FILE_FOLDER_PREFIX):
+            files[unquote(entry[len(FILE_FOLDER_PREFIX) :])] = f"{root}/{entry}"
+        elif entry.endswith(".csv"):
+            files[entry] = f"{root}/{entry}"
+    return files
+
+
 def infer_flight_file_schema(spark: SparkSession, paths: str | list[str], sampling_ratio: float = 1.0) -> T.StructType:
     """Column types Spark infers from the flight files' text (an extra pass
     over the data, or over a sample of it)."""

@@ -4,7 +4,7 @@ tables (nulls, repeated rows and keys)."""
 import pytest
 
 from tarmac.queries import flights, staging, warehouse
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 CASES = [
     (flights.airport_daily_stats, flights.AIRPORT_DAILY_STATS_SQL),
@@ -48,3 +48,15 @@ CASES = [
 def test_query_matches_reference_sql(spark, request, tables, query, reference):
     tables_dir = request.getfixturevalue(tables)
     assert_same(query(spark, tables_dir), reference, tables_dir)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_delays_against_expectation(spark, request, tables):
+    """Sums of fractions depend on their order in the last places, so they are compared as such."""
+    tables_dir = request.getfixturevalue(tables)
+    expected = {r[0]: r[1:] for r in duck(tables_dir).execute(flights.AIRPORT_DELAY_VS_EXPECTED_SQL).fetchall()}
+    found = {r[0]: tuple(r[1:]) for r in flights.airport_delay_vs_expected(spark, tables_dir).collect()}
+    assert found.keys() == expected.keys()
+    for airport, values in found.items():
+        assert values == pytest.approx(expected[airport], rel=1e-9)
+    assert sum(v[1] for v in found.values()) == pytest.approx(sum(v[2] for v in found.values()))
