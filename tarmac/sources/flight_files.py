@@ -68,10 +68,21 @@ def _typed(name: str, text: Column, date_formats: Sequence[str]) -> Column:
     return F.trim(text).try_cast(dtype)
 
 
-def conform_flight_columns(df: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
-    """The flight columns in their order, converted from text to their types.
-    Flag columns stay text."""
-    return df.select(*[_typed(c, F.col(c), date_formats).alias(c) for c in RAW_FLIGHT_SCHEMA.fieldNames()])
+def conform_flight_columns(df: DataFrame, date_formats: Sequence[str] = DATE_FORMATS, more: Sequence[str] = ()) -> DataFrame:
+    """The flight columns in their order, converted from text to their types, and
+    ``more`` columns as they are.  Flag columns stay text."""
+    return df.select(*[_typed(c, F.col(c), date_formats).alias(c) for c in RAW_FLIGHT_SCHEMA.fieldNames()], *more)
+
+
+def file_path() -> Column:
+    """The path of a row's file, in the form that ``landed_parts`` lists."""
+    return F.regexp_replace("_metadata.file_path", LOCAL_ROOT, "file:/")
+
+
+def landed_parts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ``path`` of every CSV file below a landing folder; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(landing_dir)
+    return files.select(file_path().alias("path"))
 
 
 def delivered_file_name() -> Column:
@@ -107,9 +118,11 @@ def read_flight_files(
     date_formats: Sequence[str] = DATE_FORMATS,
     needed: Sequence[str] = tuple(STAT_INPUT_COLUMNS),
     name_pattern: str = "*.csv",
+    with_path: bool = False,
 ) -> DataFrame:
     """Read flight CSV files (a folder, a glob or a list of paths) as one table
-    of typed flight columns with ``src_file`` and ``loaded_at``.
+    of typed flight columns with ``src_file`` and ``loaded_at`` and, if asked for,
+    the ``path`` of each row's file as in ``landed_parts``.
 
     Only the first line of each file is read ahead.  The files are then read in
     one scan, however many layouts they have.  A column that a file lacks is
@@ -140,7 +153,7 @@ def read_flight_files(
     # Where each column stands in a file, or ABSENT.
     layouts = {f: tuple(h.index(c.lower()) if c.lower() in h else ABSENT for c in LANDING_FILE_COLUMNS) for f, h in headers.items()}
     fields = [f"field_{i}" for i in range(max(map(len, headers.values()), default=1))]
-    rows = scan(fields).select("*", delivered_file_name().alias("src_file"), F.col("_metadata.file_modification_time").alias("arrived"), F.regexp_replace("_metadata.file_path", LOCAL_ROOT, "file:/").alias("file"))
+    rows = scan(fields).select("*", delivered_file_name().alias("src_file"), F.col("_metadata.file_modification_time").alias("arrived"), file_path().alias("file"))
     if len(set(layouts.values())) <= 1:
         places = next(iter(layouts.values()), (ABSENT,) * len(LANDING_FILE_COLUMNS))
         found = [F.lit(None).cast("string") if p == ABSENT else F.col(fields[p]) for p in places]
@@ -155,7 +168,8 @@ def read_flight_files(
         found = [F.get(F.array(*fields), F.coalesce(n, unknown)) for n in names]
     text = dict(zip(LANDING_FILE_COLUMNS, found))
     text["loaded_at"] = F.coalesce(text["loaded_at"], F.col("arrived").cast("string"))
-    return conform_flight_columns(rows.select(*[c.alias(n) for n, c in text.items()], "src_file"), date_formats)
+    rows = rows.select(*[c.alias(n) for n, c in text.items()], "src_file", F.col("file").alias("path"))
+    return conform_flight_columns(rows, date_formats, ["path"] if with_path else [])
 
 
 def read_listed_flight_files(spark: SparkSession, landing_dir: str, names: Iterable[str]) -> DataFrame:

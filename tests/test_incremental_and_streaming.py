@@ -132,3 +132,31 @@ def test_a_file_name_with_a_space_is_counted_once(spark, scratch):
     write_file(landing, "jan 2019.csv", delivery(2, 0))
     assert run_incremental(spark, landing, state).new_files == 1
     assert run_incremental(spark, landing, state).new_files == 0
+
+
+def test_further_parts_of_a_delivery_and_empty_files(spark, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    write_file(f"{landing}/src_file=jan.csv", "part-0.csv", delivery(6, 3))
+    write_file(f"{landing}/src_file=none.csv", "part-0.csv", [])
+    assert run_incremental(spark, landing, state).new_files == 2
+    again = run_incremental(spark, landing, state)
+    assert (again.new_files, again.applied_runs) == (0, 0)
+    write_file(f"{landing}/src_file=jan.csv", "part-1.csv", delivery(5, 3)[:2])
+    more = run_incremental(spark, landing, state)
+    assert (more.new_files, more.touched_airport_days) == (1, 2)
+    assert rows(current_statistics(spark, state)) == rows(airport_daily_stats(read_flight_files(spark, landing)))
+    write_file(f"{landing}/src_file=feb.csv", "part-0.csv", [])
+    assert run_incremental(spark, landing, state).new_files == 1
+    assert run_incremental(spark, landing, state).applied_runs == 0
+
+
+def test_overlapping_runs_count_each_file_once(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    for turn in range(2):
+        write_file(landing, f"a{turn}.csv", delivery(20, 3))
+        write_file(landing, f"b{turn}.csv", delivery(9, 3 + turn))
+        with ThreadPoolExecutor(3) as pool:
+            list(pool.map(lambda _: run_incremental(spark, landing, state), range(3)))
+        assert rows(current_statistics(spark, state)) == rows(airport_daily_stats(read_flight_files(spark, landing)))
