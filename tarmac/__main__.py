@@ -7,6 +7,7 @@
         --table airport_daily_stats --mode append
     python -m tarmac repair --table db.airport_daily_stats --root <table folder>
     python -m tarmac refresh --input ... --staging ... --table ... --root ... --mode overwrite
+    python -m tarmac archive --input ... --archive <archive folder>
     python -m tarmac incremental --input ... --state ...
     python -m tarmac stream --input <landing folder> --table db.airport_daily_stats_live \\
         --root <table folder> --checkpoint <checkpoint folder>
@@ -80,6 +81,10 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--mode", default="append", choices=["append", "overwrite", "error", "ignore"])
     _file_arguments(r)
     _target_arguments(r)
+    ar = jobs.add_parser("archive", help="flight files -> typed table by flight month")
+    ar.add_argument("--input", required=True)
+    ar.add_argument("--archive", required=True)
+    _file_arguments(ar)
     inc = jobs.add_parser("incremental", help="process only newly delivered flight files")
     inc.add_argument("--input", required=True)
     inc.add_argument("--state", required=True)
@@ -133,6 +138,11 @@ def main(argv: list[str] | None = None) -> int:
             print(_report({"transform": asdict(report.transform), "load": asdict(report.load)}))
             if report.load.status != "match":
                 return 2
+        elif args.job == "archive":
+            from tarmac.plans.archive import build_archive
+            from tarmac.sources.flight_files import DATE_FORMATS
+
+            print(_report({"folder": build_archive(spark, args.input, args.archive, args.date_format or DATE_FORMATS, args.files)}))
         elif args.job == "incremental":
             from tarmac.plans.incremental import run_incremental
 

@@ -42,6 +42,7 @@ NO_NULL_TEXT = "\u0000"
 
 # Date text of the files unless a job names other formats.
 DATE_FORMATS = ("yyyy-MM-dd",)
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Local paths are written with one or three slashes.
 LOCAL_ROOT = "^file:/+"
 # Headers are read ahead of the scan, so many at a time.
@@ -65,6 +66,9 @@ def _typed(name: str, text: Column, date_formats: Sequence[str]) -> Column:
         return text
     if isinstance(dtype, T.DateType):
         return F.coalesce(*[F.try_to_date(text, f) for f in date_formats])
+    if isinstance(dtype, T.DoubleType):
+        # A cast alone also takes texts such as 'NaN' and '1d'.
+        return F.when(text.rlike(DECIMAL), F.trim(text).try_cast(dtype))
     return F.trim(text).try_cast(dtype)
 
 
