@@ -20,7 +20,6 @@ TEXTS = [None, "", "plain", *("".join(rng.choice(PARTS) for _ in range(rng.randr
 
 
 def expected(text: str | None) -> list[tuple[int, int, int, str]]:
-
     rules = [(k, r, re.compile(r.pattern)) for k, r in enumerate(RULES)]
     return sorted((m.start(), k, m.end(), r.kind) for k, r, p in rules for m in p.finditer(text or "") if len(m[r.group]) >= r.least)
 
