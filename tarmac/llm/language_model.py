@@ -5,6 +5,11 @@ to the cluster's shared folder, which workers must see as a mounted file system.
 map these files into memory and look hashes up by bisection, so a model may be larger
 than a worker.  Every word of the corpus counts as itself; only words that the corpus
 does not hold share one class.
+
+A first pass counts the words and numbers them, frequent ones low.  A second pass sends
+each run of three to the part of its first pair and to that of its last pair, as sorted
+and compressed word numbers.  So one task has all that is known of a pair, and nearly
+all of the model is written where it is counted.
 """
 
 from __future__ import annotations
@@ -16,16 +21,25 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.llm.batches import id_and_text, slices, text_buffer
 from tarmac.llm.hashing import mix, word_hashes
 from tarmac.llm.stored import stored
 from tarmac.workspace import new_run_dir, shared_work_dir
 
-NONE, END, START = np.uint64(0), np.uint64(1), np.uint64(2)
-COUNT_BYTES = 16_000_000
-"""Text whose counts a task adds up before it hands them on."""
+END = np.uint64(1)
+"""Stands among the hashes of words for the end of a text."""
+NONE, START = np.uint64(0), np.uint64(1)
+"""Numbers of no word (or an unknown one) and of a text's start; words follow from 2."""
+TASK_TOKENS = 1_500_000
+"""Tokens whose runs a task adds up before it hands them on."""
+PLACE_BITS = 21
+"""Enough for the different words among ``TASK_TOKENS``."""
+PART_TOKENS = 2_000_000
+"""Tokens of the corpus for each part of the tables of pairs and triples."""
+STRETCH = 16
+OPEN_PARTS = 40
 
 
 def tokens(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,61 +60,103 @@ def pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
 
 
+def upper(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def by_part(parts: np.ndarray, bits: int) -> np.ndarray:
+    return np.argsort(parts.astype(np.min_scalar_type(2**bits)), kind="stable")
+
+
+def save_part(folder: str, hashes: np.ndarray, numbers: np.ndarray) -> str:
+    """Write one part of a ``HashTable``: different ``hashes`` and a column of ``numbers``
+    for each.  A repeated attempt writes files of its own, and only the attempt that
+    counts is listed."""
+    hashes = mix(hashes)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    bits = max(1, (len(hashes) // STRETCH).bit_length())
+    starts = np.searchsorted(upper(hashes, bits), np.arange(2**bits + 1))
+    kind = np.zeros(len(hashes), dtype=np.uint64)
+    for column in numbers:
+        kind = pair_hash(kind, column.astype(np.uint64))
+    _, at, row = np.unique(kind[order], return_index=True, return_inverse=True)
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, uuid.uuid4().hex)
+    np.save(f"{path}-starts.npy", starts.astype(np.min_scalar_type(len(hashes))))
+    np.save(f"{path}-keys.npy", (hashes >> np.uint64(32 - bits)).astype(np.uint32))
+    np.save(f"{path}-rows.npy", row.astype(np.min_scalar_type(len(at))))
+    np.save(f"{path}-numbers.npy", numbers[:, order[at]].astype(np.int64))
+    return path
+
+
 class HashTable:
-    """Numbers by hash, in files sorted by hash and split by its upper bits."""
+    """Columns of numbers by 64-bit hash, in files that are mapped into memory.
+
+    A part's file keeps 32 bits of each hash, in order.  The bits above them tell which
+    stretch of about ``STRETCH`` hashes to search, so a wrong match is as rare in a large
+    table as in a small one.  Few rows of numbers differ, so each hash has the place of
+    its row among the different ones."""
 
     def __init__(self, parts: dict[int, str], bits: int, width: int):
         self.parts, self.bits, self.width, self.open = parts, bits, width, {}
 
     def part(self, at: int) -> list[np.ndarray]:
-        """The sorted hashes of a part, then each column of numbers."""
         if at not in self.open:
-            self.open[at] = [np.load(f"{self.parts[at]}-{k}.npy", mmap_mode="r") for k in range(self.width + 1)]
+            if len(self.open) >= OPEN_PARTS:
+                self.open.pop(next(iter(self.open)))
+            self.open[at] = [np.load(f"{self.parts[at]}-{name}.npy", mmap_mode="r") for name in ("starts", "keys", "rows", "numbers")]
         return self.open[at]
 
     def __getstate__(self):
         return self.__dict__ | {"open": {}}
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Columns of numbers for the given hashes, 0 where one is unknown."""
-        wanted, back = np.unique(hashes, return_inverse=True)
-        ends = np.searchsorted(wanted >> np.uint64(64 - self.bits), np.arange(2**self.bits + 1, dtype=np.uint64))
+    def find(self, hashes: np.ndarray, where: np.ndarray | None = None) -> np.ndarray:
+        """Columns of numbers for the given hashes, 0 where one is unknown.  The upper
+        bits of ``where`` (by default of the hash itself) tell the part."""
+        wanted, at, back = np.unique(mix(hashes), return_index=True, return_inverse=True)
+        part = upper((hashes if where is None else where)[at], self.bits)
+        order = by_part(part, self.bits)
         found = np.zeros((self.width, len(wanted)), dtype=np.int64)
-        for at in np.flatnonzero(np.diff(ends)).tolist():
-            if at in self.parts:
-                keys, *columns = self.part(at)
-                own = wanted[ends[at] : ends[at + 1]]
-                place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                known = keys[place] == own
-                for row, column in zip(found, columns):
-                    row[ends[at] : ends[at + 1]] = np.where(known, column[place], 0)
+        for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            if len(own) and int(part[own[0]]) in self.parts:
+                found[:, own] = self._search(self.part(int(part[own[0]])), wanted[own])
         return found[:, back]
 
-
-def write_table(rows: DataFrame, label: str) -> HashTable:
-    """Write ``rows`` (``hash`` and further numbers, none negative) as a ``HashTable``.
-
-    There are at least as many parts as shuffle partitions, and each column takes
-    the bytes that its largest number needs.  A repeated attempt writes files of its
-    own, and only the attempt that counts is listed."""
-    spark = rows.sparkSession
-    bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    folder = urlparse(new_run_dir(shared_work_dir(spark), label)).path
-    columns = rows.columns
-
-    def write(key, table: pa.Table) -> pa.Table:
-        hashes, *numbers = (np.asarray(table.column(c), dtype=np.int64) for c in columns)
-        order = np.argsort(hashes.view(np.uint64))
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, uuid.uuid4().hex)
-        np.save(f"{path}-0.npy", hashes.view(np.uint64)[order])
-        for k, column in enumerate(numbers, 1):
-            np.save(f"{path}-{k}.npy", column[order].astype(np.min_scalar_type(column.max())))
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "path": [path]})
-
-    part = F.shiftrightunsigned("hash", 64 - bits)
-    files = rows.withColumn("part", part).groupBy("part").applyInArrow(lambda k, t: write(k, t), "part bigint, path string")
-    return HashTable({r.part: r.path for r in files.collect()}, bits, len(columns) - 1)
+    @staticmethod
+    def _search(part: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+        starts, keys, rows, numbers = part
+        bits = len(starts).bit_length() - 1
+        key = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
+        low, end = (starts[upper(hashes, bits) + k].astype(np.int64) for k in (0, 1))
+        high = end
+        while (left := low < high).any():
+            middle = (low + high) // 2
+            less = keys[np.minimum(middle, len(keys) - 1)] < key
+            low, high = np.where(left & less, middle + 1, low), np.where(left & ~less, middle, high)
+        place = np.minimum(low, len(keys) - 1)
+        return numbers[:, rows[place]] * ((low < end) & (keys[place] == key))
+
+
+def pack(columns: np.ndarray) -> bytes:
+    """Compress rows of numbers that are sorted by their columns in turn.  A number is
+    kept as the step from the one above where all columns to its left are the same."""
+    steps, same = columns.copy(), np.ones(columns.shape[1] - 1, dtype=bool)
+    for values, step in zip(columns, steps):
+        step[1:] -= np.where(same, values[:-1], NONE)
+        same &= values[1:] == values[:-1]
+    return pa.compress(steps.view(np.uint8).reshape(*steps.shape, 8).transpose(0, 2, 1).tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, width: int, size: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(data, width * size * 8, codec="zstd"), dtype=np.uint8)
+    columns = np.ascontiguousarray(raw.reshape(width, 8, size).transpose(0, 2, 1)).view(np.uint64)[..., 0]
+    new = np.arange(size) == 0
+    for values in columns:
+        total = np.cumsum(values)
+        values[:] = total - np.maximum.accumulate(np.where(new, total - values, NONE))
+        new[1:] |= values[1:] != values[:-1]
+    return columns
 
 
 class Discounts:
@@ -124,89 +180,180 @@ class Discounts:
 class LanguageModel:
     """Counts of words, pairs and triples of a corpus, and the discounts by order.
 
-    ``words``: occurrences, different words before it, and the context numbers of
-    the pairs it begins.  ``pairs``: different words before it (occurrences at the
-    start of a text), and the context numbers of the triples it begins.
-    ``triples``: occurrences."""
+    ``words``: number and occurrences, by hash.  ``ends``: different words before a
+    word, and the context numbers of the pairs it begins, by number.  ``pairs``:
+    different words before a pair (occurrences at the start of a text), and the context
+    numbers of the triples it begins.  ``triples``: occurrences, in the part of their
+    first pair."""
+
+    def __init__(self, words: HashTable, ends: HashTable, pairs: HashTable, triples: HashTable, totals: dict[str, int], single: list[int], discounts: list[Discounts]):
+        self.words, self.ends, self.pairs, self.triples, self.totals, self.single, self.discounts = words, ends, pairs, triples, totals, single, discounts
 
-    def __init__(self, words: HashTable, pairs: HashTable, triples: HashTable, totals: dict[str, int], single: list[int], discounts: list[Discounts]):
-        self.words, self.pairs, self.triples, self.totals, self.single, self.discounts = words, pairs, triples, totals, single, discounts
+    def by_word(self, words: np.ndarray) -> np.ndarray:
+        return self.ends.find(words, words << np.uint64(64 - self.ends.bits))
 
     def score(self, raw: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         found, first = tokens(raw, bounds)
-        pair = pair_hash(before(found, first, START), found)
-        count, after, *_ = by_word = self.words.find(found)
-        by_pair = self.pairs.find(pair)
-        (triple,) = self.triples.find(pair_hash(before(pair, first, NONE), found))
+        number, count = self.words.find(found)
+        word = number.view(np.uint64)
+        pair = pair_hash(before(word, first, START), word)
+        context = before(pair, first, NONE)
+        by_word, by_pair = self.by_word(word), self.pairs.find(pair)
+        (triple,) = self.triples.find(pair_hash(context, word), context)
         alone = (count + 1) / (self.totals["tokens"] + self.totals["words"] + 1)
         one, two, three = self.discounts
         # All unseen words together are one more word.
-        p = one.mixed(after, np.array(self.single), 1 / (self.totals["words"] + 1))
-        p = two.mixed(by_pair[0], before(by_word[2:], first, self.words.find(np.array([START]))[2:]), p)
+        p = one.mixed(by_word[0], np.array(self.single), 1 / (self.totals["words"] + 1))
+        p = two.mixed(by_pair[0], before(by_word[1:], first, self.by_word(np.array([START]))[1:]), p)
         p = three.mixed(triple, before(by_pair[1:], first, 0), p)
         sums = lambda x: np.add.reduceat(x, first[:-1]) if len(x) else np.zeros(0)
         return {"n_tokens": np.diff(first), "n_known": sums((count > 0).astype(np.int64)), "base_score": sums(np.log10(alone)), "score": sums(np.log10(p))}
 
 
-def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word with the two before it.  A text's first word follows ``NONE`` and
-    ``START``, so the last words of all triples are all words of the texts."""
-    for batch in slices(batches, most=COUNT_BYTES):
-        right, first = tokens(*text_buffer(batch.column("text")))
-        middle = before(right, first, START)
-        left = before(middle, first, NONE)
-        _, at, n = np.unique(pair_hash(pair_hash(left, middle), right), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_pydict({"a": left[at].view(np.int64), "b": middle[at].view(np.int64), "c": right[at].view(np.int64), "n": n})
-
-
-def _hashed(rows: DataFrame, words: list[str], numbers: list[str]) -> DataFrame:
-    """``numbers`` by the hash of the given two or three columns of words."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words, n = np.unique(tokens(*text_buffer(batch.column("text")))[0], return_counts=True)
+        yield pa.RecordBatch.from_pydict({"hash": words.view(np.int64), "n": n})
+
+
+def _sums(groups: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
+    return np.bincount(groups, values, size).astype(np.int64)
+
+
+def _context(groups: np.ndarray, size: int, n: np.ndarray) -> list[np.ndarray]:
+    """The sum of the counts ``n`` of each group, and how many are 1, 2, and 3 or more."""
+    return [_sums(groups, size, values) for values in (n, n == 1, n == 2, n > 2)]
+
+
+def _write_parts(rows: DataFrame, part: Column, numbered: bool, bits: int, folder: str) -> tuple[HashTable, int]:
+    """Write ``rows`` (a key, then numbers) as a ``HashTable``; also the sum of their
+    first number.  ``numbered`` puts a number for each key before the others: frequent
+    keys get low ones in each part, and the parts take turns."""
+    key, *names = rows.columns
+
+    def write(group, table: pa.Table) -> pa.Table:
+        at = group[0].as_py()
+        keys = np.asarray(table.column(key), dtype=np.int64).view(np.uint64)
+        numbers = np.array([np.asarray(table.column(c), dtype=np.int64) for c in names])
+        total = int(numbers[0].sum())
+        if numbered:
+            rank = np.empty(len(keys), dtype=np.int64)
+            rank[np.lexsort((keys, -numbers[0]))] = np.arange(len(keys))
+            numbers = np.vstack([2 + at + (rank << bits), numbers])
+        return pa.table({"part": pa.array([at], pa.int64()), "path": [save_part(folder, keys, numbers)], "total": pa.array([total], pa.int64())})
+
+    found = rows.withColumn("part", part).groupBy("part").applyInArrow(lambda g, t: write(g, t), "part bigint, path string, total bigint").collect()
+    return HashTable({r.part: r.path for r in found}, bits, len(names) + numbered), sum(r.total for r in found)
+
+
+def _runs_by_pair(words: HashTable, bits: int):
+    """A task's triples in packs, one for each part and end: ``begins`` tells whether the
+    part is that of the first pair or of the last.  A text's first word follows ``NONE``
+    and ``START``; such a triple counts for its last pair only."""
+
+    def packs(runs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # By their places among the words at hand, three words fit into one number to sort by.
+        known, place = np.unique(runs, return_inverse=True)
+        joined = lambda a, b, c: (a << PLACE_BITS | b) << PLACE_BITS | c
+        first, n = np.unique(joined(*place.reshape(runs.shape)), return_counts=True)
+        places = [first >> 2 * PLACE_BITS, first >> PLACE_BITS & 2**PLACE_BITS - 1, first & 2**PLACE_BITS - 1]
+        runs = np.vstack([known[places], n.astype(np.uint64)])
+        last = np.argsort(joined(*places[1:], places[0]))
+        for begins, rows in ((True, runs[:, runs[0] != NONE]), (False, runs[[1, 2, 0, 3]][:, last])):
+            part = upper(pair_hash(rows[0], rows[1]), bits)
+            order = by_part(part, bits)
+            part, rows = part[order], rows[:, order]
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for a, b in zip(edges, edges[1:]):
+                if b > a:
+                    yield pa.RecordBatch.from_pydict({"part": part[a : a + 1], "begins": [begins], "size": pa.array([b - a], pa.int64()), "runs": [pack(rows[:, a:b])]})
+
+    def all_packs(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        runs = np.concatenate(held, axis=1)
+        held.clear()
+        for at in range(0, runs.shape[1], TASK_TOKENS):
+            yield from packs(runs[:, at : at + TASK_TOKENS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, *others = (np.asarray(batch.column(c)).view(np.uint64) for c in words)
-            for word in others:
-                key = pair_hash(key, word)
-            yield pa.RecordBatch.from_pydict({"hash": key.view(np.int64), **{c: batch.column(c) for c in numbers}})
-
-    return rows.select(*words, *numbers).mapInArrow(run, ", ".join(f"{c} bigint" for c in ["hash", *numbers]))
-
-
-def _numbers(count: str) -> list:
-    """How many counts are 1, 2, and 3 or more."""
-    return [F.count(F.when(test, 1)).alias(name) for name, test in (("one", F.col(count) == 1), ("two", F.col(count) == 2), ("more", F.col(count) > 2))]
-
-
-def _discounts(rows: DataFrame, count: str) -> Discounts:
-    return Discounts(list(rows.agg(*(F.count(F.when(F.col(count) == k, 1)) for k in (1, 2, 3, 4))).first()))
+        held = []
+        for batch in slices(batches):
+            found, first = tokens(*text_buffer(batch.column("text")))
+            right = words.find(found)[0].view(np.uint64)
+            middle = before(right, first, START)
+            held.append(np.array([before(middle, first, NONE), middle, right]))
+            if sum(x.shape[1] for x in held) >= TASK_TOKENS:
+                yield from all_packs(held)
+        if held:
+            yield from all_packs(held)
+
+    return run
+
+
+def _write_pairs(folder: str):
+    """Write a part of the tables of pairs and triples.  Returns one row with the files
+    and how many pairs and triples have the counts 1 to 4, and a row for each word of
+    the pairs with what they add to its numbers."""
+
+    def merged(table: pa.Table, begins: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the different triples, their words, and their counts."""
+        packs = [unpack(r["runs"], 4, r["size"]) for r in table.to_pylist() if r["begins"] == begins]
+        rows = np.concatenate([np.zeros((4, 0), dtype=np.uint64), *packs], axis=1)
+        hashes, at, group = np.unique(pair_hash(pair_hash(rows[0], rows[1]), rows[2]), return_index=True, return_inverse=True)
+        return hashes, rows[:3, at], _sums(group, len(at), rows[3])
+
+    def write(group, table: pa.Table) -> pa.Table:
+        triples, (left, right, _), n = merged(table, True)
+        contexts, of = np.unique(pair_hash(left, right), return_inverse=True)
+        _, (left, right, earlier), times = merged(table, False)
+        pairs, at, by = np.unique(pair_hash(left, right), return_index=True, return_inverse=True)
+        kinds = _sums(by, len(pairs), np.where(earlier == NONE, times, 1))
+        numbers = np.zeros((5, len(pairs)), dtype=np.int64)
+        numbers[0] = kinds
+        numbers[1:, np.searchsorted(pairs, contexts)] = _context(of, len(contexts), n)
+
+        words, place = np.unique(np.concatenate([left[at], right[at]]), return_inverse=True)
+        begin, end = np.split(place, 2)
+        sums = [np.bincount(end, minlength=len(words)), *_context(begin, len(words), kinds)]
+        counts = [int((x == k).sum()) for x in (kinds, n) for k in (1, 2, 3, 4)]
+        files = pa.table({"part": pa.array([group[0].as_py()], pa.int64()), "pairs": [save_part(folder, pairs, numbers)], "triples": pa.array([save_part(folder, triples, n[None]) if len(n) else None], pa.string()), "counts": pa.array([counts], pa.list_(pa.int64()))})
+        own = pa.table({"word": words.view(np.int64), **dict(zip(CONTEXT, sums))})
+        return pa.concat_tables([files, own], promote_options="default").select([*files.column_names, *own.column_names])
+
+    return lambda group, table: write(group, table)
+
+
+CONTEXT = ["kinds", "total", "one", "two", "more"]
 
 
 def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     """Count all of ``docs``; null texts count as empty (one end token)."""
+    spark = docs.sparkSession
+    folder = urlparse(new_run_dir(shared_work_dir(spark), "language-model")).path
     rows = docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    counted = rows.mapInArrow(_count_triples, "a bigint, b bigint, c bigint, n bigint")
-    triples = stored(counted.groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "triple-counts")
-    whole = triples.where(F.col("a") != int(NONE))
-
-    # Lower orders count the different words before a run; nothing stands before a text's start.
-    kinds = F.sum(F.when(F.col("a") == int(NONE), F.col("n")).otherwise(1)).alias("kinds")
-    ends = triples.groupBy(F.col("b").alias("left"), F.col("c").alias("right")).agg(kinds, F.sum("n").alias("total"))
-    begins = whole.groupBy(F.col("a").alias("left"), F.col("b").alias("right")).agg(*_numbers("n"))
-    pairs = stored(ends.join(begins, ["left", "right"], "left").na.fill(0), "pair-counts")
-
-    ends = pairs.groupBy(F.col("right").alias("hash")).agg(F.sum("total").alias("n"), F.count("*").alias("kinds"))
-    begins = pairs.groupBy(F.col("left").alias("hash")).agg(F.sum("kinds").alias("total"), *_numbers("kinds"))
-    words = stored(ends.join(begins, "hash", "full").na.fill(0), "word-counts")
-
-    seen = words.where("n > 0")
-    n_tokens, n_words, *single = (x or 0 for x in seen.agg(F.sum("n"), F.count("*"), F.sum("kinds"), *_numbers("kinds")).first())
+    bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    counted = rows.mapInArrow(_count_words, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    words, n_tokens = _write_parts(counted, F.shiftrightunsigned("hash", 64 - bits), True, bits, folder)
+
+    pair_bits = max(1, (n_tokens // PART_TOKENS).bit_length())
+    runs = rows.mapInArrow(_runs_by_pair(words, pair_bits), "part bigint, begins boolean, size bigint, runs binary")
+    schema = "part bigint, pairs string, triples string, counts array<bigint>, word bigint, " + ", ".join(f"{c} bigint" for c in CONTEXT)
+    written = stored(runs.groupBy("part").applyInArrow(_write_pairs(folder), schema), "word-contexts")
+
+    files = written.where("part is not null").select("part", "pairs", "triples", "counts").collect()
+    pairs, triples = np.array([r.counts for r in files] or [[0] * 8]).sum(axis=0).reshape(2, 4).tolist()
+    ends = written.where("word is not null").groupBy("word").agg(*(F.sum(c).alias(c) for c in CONTEXT))
+    table, n_pairs = _write_parts(ends, F.col("word").bitwiseAND(2**bits - 1), False, bits, folder)
+    count = lambda test: F.count(F.when(test, 1))
+    kinds = F.col("kinds")
+    n_words, more, *singles = ends.agg(count(kinds > 0), count(kinds > 2), *(count(kinds == k) for k in (1, 2, 3, 4))).first()
     return LanguageModel(
-        write_table(words, "word-table"),
-        write_table(_hashed(pairs, ["left", "right"], ["kinds", "total", "one", "two", "more"]), "pair-table"),
-        write_table(_hashed(whole, ["a", "b", "c"], ["n"]), "triple-table"),
+        words,
+        table,
+        HashTable({r.part: r.pairs for r in files}, pair_bits, 5),
+        HashTable({r.part: r.triples for r in files if r.triples}, pair_bits, 1),
         {"tokens": n_tokens, "words": n_words},
-        single,
-        [_discounts(seen, "kinds"), _discounts(pairs, "kinds"), _discounts(whole, "n")],
+        [n_pairs, singles[0], singles[1], more],
+        [Discounts(singles), Discounts(pairs), Discounts(triples)],
     )
 
 
