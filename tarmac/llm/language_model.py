@@ -21,7 +21,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tarmac.llm.batches import id_and_text, slices, text_buffer
 from tarmac.llm.hashing import mix, word_hashes
@@ -105,7 +105,7 @@ class HashTable:
         if at not in self.open:
             if len(self.open) >= OPEN_PARTS:
                 self.open.pop(next(iter(self.open)))
-            self.open[at] = [np.load(f"{self.parts[at]}-{name}.npy", mmap_mode="r") for name in ("starts", "keys", "rows", "numbers")]
+            self.open[at] = [np.load(f"{self.parts[at]}-{name}.npy", mmap_mode="r").view(np.ndarray) for name in ("starts", "keys", "rows", "numbers")]
         return self.open[at]
 
     def __getstate__(self):
@@ -114,14 +114,19 @@ class HashTable:
     def find(self, hashes: np.ndarray, where: np.ndarray | None = None) -> np.ndarray:
         """Columns of numbers for the given hashes, 0 where one is unknown.  The upper
         bits of ``where`` (by default of the hash itself) tell the part."""
-        wanted, at, back = np.unique(mix(hashes), return_index=True, return_inverse=True)
-        part = upper((hashes if where is None else where)[at], self.bits)
-        order = by_part(part, self.bits)
-        found = np.zeros((self.width, len(wanted)), dtype=np.int64)
-        for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-            if len(own) and int(part[own[0]]) in self.parts:
-                found[:, own] = self._search(self.part(int(part[own[0]])), wanted[own])
-        return found[:, back]
+        hashes, part = mix(hashes), upper(hashes if where is None else where, self.bits)
+        order = np.argsort((part.astype(np.uint64) << np.uint64(64 - self.bits)) | (hashes >> np.uint64(self.bits)))
+        hashes, part = hashes[order], part[order]
+        new = np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)]
+        wanted, part = hashes[new], part[new]
+        different = np.zeros((self.width, len(wanted)), dtype=np.int64)
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for a, b in zip(edges, edges[1:]):
+            if b > a and int(part[a]) in self.parts:
+                different[:, a:b] = self._search(self.part(int(part[a])), wanted[a:b])
+        found = np.empty((self.width, len(hashes)), dtype=np.int64)
+        found[:, order] = different[:, np.cumsum(new) - 1]
+        return found
 
     @staticmethod
     def _search(part: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
@@ -225,25 +230,54 @@ def _context(groups: np.ndarray, size: int, n: np.ndarray) -> list[np.ndarray]:
     return [_sums(groups, size, values) for values in (n, n == 1, n == 2, n > 2)]
 
 
-def _write_parts(rows: DataFrame, part: Column, numbered: bool, bits: int, folder: str) -> tuple[HashTable, int]:
-    """Write ``rows`` (a key, then numbers) as a ``HashTable``; also the sum of their
-    first number.  ``numbered`` puts a number for each key before the others: frequent
-    keys get low ones in each part, and the parts take turns."""
-    key, *names = rows.columns
+def _write_words(counts: DataFrame, bits: int, folder: str) -> tuple[HashTable, int]:
+    """Number the words and write number and count of each; also the sum of all counts.
+    Frequent words get low numbers in each part, and the parts take turns."""
 
     def write(group, table: pa.Table) -> pa.Table:
         at = group[0].as_py()
-        keys = np.asarray(table.column(key), dtype=np.int64).view(np.uint64)
-        numbers = np.array([np.asarray(table.column(c), dtype=np.int64) for c in names])
-        total = int(numbers[0].sum())
-        if numbered:
-            rank = np.empty(len(keys), dtype=np.int64)
-            rank[np.lexsort((keys, -numbers[0]))] = np.arange(len(keys))
-            numbers = np.vstack([2 + at + (rank << bits), numbers])
-        return pa.table({"part": pa.array([at], pa.int64()), "path": [save_part(folder, keys, numbers)], "total": pa.array([total], pa.int64())})
+        words, n = (np.asarray(table.column(c), dtype=np.int64) for c in ("hash", "n"))
+        rank = np.empty(len(words), dtype=np.int64)
+        rank[np.lexsort((words, -n))] = np.arange(len(words))
+        path = save_part(folder, words.view(np.uint64), np.array([2 + at + (rank << bits), n]))
+        return pa.table({"part": pa.array([at], pa.int64()), "path": [path], "total": pa.array([int(n.sum())], pa.int64())})
 
-    found = rows.withColumn("part", part).groupBy("part").applyInArrow(lambda g, t: write(g, t), "part bigint, path string, total bigint").collect()
-    return HashTable({r.part: r.path for r in found}, bits, len(names) + numbered), sum(r.total for r in found)
+    part = F.shiftrightunsigned("hash", 64 - bits)
+    found = counts.withColumn("part", part).groupBy("part").applyInArrow(lambda g, t: write(g, t), "part bigint, path string, total bigint").collect()
+    return HashTable({r.part: r.path for r in found}, bits, 2), sum(r.total for r in found)
+
+
+def _write_ends(packs: DataFrame, bits: int, folder: str) -> tuple[HashTable, np.ndarray]:
+    """Add up what the pairs tell of each word and write it by word number.  Also how many
+    words have 1, 2, 3 and 4 different words before them, more than 2, and any, and the
+    sum of these numbers."""
+
+    def write(group, table: pa.Table) -> pa.Table:
+        at = group[0].as_py()
+        sums = np.zeros((5, 0), dtype=np.int64)
+        for size, data in zip(table.column("size").to_pylist(), table.column("runs")):
+            word, *numbers = unpack(data.as_py(), 6, size)
+            place = (word >> np.uint64(bits)).astype(np.int64)
+            sums = np.pad(sums, ((0, 0), (0, max(0, int(place[-1]) + 1 - sums.shape[1]))))
+            sums[:, place] += np.array(numbers).view(np.int64)
+        place = np.flatnonzero(sums.any(axis=0))
+        kinds = sums[0]
+        counts = [int(x.sum()) for x in (*(kinds == k for k in (1, 2, 3, 4)), kinds > 2, kinds > 0, kinds)]
+        path = save_part(folder, (place << bits | at).view(np.uint64), sums[:, place])
+        return pa.table({"part": pa.array([at], pa.int64()), "path": [path], "counts": pa.array([counts], pa.list_(pa.int64()))})
+
+    found = packs.groupBy("word_part").applyInArrow(lambda g, t: write(g, t), "part bigint, path string, counts array<bigint>").collect()
+    return HashTable({r.part: r.path for r in found}, bits, 5), np.array([r.counts for r in found] or [[0] * 7]).sum(axis=0)
+
+
+def _packs(rows: np.ndarray, part: np.ndarray, bits: int) -> Iterator[tuple[int, int, bytes]]:
+    """Sorted ``rows`` packed by part: the part, the number of rows, and the pack."""
+    order = by_part(part, bits)
+    part, rows = part[order], rows[:, order]
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            yield int(part[a]), b - a, pack(rows[:, a:b])
 
 
 def _runs_by_pair(words: HashTable, bits: int):
@@ -260,13 +294,8 @@ def _runs_by_pair(words: HashTable, bits: int):
         runs = np.vstack([known[places], n.astype(np.uint64)])
         last = np.argsort(joined(*places[1:], places[0]))
         for begins, rows in ((True, runs[:, runs[0] != NONE]), (False, runs[[1, 2, 0, 3]][:, last])):
-            part = upper(pair_hash(rows[0], rows[1]), bits)
-            order = by_part(part, bits)
-            part, rows = part[order], rows[:, order]
-            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-            for a, b in zip(edges, edges[1:]):
-                if b > a:
-                    yield pa.RecordBatch.from_pydict({"part": part[a : a + 1], "begins": [begins], "size": pa.array([b - a], pa.int64()), "runs": [pack(rows[:, a:b])]})
+            for part, size, data in _packs(rows, upper(pair_hash(rows[0], rows[1]), bits), bits):
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "begins": [begins], "size": pa.array([size], pa.int64()), "runs": [data]})
 
     def all_packs(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         runs = np.concatenate(held, axis=1)
@@ -289,10 +318,10 @@ def _runs_by_pair(words: HashTable, bits: int):
     return run
 
 
-def _write_pairs(folder: str):
+def _write_pairs(folder: str, word_bits: int):
     """Write a part of the tables of pairs and triples.  Returns one row with the files
-    and how many pairs and triples have the counts 1 to 4, and a row for each word of
-    the pairs with what they add to its numbers."""
+    and how many pairs and triples have the counts 1 to 4, and rows with packs of what
+    the pairs add to the numbers of their words."""
 
     def merged(table: pa.Table, begins: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of the different triples, their words, and their counts."""
@@ -315,16 +344,24 @@ def _write_pairs(folder: str):
         begin, end = np.split(place, 2)
         sums = [np.bincount(end, minlength=len(words)), *_context(begin, len(words), kinds)]
         counts = [int((x == k).sum()) for x in (kinds, n) for k in (1, 2, 3, 4)]
-        files = pa.table({"part": pa.array([group[0].as_py()], pa.int64()), "pairs": [save_part(folder, pairs, numbers)], "triples": pa.array([save_part(folder, triples, n[None]) if len(n) else None], pa.string()), "counts": pa.array([counts], pa.list_(pa.int64()))})
-        own = pa.table({"word": words.view(np.int64), **dict(zip(CONTEXT, sums))})
-        return pa.concat_tables([files, own], promote_options="default").select([*files.column_names, *own.column_names])
+        rows = np.vstack([words, np.array(sums, dtype=np.int64).view(np.uint64)])
+        word_part, size, packs = zip(*_packs(rows, (words & np.uint64(2**word_bits - 1)).astype(np.int64), word_bits))
+        none = [None] * len(packs)
+        return pa.table(
+            {
+                "part": pa.array([group[0].as_py(), *none], pa.int64()),
+                "pairs": pa.array([save_part(folder, pairs, numbers), *none], pa.string()),
+                "triples": pa.array([save_part(folder, triples, n[None]) if len(n) else None, *none], pa.string()),
+                "counts": pa.array([counts, *none], pa.list_(pa.int64())),
+                "word_part": pa.array([None, *word_part], pa.int64()),
+                "size": pa.array([None, *size], pa.int64()),
+                "runs": pa.array([None, *packs], pa.binary()),
+            }
+        )
 
     return lambda group, table: write(group, table)
 
 
-CONTEXT = ["kinds", "total", "one", "two", "more"]
-
-
 def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     """Count all of ``docs``; null texts count as empty (one end token)."""
     spark = docs.sparkSession
@@ -332,23 +369,20 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     rows = docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     counted = rows.mapInArrow(_count_words, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    words, n_tokens = _write_parts(counted, F.shiftrightunsigned("hash", 64 - bits), True, bits, folder)
+    words, n_tokens = _write_words(counted, bits, folder)
 
     pair_bits = max(1, (n_tokens // PART_TOKENS).bit_length())
     runs = rows.mapInArrow(_runs_by_pair(words, pair_bits), "part bigint, begins boolean, size bigint, runs binary")
-    schema = "part bigint, pairs string, triples string, counts array<bigint>, word bigint, " + ", ".join(f"{c} bigint" for c in CONTEXT)
-    written = stored(runs.groupBy("part").applyInArrow(_write_pairs(folder), schema), "word-contexts")
+    schema = "part bigint, pairs string, triples string, counts array<bigint>, word_part bigint, size bigint, runs binary"
+    written = stored(runs.groupBy("part").applyInArrow(_write_pairs(folder, bits), schema), "word-contexts")
 
     files = written.where("part is not null").select("part", "pairs", "triples", "counts").collect()
     pairs, triples = np.array([r.counts for r in files] or [[0] * 8]).sum(axis=0).reshape(2, 4).tolist()
-    ends = written.where("word is not null").groupBy("word").agg(*(F.sum(c).alias(c) for c in CONTEXT))
-    table, n_pairs = _write_parts(ends, F.col("word").bitwiseAND(2**bits - 1), False, bits, folder)
-    count = lambda test: F.count(F.when(test, 1))
-    kinds = F.col("kinds")
-    n_words, more, *singles = ends.agg(count(kinds > 0), count(kinds > 2), *(count(kinds == k) for k in (1, 2, 3, 4))).first()
+    ends, counts = _write_ends(written.where("part is null").select("word_part", "size", "runs"), bits, folder)
+    *singles, more, n_words, n_pairs = counts.tolist()
     return LanguageModel(
         words,
-        table,
+        ends,
         HashTable({r.part: r.pairs for r in files}, pair_bits, 5),
         HashTable({r.part: r.triples for r in files if r.triples}, pair_bits, 1),
         {"tokens": n_tokens, "words": n_words},
