@@ -145,17 +145,20 @@ class HashTable:
 
 def pack(columns: np.ndarray) -> bytes:
     """Compress rows of numbers that are sorted by their columns in turn.  A number is
-    kept as the step from the one above where all columns to its left are the same."""
+    kept as the step from the one above where all columns to its left are the same.  The
+    first byte tells how many bytes a number takes before compression."""
     steps, same = columns.copy(), np.ones(columns.shape[1] - 1, dtype=bool)
     for values, step in zip(columns, steps):
         step[1:] -= np.where(same, values[:-1], NONE)
         same &= values[1:] == values[:-1]
-    return pa.compress(steps.view(np.uint8).reshape(*steps.shape, 8).transpose(0, 2, 1).tobytes(), codec="zstd", asbytes=True)
+    steps = steps.astype(np.min_scalar_type(steps.max()))
+    planes = steps.view(np.uint8).reshape(*steps.shape, steps.itemsize).transpose(0, 2, 1)
+    return bytes([steps.itemsize]) + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes, width: int, size: int) -> np.ndarray:
-    raw = np.frombuffer(pa.decompress(data, width * size * 8, codec="zstd"), dtype=np.uint8)
-    columns = np.ascontiguousarray(raw.reshape(width, 8, size).transpose(0, 2, 1)).view(np.uint64)[..., 0]
+    raw = np.frombuffer(pa.decompress(data[1:], width * size * data[0], codec="zstd"), dtype=np.uint8)
+    columns = np.ascontiguousarray(raw.reshape(width, data[0], size).transpose(0, 2, 1)).view(f"u{data[0]}")[..., 0].astype(np.uint64)
     new = np.arange(size) == 0
     for values in columns:
         total = np.cumsum(values)
@@ -199,11 +202,13 @@ class LanguageModel:
 
     def score(self, raw: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         found, first = tokens(raw, bounds)
-        number, count = self.words.find(found)
-        word = number.view(np.uint64)
+        different, place = np.unique(found, return_inverse=True)
+        number, count = self.words.find(different)
+        by_word = self.by_word(number.view(np.uint64))[:, place]
+        word, count = number.view(np.uint64)[place], count[place]
         pair = pair_hash(before(word, first, START), word)
         context = before(pair, first, NONE)
-        by_word, by_pair = self.by_word(word), self.pairs.find(pair)
+        by_pair = self.pairs.find(pair)
         (triple,) = self.triples.find(pair_hash(context, word), context)
         alone = (count + 1) / (self.totals["tokens"] + self.totals["words"] + 1)
         one, two, three = self.discounts
