@@ -162,7 +162,7 @@ def unpack(data: bytes, width: int, size: int) -> np.ndarray:
     new = np.arange(size) == 0
     for values in columns:
         total = np.cumsum(values)
-        values[:] = total - np.maximum.accumulate(np.where(new, total - values, NONE))
+        values[:] = total - (total - values)[np.maximum.accumulate(np.where(new, np.arange(size), 0))]
         new[1:] |= values[1:] != values[:-1]
     return columns
 

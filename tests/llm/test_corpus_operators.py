@@ -21,7 +21,7 @@ from corpus_pipeline import drop_benchmark_text
 from tarmac.llm import byte_bpe, token_counts
 from tarmac.llm.byte_repeats import remove_repeats
 from tarmac.llm.decontamination import find_benchmark_items
-from tarmac.llm.language_model import score_documents, train_language_model
+from tarmac.llm.language_model import HashTable, pack, save_part, score_documents, train_language_model, unpack, upper
 from tarmac.llm.license_rules import RULES
 from tarmac.llm.license_scan import find_licenses
 from tarmac.llm.near_duplicates import near_duplicate_components, parity_sketch
@@ -229,6 +229,25 @@ def test_language_model_learns_runs_of_rare_words(spark):
     assert got == {i: pytest.approx(score(t)) for i, t in enumerate(asked)}
 
 
+def test_packed_numbers_come_back():
+    for most in (2, 300, 2**40, 2**64 - 1):
+        rows = sorted({tuple(rng.randrange(most) for _ in range(3)) for _ in range(200)})
+        columns = np.array(rows, dtype=np.uint64).T.copy()
+        assert (unpack(pack(columns), 3, len(rows)) == columns).all()
+
+
+def test_hash_table_finds_its_numbers_only(tmp_path):
+    known = {rng.getrandbits(64): (rng.randrange(5), rng.randrange(10**12)) for _ in range(5000)}
+    hashes, numbers = np.array(list(known), dtype=np.uint64), np.array(list(known.values())).T
+    parts = upper(hashes, 2)
+    files = {k: save_part(str(tmp_path), hashes[parts == k], numbers[:, parts == k]) for k in range(3)}  # the last part has no file
+    asked = [*list(known)[:900], *list(known)[:50], *(rng.getrandbits(64) for _ in range(900))]
+    wanted = [known.get(h, (0, 0)) if h >> 62 < 3 else (0, 0) for h in asked]
+    table = HashTable(files, 2, 2)
+    assert table.find(np.array(asked, dtype=np.uint64)).T.tolist() == [list(w) for w in wanted]
+    assert table.find(np.zeros(0, dtype=np.uint64)).shape == (2, 0)
+
+
 def test_near_duplicates_equal_all_pairs(spark, empty):
     base = prose(120).split()
     texts = [*ODD]
