@@ -9,6 +9,7 @@
     python -m tarmac refresh --input ... --staging ... --table ... --root ... --mode overwrite
     python -m tarmac archive --input ... --archive <archive folder>
     python -m tarmac incremental --input ... --state ...
+    python -m tarmac topic --servers <host:port,...> --topic <name> --landing <landing folder> --state ...
     python -m tarmac stream --input <landing folder> --table db.airport_daily_stats_live \\
         --root <table folder> --checkpoint <checkpoint folder>
 
@@ -88,6 +89,11 @@ def main(argv: list[str] | None = None) -> int:
     inc = jobs.add_parser("incremental", help="process only newly delivered flight files")
     inc.add_argument("--input", required=True)
     inc.add_argument("--state", required=True)
+    tp = jobs.add_parser("topic", help="land new messages of the flight record topic and count them")
+    tp.add_argument("--servers", required=True, help="Kafka brokers; needs Spark's Kafka connector")
+    tp.add_argument("--topic", required=True)
+    tp.add_argument("--landing", required=True)
+    tp.add_argument("--state", required=True)
     st = jobs.add_parser("stream", help="keep airport-day statistics current as files land")
     st.add_argument("--input", required=True)
     st.add_argument("--table", required=True)
@@ -147,6 +153,11 @@ def main(argv: list[str] | None = None) -> int:
             from tarmac.plans.incremental import run_incremental
 
             print(_report(run_incremental(spark, args.input, args.state)))
+        elif args.job == "topic":
+            from tarmac.plans.topic_refresh import refresh_from_topic
+            from tarmac.streaming.topic_ingest import kafka_messages
+
+            print(_report(refresh_from_topic(kafka_messages(spark, args.servers, args.topic), args.landing, args.state)))
         else:
             from tarmac.streaming.flight_stream import read_flight_stream, start_airport_daily_stats
             from tarmac.streaming.sinks import KeyedTable

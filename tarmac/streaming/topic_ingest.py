@@ -3,12 +3,14 @@
 Each message value is one flight record as a JSON object with the raw
 flight fields (flag fields as the text delivered, ``src_file`` naming the
 delivered file the record belongs to, ``loaded_at`` its arrival time).
-Records are parsed with the built-in JSON reader against the raw flight
-schema and written through Spark's file sink as CSV, one folder per
-delivered file - the layout the transform reads.  The file sink logs every
-committed micro-batch in the landing folder (``_spark_metadata``), so with
-the query's checkpoint each message lands exactly once, and batch readers
-of the folder see committed files only.
+The fields of a record are taken as text, as the transform expects them, and
+written through Spark's file sink as CSV, one folder per delivered file - the
+layout the transform reads.  The file sink logs every committed micro-batch in
+the landing folder (``_spark_metadata``), so with the query's checkpoint each
+message lands exactly once, and batch readers of the folder see committed
+files only.  Before the write, records of one delivered file are brought together,
+so a micro-batch adds one file to each folder, and more only where a folder gets a
+large share of the records.
 
 On a cluster the messages come from Kafka (``kafka_messages``, which needs
 the Spark Kafka connector on the classpath); any streaming DataFrame with a
@@ -21,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.schemas import RAW_FLIGHT_SCHEMA, STAT_INPUT_COLUMNS
-from tarmac.sources.flight_files import LANDING_FILE_COLUMNS, LANDING_TIMESTAMP_FORMAT
+from tarmac.schemas import STAT_INPUT_COLUMNS
+from tarmac.sources.flight_files import LANDING_FILE_COLUMNS, text_schema
 
 # Fields a message must name to count as a flight; their values may be null.
 FLIGHT_FIELDS = STAT_INPUT_COLUMNS
@@ -49,8 +51,8 @@ def is_flight_message() -> Column:
 
 
 def parse_flight_messages(messages: DataFrame) -> DataFrame:
-    """The flights among the messages, as raw flight rows."""
-    record = F.from_json(F.col("value").cast("string"), RAW_FLIGHT_SCHEMA, {"mode": "PERMISSIVE"})
+    """The flights among the messages, each field as the text it was sent as."""
+    record = F.from_json(F.col("value").cast("string"), text_schema([*LANDING_FILE_COLUMNS, "src_file"]), {"mode": "PERMISSIVE"})
     parsed = messages.where(is_flight_message()).select(record.alias("r")).select("r.*")
     return parsed.withColumn("src_file", F.coalesce(F.col("src_file"), F.lit(UNNAMED_FILE)))
 
@@ -65,13 +67,12 @@ def start_topic_ingest(
     query and checkpoint, and takes each message once."""
     flights = (
         parse_flight_messages(messages)
-        .select(*LANDING_FILE_COLUMNS, "src_file")
+        .hint("rebalance", "src_file")
         .writeStream.format("csv")
         .option("path", landing_dir)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
         .partitionBy("src_file")
     )
     rejected = messages.where(~is_flight_message()).writeStream.format("parquet").option("path", rejected_dir)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["raw_flights", "staged_stats", "warehouse_stats"]
+TABLES = ["raw_flights", "staged_stats", "warehouse_stats", "flight_messages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -3,6 +3,7 @@
 import json
 import os
 
+from tarmac.plans.topic_refresh import land_new_messages, refresh_from_topic, topic_statistics
 from tarmac.sources.flight_files import read_flight_files
 from tarmac.streaming.topic_ingest import start_topic_ingest
 
@@ -21,3 +22,30 @@ def test_only_flights_land(spark, scratch):
     rows = read_flight_files(spark, f"{scratch}/landing").select("Origin", "FlightDate", "DepDel15", "Cancelled", "Diverted").collect()
     assert sorted((r[0], str(r[1]), *r[2:]) for r in rows) == [("ATL", "2019-01-05", "1", "false", None), ("ATL", "None", "0.0", "false", None)]
     assert sorted(r["value"] for r in spark.read.parquet(f"{scratch}/rejected").collect()) == sorted([*bad, ""])
+
+
+def test_statistics_follow_the_topic(spark, scratch):
+    """Runs with and without new messages, and one that stopped between landing and counting."""
+    topic, landing, state = f"{scratch}/messages", f"{scratch}/landing", f"{scratch}/state"
+
+    def send(*flights):
+        # Made-up messages.
+        fields = ("FlightDate", "Origin", "DepDel15", "Cancelled", "Diverted")
+        values = [(json.dumps(dict(zip(fields, flight))),) for flight in flights]
+        spark.createDataFrame([*values, (None,), ("no flight",)], "value string").coalesce(1).write.mode("append").parquet(topic)
+        return spark.readStream.schema("value string").parquet(topic)
+
+    late, early = ("2019-01-05", "ATL", 1, False, "0.00"), ("2019-01-05", "ATL", "0.0", " true", None)
+    report = refresh_from_topic(send(late, late, early), landing, state)
+    assert (report.new_files, report.touched_airport_days) == (1, 1)
+    land_new_messages(send(late, ("2019-1-5", "atl ", 1.0, None, "yes")), landing, state)
+    assert refresh_from_topic(messages := send((None, None, None, None, True)), landing, state).touched_airport_days == 3
+    again = refresh_from_topic(messages, landing, state)
+    assert (again.new_files, again.touched_airport_days) == (0, 0)
+    found = {(r.airport, r.date and str(r.date)): tuple(r)[2:] for r in topic_statistics(spark, state).collect()}
+    assert found == {
+        ("ATL", "2019-01-05"): (4, 3, 1, 0, 75.0, 25.0, 0.0),
+        ("atl ", None): (1, 1, 0, 0, 100.0, 0.0, 0.0),
+        (None, None): (1, 0, 0, 1, 0.0, 0.0, 100.0),
+    }
+    assert spark.read.parquet(f"{state}/rejected").count() == 6
