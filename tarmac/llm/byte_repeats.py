@@ -6,6 +6,10 @@ windows always meet under the seed's hash.  A run that repeats another as a whol
 settled there, and a run alone with its seed has no repeats.  The others are cut anew
 by a longer seed, in the end as long as the window.  Strings are told apart by 64-bit
 hashes.
+
+A line that the whole corpus shares makes a seed with a run for each place.  Those that a
+piece of the corpus holds many times are settled there as far as it can tell, and only two
+runs of different content stand for them where the seed's runs meet.
 """
 
 from __future__ import annotations
@@ -17,13 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tarmac.llm.batches import id_and_text, slices, text_buffer
-from tarmac.llm.hashing import span_hashes
+from tarmac.llm.hashing import mix, span_hashes
 from tarmac.llm.stored import stored
 
 LENGTH = 100
 SEEDS = (32, 80, LENGTH)
 BROADCAST_RUNS = 2_000_000
 NO_ID = -(2**63)
+FREQUENT = 16
+"""Runs of one seed among a few megabytes of text from which they are settled there."""
+OPEN, LEFT, REPEATED = range(3)
+"""What is known of a run: nothing yet, that it has to be cut anew, that it is a repeat."""
 
 
 def runs(raw: np.ndarray, bounds: np.ndarray, length: int, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -51,6 +59,25 @@ def runs(raw: np.ndarray, bounds: np.ndarray, length: int, chosen: np.ndarray |
     return starts, closes - starts, seeds[seed[starts]], span_hashes(raw, starts, closes + LENGTH - 1)
 
 
+def settle_frequent(seed: np.ndarray, whole: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """What the runs of frequent seeds tell of each other.  Two different contents of
+    each seed stay ``OPEN``, so that runs elsewhere learn that the seed has several."""
+    state = np.full(len(seed), OPEN)
+    order = np.argsort(seed)
+    _, count = np.unique(seed[order], return_counts=True)
+    often = order[np.repeat(count >= FREQUENT, count)]
+    if len(often):
+        often = often[np.lexsort((start[often], doc[often], whole[often], seed[often]))]
+        s, w, d, p = (x[often] for x in (seed, whole, doc, start))
+        new_seed = np.r_[True, s[1:] != s[:-1]]
+        new = new_seed | np.r_[True, w[1:] != w[:-1]]
+        first, first_of_seed = (np.maximum.accumulate(np.where(x, np.arange(len(s)), 0)) for x in (new, new_seed))
+        repeated = (d != d[first]) | (p != p[first])
+        content = np.cumsum(new)
+        state[often] = np.where(repeated, REPEATED, np.where(content - content[first_of_seed] < 2, OPEN, LEFT))
+    return state
+
+
 def _find_runs(docs: DataFrame, length: int) -> DataFrame:
     """The runs of every text, within the windows that ``docs`` lists as ``runs``, if
     it has that column."""
@@ -70,20 +97,24 @@ def _find_runs(docs: DataFrame, length: int) -> DataFrame:
                 chosen = np.cumsum(steps)[:-1] > 0
             starts, count, seed, whole = runs(raw, bounds, length, chosen)
             owner = np.searchsorted(bounds, starts, side="right") - 1
-            ids = np.asarray(batch.column("doc_id"))
+            doc, start = np.asarray(batch.column("doc_id"))[owner], starts - bounds[owner]
+            state = settle_frequent(seed, whole, doc, start)
+            # Settled runs need no company, so they spread over all tasks.
+            seed = np.where(state == OPEN, seed, mix(mix(doc.view(np.uint64)) + start.view(np.uint64)))
             for i in range(0, len(starts), 100_000):
                 part = slice(i, i + 100_000)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "seed": seed[part].view(np.int64),
                         "whole": whole[part].view(np.int64),
-                        "doc_id": ids[owner[part]],
-                        "start": starts[part] - bounds[owner[part]],
+                        "doc_id": doc[part],
+                        "start": start[part],
                         "windows": count[part],
+                        "state": state[part].astype(np.int8),
                     }
                 )
 
-    return docs.mapInArrow(find, "seed bigint, whole bigint, doc_id bigint, start bigint, windows bigint")
+    return docs.mapInArrow(find, "seed bigint, whole bigint, doc_id bigint, start bigint, windows bigint, state tinyint")
 
 
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +126,7 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seed = whole = doc = start = None
     waiting = None  # first run of the current seed, as long as all others equal it
     for batch in batches:
-        s, w, d, p, n = (np.asarray(c, dtype=np.int64) for c in batch.columns)
+        s, w, d, p, n, state = (np.asarray(c, dtype=np.int64) for c in batch.columns)
         if not len(s):
             continue
         new_seed = np.r_[s[0] != seed, s[1:] != s[:-1]]
@@ -103,10 +134,10 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead = np.maximum.accumulate(np.where(new, np.arange(len(s)), -1))
         first_d = np.where(lead < 0, d[0] if doc is None else doc, d[lead])
         first_p = np.where(lead < 0, p[0] if start is None else start, p[lead])
-        repeated = (d != first_d) | (p != first_p)
+        repeated = (d != first_d) | (p != first_p) | (state == REPEATED)
         group = np.cumsum(new_seed)  # 0: the seed of the batch before
         several = np.bincount(group[new & ~new_seed], minlength=group[-1] + 1) > 0
-        show = repeated | (new & (~new_seed | several[group]))
+        show = repeated | (state == LEFT) | (new & (~new_seed | several[group]))
         rows = [np.r_[x[show]] for x in (d, p, n, repeated)]
         if several[0] and waiting:
             rows = [np.r_[x, y] for x, y in zip(rows, (*waiting, False))]

@@ -86,9 +86,10 @@ def test_quality_rules_count_repeats_and_reject_junk(spark, empty):
     assert assess_quality(empty).count() == 0
 
 
-def test_repeated_strings_are_removed_where_they_come_later(docs, empty):
+def without_repeats(texts):
+    """What is left of each text, found by looking at every string of 100 bytes."""
     seen, expected = set(), {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         raw = (text or "").encode()
         covered = bytearray(len(raw))
         for s in range(len(raw) - 99):
@@ -96,10 +97,28 @@ def test_repeated_strings_are_removed_where_they_come_later(docs, empty):
                 covered[s : s + 100] = b"\1" * 100
             seen.add(raw[s : s + 100])
         expected[i] = bytes(b for b, c in zip(raw, covered) if not c)
-    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == expected
+    return expected
+
+
+def test_repeated_strings_are_removed_where_they_come_later(docs, empty):
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == without_repeats(TEXTS)
     assert remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("line", [40, 90, 130])
+def test_repeats_around_a_line_that_most_texts_share(spark, line):
+    """The line stands between words of its own in each text; some texts come again in part."""
+    rng = np.random.default_rng(line)
+    word = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    shared = word(line)
+    texts = [f"{word(rng.integers(0, 90))}{shared}{word(rng.integers(0, 90))}" for _ in range(150)]
+    texts += [word(20) + texts[i][rng.integers(0, 30) :] for i in range(0, 150, 4)] + texts[:40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    expected = without_repeats(texts)
+    for parts in (1, 5):
+        assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs.repartition(parts)).collect()} == expected
+
+
 def test_trees_learn_and_score_every_row(spark, docs, empty):
     x = np.random.default_rng(1).normal(size=(2000, len(STATISTICS)))
     y = (x[:, 0] * x[:, 1] > 0).astype(float)
