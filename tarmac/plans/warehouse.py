@@ -384,14 +384,23 @@ def repair_duplicate_keys(spark: SparkSession, target: WarehouseTarget) -> LoadR
     return report
 
 
+def replace_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFrame) -> None:
+    """Replace every table row whose key (exact airport text, date) occurs in ``rows`` by the
+    row given for it and keep all other rows, in one step; creates the table when absent.
+    ``rows`` must hold each key once and carry the load id column.  Applying the same
+    rows again changes nothing."""
+    if target.exists(spark):
+        keys = rows.select(*KEY_COLUMNS)
+        change_rows(spark, target, lambda now: now.join(keys, on=KEY_COLUMNS, how="left_anti").unionByName(rows))
+    else:
+        target.replace_rows(spark, rows)
+
+
 def merge_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFrame) -> dict[str, int]:
-    """Replace every table row whose key (exact airport text, date) occurs in
-    ``rows`` by the row given for it and keep all other rows, in one step; creates the table when absent.  ``rows`` must hold each key once
-    and carry the load id column.  Applying the same rows again changes
-    nothing."""
+    """As ``replace_rows_by_key``, with counts of the keys and rows it changed and left."""
     keys = rows.select(*KEY_COLUMNS)
     if not target.exists(spark):
-        target.replace_rows(spark, rows)
+        replace_rows_by_key(spark, target, rows)
         return {"keys_inserted": rows.count(), "keys_updated": 0, "keys_untouched": 0, "rows_untouched": 0}
     current = target.read_all(spark)
     table_keys = current.select(*KEY_COLUMNS).distinct()
@@ -399,7 +408,7 @@ def merge_rows_by_key(spark: SparkSession, target: WarehouseTarget, rows: DataFr
     untouched_keys = table_keys.join(keys, on=KEY_COLUMNS, how="left_anti").count()
     kept = current.join(keys, on=KEY_COLUMNS, how="left_anti")
     kept_rows = kept.count()
-    change_rows(spark, target, lambda now: now.join(keys, on=KEY_COLUMNS, how="left_anti").unionByName(rows))
+    replace_rows_by_key(spark, target, rows)
     return {
         "keys_inserted": rows.count() - matched_keys,
         "keys_updated": matched_keys,

@@ -157,3 +157,25 @@ def test_repair_keeps_the_row_with_most_flights(spark, scratch):
         report = repair_duplicate_keys(spark, target)
         assert (report.rows_before, report.rows_after, report.status) == (before, 3, "match")
         assert {tuple(r)[:4] for r in target.read(spark).collect()} == {("ATL", day, 7, 0), ("atl", day, None, 3), ("BOS", day, 1, 1)}
+
+
+def test_replacing_rows_by_key_runs_no_counts(spark, scratch):
+    from tarmac.plans.warehouse import WarehouseTarget, create_table, merge_rows_by_key, replace_rows_by_key
+    from tarmac.schemas import WAREHOUSE_COLUMNS
+
+    def rows(*keys, flights):
+        values = [(airport, flights, "load") for airport in keys]
+        found = spark.createDataFrame(values, "airport string, total_flights int, load_id string")
+        missing = [F.lit(None).alias(c) for c in WAREHOUSE_COLUMNS if c not in ("airport", "date", "total_flights")]
+        return found.select("*", F.lit("2019-01-01").cast("date").alias("date"), *missing)
+
+    jobs = {}
+    for change in (merge_rows_by_key, replace_rows_by_key):
+        target = WarehouseTarget(f"t_{change.__name__}_{os.path.basename(scratch).replace('-', '_')}", f"{scratch}/{change.__name__}")
+        create_table(spark, target, rows("ATL", "ATL", "BOS", flights=1))
+        spark.sparkContext.setJobGroup(target.table, "change")
+        change(spark, target, rows("ATL", "DEN", flights=2).select(*WAREHOUSE_COLUMNS, "load_id"))
+        jobs[change] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(target.table))
+        spark.sparkContext.setJobGroup("", "")
+        assert sorted((r.airport, r.total_flights) for r in target.read(spark).collect()) == [("ATL", 2), ("BOS", 1), ("DEN", 2)]
+    assert jobs[replace_rows_by_key] < jobs[merge_rows_by_key]
