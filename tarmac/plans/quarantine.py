@@ -1,9 +1,9 @@
 """Validation of raw flight rows on read, with quarantine.
 
-Every row is checked once; clean and quarantined rows are written by one
-job into two partitions of the output (``status=clean`` and
-``status=quarantined``), so the input is scanned a single time for both
-outputs.  Quarantined rows keep all their columns plus ``reasons``.
+Clean and quarantined rows are written one after the other into two partitions of
+the output (``status=clean`` and ``status=quarantined``).  Each write streams its rows
+from the input to the files; a single write of both would first sort all rows
+of a task by status, in memory.  Quarantined rows keep all their columns plus ``reasons``.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ class QuarantineReport:
 
 
 def validate_and_quarantine(flights: DataFrame, output_dir: str) -> QuarantineReport:
-    flagged = flag_raw_flights(flights).withColumn(
-        STATUS_COLUMN, F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
-    )
-    flagged.write.mode("errorifexists").partitionBy(STATUS_COLUMN).parquet(output_dir)
+    flagged, root = flag_raw_flights(flights), output_dir.rstrip("/")
+    for status, held in (("clean", F.size("reasons") == 0), ("quarantined", F.size("reasons") > 0)):
+        flagged.where(held).write.mode("errorifexists").parquet(f"{root}/{STATUS_COLUMN}={status}")
     written = flights.sparkSession.read.parquet(output_dir)
     by_status = {r[STATUS_COLUMN]: int(r["count"]) for r in written.groupBy(STATUS_COLUMN).count().collect()}
     reasons = (

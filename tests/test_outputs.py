@@ -104,3 +104,11 @@ def test_command_line_stream_until_caught_up(spark, scratch):
     assert main(args) == 0
     got = sorted((str(r["date"]), r["total_flights"]) for r in spark.table("cli_live").collect())
     assert got == [("2019-01-01", 2), ("2019-01-02", 1)]
+
+
+def test_clean_and_quarantined_rows_are_written_without_a_sort(spark, odd, scratch):
+    """Each output is a write of its own, so no task sorts its rows by status."""
+    flights = raw_flights(spark, odd)
+    report = quarantine.validate_and_quarantine(flights, f"{scratch}/out")
+    assert all(os.path.exists(f"{scratch}/out/status={status}/_SUCCESS") for status in ("clean", "quarantined"))
+    assert report.clean_rows + report.quarantined_rows == flights.count()
