@@ -28,19 +28,25 @@ def flag_encoding_profile(flights: DataFrame, flag_columns: list[str] = FLAG_COL
     ).withColumn("is_set", flag_is_set("raw_value"))
 
 
+# Rows that one task groups whole; about 400 bytes of memory each.
+ROWS_PER_TASK = 250_000
+
+
 def duplicate_raw_rows(flights: DataFrame) -> DataFrame:
     """Rows occurring two or more times, identical in every column (NULL
     equal to NULL), with their number of copies.
 
     Exact detection has to bring equal rows together, so this is one
-    grouping by all columns.  Each scan task first combines the repeats it
-    holds (map-side combine), so the more rows repeat, the less is shuffled.
+    grouping by all columns.  Rows are dealt out before they are grouped, to as many
+    tasks as there are rows for: a scan task reads millions of well compressed
+    rows, and combining them there takes gigabytes of memory though few of them repeat.
     A hash-first variant (count row hashes, then group only rows whose hash
     repeats) was measured and dropped: at large scale the set of repeated
     hashes is far too big to broadcast, so its semi join shuffles every row
     anyway, on top of an extra scan.
     """
-    return flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    dealt = flights.repartition(flights.count() // ROWS_PER_TASK + 1, *flights.columns)
+    return dealt.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def _strip(c):

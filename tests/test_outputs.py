@@ -112,3 +112,13 @@ def test_clean_and_quarantined_rows_are_written_without_a_sort(spark, odd, scrat
     report = quarantine.validate_and_quarantine(flights, f"{scratch}/out")
     assert all(os.path.exists(f"{scratch}/out/status={status}/_SUCCESS") for status in ("clean", "quarantined"))
     assert report.clean_rows + report.quarantined_rows == flights.count()
+
+
+def test_repeated_rows_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
+    from tarmac.operators import profiling
+
+    monkeypatch.setattr(profiling, "ROWS_PER_TASK", 10)
+    rows = spark.range(95).select(F.when(F.col("id") % 90 > 0, F.col("id") % 90).alias("a"), (F.col("id") % 90 % 2).alias("b"))
+    repeated = profiling.duplicate_raw_rows(rows)
+    assert repeated.rdd.getNumPartitions() == 10
+    assert sorted(map(tuple, repeated.collect()), key=str) == [(1, 1, 2), (2, 0, 2), (3, 1, 2), (4, 0, 2), (None, 0, 2)]
