@@ -39,7 +39,7 @@ def _report(obj) -> str:
 
 def _file_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("--date-format", action="append", help="format of flight dates, e.g. M/d/yyyy; may be repeated (default yyyy-MM-dd)")
-    job.add_argument("--files", default="*.csv", help="pattern of the file names")
+    job.add_argument("--files", default="*.csv{,.gz}", help="pattern of the file names")
 
 
 def _target_arguments(job: argparse.ArgumentParser) -> None:

@@ -16,14 +16,14 @@ from pyspark.sql import types as T
 from tarmac.plans.incremental import month_key
 from tarmac.plans.staging import latest_complete_run, new_run_folder
 from tarmac.schemas import RAW_FLIGHT_SCHEMA
-from tarmac.sources.flight_files import DATE_FORMATS, read_flight_files
+from tarmac.sources.flight_files import CSV_FILES, DATE_FORMATS, read_flight_files
 
 MONTH = "flight_month"
 ARCHIVE_SCHEMA = T.StructType([*RAW_FLIGHT_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
 
 
 def build_archive(
-    spark: SparkSession, input_location: str | list[str], archive_dir: str, date_formats: Sequence[str] = DATE_FORMATS, name_pattern: str = "*.csv"
+    spark: SparkSession, input_location: str | list[str], archive_dir: str, date_formats: Sequence[str] = DATE_FORMATS, name_pattern: str = CSV_FILES
 ) -> str:
     """Write every flight of the delivered files, repeats included, and return the folder.
 

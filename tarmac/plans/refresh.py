@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tarmac.plans.transform import TransformReport, run_transform
 from tarmac.plans.warehouse import ConnectorTarget, LoadReport, WarehouseTarget, load_batch
-from tarmac.sources.flight_files import DATE_FORMATS
+from tarmac.sources.flight_files import CSV_FILES, DATE_FORMATS
 from tarmac.sources.staged_files import read_staged_csv
 
 
@@ -36,7 +36,7 @@ def refresh_warehouse(
     mode: str = "overwrite",
     quarantine_dir: str | None = None,
     date_formats: Sequence[str] = DATE_FORMATS,
-    name_pattern: str = "*.csv",
+    name_pattern: str = CSV_FILES,
 ) -> RefreshReport:
     """Run the transform over the files that match ``name_pattern`` and load its
     staged output in the given load mode.  If the transform

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tarmac.operators.stats import airport_daily_stats, order_recent_first
 from tarmac.plans.staging import latest_complete_run, write_staged_csv
 from tarmac.schemas import STATS_SCHEMA
-from tarmac.sources.flight_files import DATE_FORMATS, NO_NULL_TEXT, read_flight_files
+from tarmac.sources.flight_files import CSV_FILES, DATE_FORMATS, NO_NULL_TEXT, read_flight_files
 from tarmac.sources.staged_files import read_staged_csv
 from tarmac.workspace import list_names, rename_path
 
@@ -46,7 +46,7 @@ def run_transform(
     input_location: str | list[str],
     staging_location: str,
     date_formats: Sequence[str] = DATE_FORMATS,
-    name_pattern: str = "*.csv",
+    name_pattern: str = CSV_FILES,
 ) -> TransformReport:
     """Read every delivered flight file, compute airport-day statistics and
     stage them, replacing the previous output only once complete.

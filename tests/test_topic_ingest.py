@@ -1,5 +1,6 @@
 """Messages of the flight topic: flights land, everything else is kept apart."""
 
+import glob
 import json
 import os
 
@@ -49,3 +50,22 @@ def test_statistics_follow_the_topic(spark, scratch):
         (None, None): (1, 0, 0, 1, 0.0, 0.0, 100.0),
     }
     assert spark.read.parquet(f"{state}/rejected").count() == 6
+
+
+def test_landed_flights_are_compressed_and_leave_no_shuffle_files(spark, scratch):
+    # Flights made up for the test.
+    sent = spark.range(40_000).selectExpr("to_json(named_struct('FlightDate', '2019-01-05', 'Origin', concat('A', id % 90), 'DepDel15', '1.0', 'Cancelled', 'False', 'Diverted', 'False', 'src_file', concat('f', id % 3))) AS value")
+    sent.write.parquet(f"{scratch}/messages")
+    messages = spark.readStream.schema("value string").parquet(f"{scratch}/messages")
+    held = set(shuffle_files(spark))
+    for query in start_topic_ingest(messages, f"{scratch}/landing", f"{scratch}/rejected", f"{scratch}/state", available_now=True):
+        query.awaitTermination()
+    assert not set(shuffle_files(spark)) - held
+    landed = glob.glob(f"{scratch}/landing/src_file=*/*.csv.gz")
+    assert 0 < sum(map(os.path.getsize, landed)) < 40_000 * 10
+    assert read_flight_files(spark, f"{scratch}/landing").where("DepDel15 = '1.0' AND src_file LIKE 'f_'").count() == 40_000
+
+
+def shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return [path for folder in manager.localDirsString() for path in glob.glob(f"{folder}/*/shuffle_*.data")]
