@@ -160,3 +160,17 @@ def test_overlapping_runs_count_each_file_once(spark, scratch):
         with ThreadPoolExecutor(3) as pool:
             list(pool.map(lambda _: run_incremental(spark, landing, state), range(3)))
         assert rows(current_statistics(spark, state)) == rows(airport_daily_stats(read_flight_files(spark, landing)))
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    landing, context = os.path.join(scratch, "landing"), spark.sparkContext
+    for k in range(100):
+        write_file(f"{landing}/src_file={k}.csv", "part-0.csv", delivery(1, 3))
+    for read in (read_flight_stream,):
+        group = f"listing-{uuid.uuid4().hex[:8]}"
+        context.setJobGroup(group, "list the landed files")
+        read(spark, landing)
+        tracker = context.statusTracker()
+        stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+        assert 0 < max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 64
+    context.setLocalProperty("spark.jobGroup.id", None)
