@@ -166,7 +166,7 @@ def test_many_folders_are_listed_by_few_tasks(spark, scratch):
     landing, context = os.path.join(scratch, "landing"), spark.sparkContext
     for k in range(100):
         write_file(f"{landing}/src_file={k}.csv", "part-0.csv", delivery(1, 3))
-    for read in (read_flight_stream,):
+    for read in (read_flight_stream, read_flight_files):
         group = f"listing-{uuid.uuid4().hex[:8]}"
         context.setJobGroup(group, "list the landed files")
         read(spark, landing)
