@@ -8,7 +8,7 @@ import uuid
 from tarmac.operators.stats import airport_daily_stats
 from tarmac.plans.incremental import current_statistics, run_incremental
 from tarmac.sources.flight_files import read_flight_files
-from tarmac.streaming.flight_stream import read_flight_stream, start_airport_daily_stats
+from tarmac.streaming.flight_stream import SHUFFLE_PARTITIONS, STATE_PARTITIONS, read_flight_stream, start_airport_daily_stats
 from tarmac.streaming.sinks import KeyedTable
 from tarmac.sources.flight_files import LANDING_FILE_COLUMNS
 
@@ -74,6 +74,20 @@ def test_streaming_statistics_survive_a_restart(spark, scratch):
     assert rows(sink.read(spark)) == rows(expected)
 
 
+def test_running_counts_do_not_take_all_partitions_of_a_large_session(spark, scratch):
+    from tarmac.session import session_setting
+
+    landing = os.path.join(scratch, "landing")
+    write_file(landing, "a.csv", delivery(12, 5))
+    sink = KeyedTable(f"s_{uuid.uuid4().hex[:8]}", os.path.join(scratch, "sink"), ("airport", "date"))
+    with session_setting(spark, SHUFFLE_PARTITIONS, "100"):
+        query = start_airport_daily_stats(read_flight_stream(spark, landing), sink, os.path.join(scratch, "checkpoint"))
+        query.awaitTermination()
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "100"
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == STATE_PARTITIONS
+    assert rows(sink.read(spark)) == rows(airport_daily_stats(read_flight_files(spark, landing)))
+
+
 def test_watermark_finalises_days_and_drops_late_rows(spark, scratch):
     from tarmac.streaming.flight_stream import start_watermarked_stats
 
