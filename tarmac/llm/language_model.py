@@ -292,9 +292,14 @@ def _runs_by_pair(words: HashTable, bits: int):
 
     def packs(runs: np.ndarray) -> Iterator[pa.RecordBatch]:
         # By their places among the words at hand, three words fit into one number to sort by.
-        known, place = np.unique(runs, return_inverse=True)
+        # Only the last words are looked up, since a run's first two end the runs before it;
+        # NONE and START come first of all.
+        known, place = np.unique(np.r_[runs[2], runs[:2, 0], NONE, START], return_inverse=True)
+        right, (left_0, middle_0) = place[: runs.shape[1]], place[runs.shape[1] : -2]
+        middle = np.where(runs[1] == START, 1, np.r_[middle_0, right[:-1]])
+        left = np.where(runs[0] <= START, runs[0].astype(np.int64), np.r_[left_0, middle[:-1]])
         joined = lambda a, b, c: (a << PLACE_BITS | b) << PLACE_BITS | c
-        first, n = np.unique(joined(*place.reshape(runs.shape)), return_counts=True)
+        first, n = np.unique(joined(left, middle, right), return_counts=True)
         places = [first >> 2 * PLACE_BITS, first >> PLACE_BITS & 2**PLACE_BITS - 1, first & 2**PLACE_BITS - 1]
         runs = np.vstack([known[places], n.astype(np.uint64)])
         last = np.argsort(joined(*places[1:], places[0]))
