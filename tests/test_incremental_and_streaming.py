@@ -109,6 +109,19 @@ def test_watermark_finalises_days_and_drops_late_rows(spark, scratch):
     assert got == {("ATL", "2019-01-01"): 3, ("ATL", "2019-01-02"): 2}
 
 
+def test_watermarked_counts_do_not_take_all_partitions_of_a_large_session(spark, scratch):
+    from tarmac.session import session_setting
+    from tarmac.streaming.flight_stream import start_watermarked_stats
+
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "final")
+    write_file(landing, "a.csv", [("2019-01-01", "ATL")] * 3 + [("2019-03-01", "ATL")])
+    with session_setting(spark, SHUFFLE_PARTITIONS, "100"):
+        query = start_watermarked_stats(read_flight_stream(spark, landing), out, os.path.join(scratch, "checkpoint"), "30 days")
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == STATE_PARTITIONS
+    assert [(r["airport"], r["total_flights"]) for r in spark.read.parquet(out).collect()] == [("ATL", 3)]
+
+
 def test_incremental_run_after_a_stop_mid_statistics_write(spark, scratch):
     from tarmac.plans import incremental
 
