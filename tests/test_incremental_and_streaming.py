@@ -147,6 +147,13 @@ def test_incremental_run_after_a_stop_mid_statistics_write(spark, scratch):
     assert again.applied_runs == 0 and again.rewritten_months == 0
 
 
+def test_state_below_a_folder_named_like_a_run(spark, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "run-2019", "state")
+    write_file(landing, "a.csv", delivery(12, 5))
+    run_incremental(spark, landing, state)
+    assert rows(current_statistics(spark, state)) == rows(airport_daily_stats(read_flight_files(spark, landing)))
+
+
 def test_run_ids_follow_earlier_ones_of_a_faster_clock():
     from tarmac.plans.incremental import new_run_id
 
